@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userlens.plans import ingest, profiles
+from userlens.plans import activity, engagement, ingest, profiles, sessions
 from userlens.sources import read_accounts, read_activity, read_profile_changes
 
 
@@ -85,3 +85,113 @@ def ingest_profile_changes_table(spark: SparkSession, base_dir: str) -> DataFram
 def quarantine_profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected change records, once each, with the reason."""
     return ingest.rejected_changes(read_profile_changes(spark, base_dir))
+
+
+# --- activity reports --------------------------------------------------------------
+
+def ingest_activity_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean events, one per activity_id (the clean event table's content)."""
+    return _clean_events(spark, base_dir)
+
+
+def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user behaviour totals over all activity."""
+    return activity.user_activity_summary(_clean_events(spark, base_dir))
+
+
+def daily_kind_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily events and distinct users per normalized event kind."""
+    return activity.daily_kind_counts(_clean_events(spark, base_dir))
+
+
+def purchase_revenue_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily purchases, refunds and net revenue."""
+    return activity.purchase_revenue_daily(_clean_events(spark, base_dir))
+
+
+def top_spenders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 users with the highest net purchase amount."""
+    return activity.top_spenders(_clean_events(spark, base_dir))
+
+
+def top_sections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Site sections ranked by page views, with visitors."""
+    return activity.top_sections(_clean_events(spark, base_dir))
+
+
+def error_rate_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily error rate per device."""
+    return activity.error_rate_by_device(_clean_events(spark, base_dir))
+
+
+def clock_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events that arrived before their device time, per device."""
+    return activity.clock_skew_report(_clean_events(spark, base_dir))
+
+
+def late_activity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event day, how many events arrived over an hour late and how late."""
+    return activity.late_activity_report(_clean_events(spark, base_dir))
+
+
+def bot_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with at least 60 events in one clock minute."""
+    return activity.bot_suspects(_clean_events(spark, base_dir))
+
+
+def hot_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users owning at least one percent of all events."""
+    return activity.hot_users(_clean_events(spark, base_dir))
+
+
+def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily active users, events and anonymous events."""
+    return activity.daily_active_users(_clean_events(spark, base_dir))
+
+
+def device_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices per user and the one used most."""
+    return activity.device_mix(_clean_events(spark, base_dir))
+
+
+# --- sessions and engagement ---------------------------------------------------------
+
+def sessionize_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary row per client session id."""
+    return sessions.sessionize_by_id(_clean_events(spark, base_dir))
+
+
+def sessionize_by_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user sessions split by 30 minutes of inactivity."""
+    return sessions.sessionize_by_gap(_clean_events(spark, base_dir))
+
+
+def inter_session_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and longest time away between a user's sessions."""
+    return sessions.inter_session_gaps(sessions.sessionize_by_gap(_clean_events(spark, base_dir)))
+
+
+def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product view, cart, checkout, purchase funnel over client sessions."""
+    return sessions.session_funnel(_clean_events(spark, base_dir, dedup=False))
+
+
+def anonymous_session_stitching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attribute anonymous events to the single known user of their session."""
+    return sessions.anonymous_session_stitching(_clean_events(spark, base_dir),
+                                                _clean_events(spark, base_dir, dedup=False))
+
+
+def rolling_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users per date, with stickiness."""
+    return engagement.rolling_active_users(_clean_events(spark, base_dir, dedup=False))
+
+
+def first_seen_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly retention by the week users were first seen."""
+    return engagement.first_seen_cohort_retention(_clean_events(spark, base_dir, dedup=False))
+
+
+def activity_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Longest run of consecutive active days per user."""
+    return engagement.activity_streaks(_clean_events(spark, base_dir, dedup=False))
