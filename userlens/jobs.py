@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userlens.plans import activity, engagement, ingest, profiles, sessions
+from userlens.plans import (accounts, activity, engagement, identity, ingest, profile_reports, profiles, referrals,
+                            sessions)
 from userlens.sources import read_accounts, read_activity, read_profile_changes
 
 
@@ -195,3 +196,127 @@ def first_seen_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame
 def activity_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Longest run of consecutive active days per user."""
     return engagement.activity_streaks(_clean_events(spark, base_dir, dedup=False))
+
+
+# --- accounts -------------------------------------------------------------------------
+
+def accounts_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts by plan, status and signup channel."""
+    return accounts.accounts_overview(read_accounts(spark, base_dir))
+
+
+def signup_channel_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per signup channel: accounts, active accounts and buyers."""
+    return accounts.signup_channel_conversion(read_accounts(spark, base_dir),
+                                              _clean_events(spark, base_dir, dedup=False))
+
+
+def plan_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net purchase revenue per subscription plan."""
+    return accounts.plan_revenue(read_accounts(spark, base_dir), _clean_events(spark, base_dir))
+
+
+def dormant_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active accounts without activity in the last 30 days of the data period."""
+    return accounts.dormant_accounts(read_accounts(spark, base_dir), _clean_events(spark, base_dir, dedup=False))
+
+
+def inactive_status_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity by suspended and closed accounts."""
+    return accounts.inactive_status_activity(read_accounts(spark, base_dir), _clean_events(spark, base_dir))
+
+
+def user_profile_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assembled view: account, current profile and activity totals per account."""
+    return accounts.user_profile_view(read_accounts(spark, base_dir), _current(spark, base_dir),
+                                      activity.user_activity_summary(_clean_events(spark, base_dir)))
+
+
+def revenue_by_country_at_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net purchase revenue per country the buyer's profile held at purchase time."""
+    return accounts.revenue_by_country_at_event_time(_clean_events(spark, base_dir),
+                                                     _accepted(spark, base_dir, dedup=False))
+
+
+# --- profile reports ----------------------------------------------------------------------
+
+def profile_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of normalized profiles filling each field."""
+    return profile_reports.profile_completeness(_normalized(spark, base_dir))
+
+
+def profile_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current profiles breaking each data-quality rule."""
+    return profile_reports.profile_rule_violations(_current(spark, base_dir))
+
+
+def shared_emails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalized e-mail addresses held by more than one profile."""
+    return profile_reports.shared_emails(_normalized(spark, base_dir))
+
+
+def tag_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interest tags ranked by the profiles carrying them."""
+    return profile_reports.tag_popularity(_normalized(spark, base_dir))
+
+
+def age_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles per age band at the end of the data period."""
+    return profile_reports.age_bands(_normalized(spark, base_dir))
+
+
+def profiles_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles per normalized country, with those of active accounts."""
+    return profile_reports.profiles_by_country(_normalized(spark, base_dir), read_accounts(spark, base_dir))
+
+
+def email_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-mail address changes across each user's upserts."""
+    return profile_reports.email_change_log(_accepted(spark, base_dir))
+
+
+def country_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves of users between countries in event-time order."""
+    return profile_reports.country_moves(_accepted(spark, base_dir))
+
+
+def profile_changes_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily accepted changes per source: upserts, deletes, users and late arrivals."""
+    return profile_reports.profile_changes_daily(_accepted(spark, base_dir))
+
+
+def change_latency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per arrival day: how late accepted changes arrive."""
+    return profile_reports.change_latency_report(_accepted(spark, base_dir))
+
+
+def frequent_profile_changers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users changing their profile at least 20 times on one day."""
+    return profile_reports.frequent_profile_changers(_accepted(spark, base_dir))
+
+
+def pseudonymize_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysis copy of profiles without direct personal data."""
+    return profile_reports.pseudonymize_profiles(_normalized(spark, base_dir))
+
+
+# --- graphs -------------------------------------------------------------------------------
+
+def referral_roots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: the founding account of its referral chain, depth, cycle flag."""
+    return referrals.referral_roots(read_accounts(spark, base_dir))
+
+
+def referral_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per referring account: direct and total accounts brought in."""
+    return referrals.referral_reach(read_accounts(spark, base_dir))
+
+
+def referral_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank influence of every account in the referral graph."""
+    return referrals.referral_influence(read_accounts(spark, base_dir))
+
+
+def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of user ids linked by a shared normalized e-mail or session."""
+    return identity.identity_clusters(_normalized(spark, base_dir), _clean_events(spark, base_dir, dedup=False))
