@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from userlens.plans import (accounts, activity, engagement, identity, ingest, profile_reports, profiles, referrals,
-                            sessions)
+                            sessions, stored)
+from userlens.session import run_dir, work_dir
 from userlens.sources import read_accounts, read_activity, read_profile_changes
 
 
@@ -320,3 +321,44 @@ def referral_influence(spark: SparkSession, base_dir: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clusters of user ids linked by a shared normalized e-mail or session."""
     return identity.identity_clusters(_normalized(spark, base_dir), _clean_events(spark, base_dir, dedup=False))
+
+
+# --- stored tables ---------------------------------------------------------------------------
+
+def ingest_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean event table (and quarantine) under the work folder; return it read back."""
+    clean, _ = stored.write_clean_activity(read_activity(spark, base_dir), run_dir(spark, "ingest_activity"))
+    return clean
+
+
+def ingest_profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean change table (and quarantine) under the work folder; return it read back."""
+    clean, _ = stored.write_clean_changes(read_profile_changes(spark, base_dir),
+                                          run_dir(spark, "ingest_profile_changes"))
+    return clean
+
+
+def merge_profile_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert daily arrival batches into a stored profile table; return the final table."""
+    return stored.replay_profile_batches(read_profile_changes(spark, base_dir),
+                                         run_dir(spark, "merge_profile_batches"))
+
+
+def scd2_profile_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge daily arrival batches into a stored version-history table; return the final table."""
+    return stored.replay_history_batches(read_profile_changes(spark, base_dir),
+                                         run_dir(spark, "scd2_profile_merge"))
+
+
+def export_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish normalized profiles partitioned by country; return the published rows."""
+    root = f"{work_dir(spark)}/userlens/exports/profiles"
+    return stored.publish_profiles(_normalized(spark, base_dir), root)
+
+
+def erase_deleted_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the clean events without users whose profile is deleted; return the remaining events."""
+    deleted = profiles.deleted_profiles(_accepted(spark, base_dir), read_accounts(spark, base_dir))
+    remaining, _ = stored.erase_users(_clean_events(spark, base_dir), deleted,
+                                      run_dir(spark, "erase_deleted_users"))
+    return remaining
