@@ -16,6 +16,10 @@ from userlens.plans import (accounts, activity, engagement, identity, ingest, pr
                             sessions, stored)
 from userlens.session import run_dir, work_dir
 from userlens.sources import read_accounts, read_activity, read_profile_changes
+from userlens.streaming import aggregates as stream_aggregates
+from userlens.streaming import ingest as stream_ingest
+from userlens.streaming import profiles as stream_profiles
+from userlens.streaming import sessions as stream_sessions
 
 
 def _clean_events(spark: SparkSession, base_dir: str, dedup: bool = True) -> DataFrame:
@@ -362,3 +366,47 @@ def erase_deleted_users(spark: SparkSession, base_dir: str) -> DataFrame:
     remaining, _ = stored.erase_users(_clean_events(spark, base_dir), deleted,
                                       run_dir(spark, "erase_deleted_users"))
     return remaining
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    run = run_dir(spark, job)
+    return f"{run}/out", f"{run}/checkpoints"
+
+
+def _ingest_stream(spark: SparkSession, base_dir: str, out: str, checkpoints: str) -> DataFrame:
+    return stream_ingest.stream_activity_ingest(spark, base_dir, "activity.parquet", out, f"{checkpoints}/ingest")
+
+
+def stream_activity_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the activity feed as a stream into the clean table; return it read back."""
+    out, checkpoints = _stream_dirs(spark, "stream_activity_ingest")
+    return _ingest_stream(spark, base_dir, out, checkpoints)
+
+
+def stream_profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintain current profiles from the change feed read as a stream."""
+    out, checkpoints = _stream_dirs(spark, "stream_profile_changes")
+    return stream_profiles.stream_profile_changes(spark, base_dir, "profile_changes.parquet", out, checkpoints)
+
+
+def stream_hourly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly event counts per kind kept current from the clean event stream."""
+    out, checkpoints = _stream_dirs(spark, "stream_hourly_activity")
+    _ingest_stream(spark, base_dir, out, checkpoints)
+    return stream_aggregates.stream_hourly_activity(spark, out, f"{out}/hourly", f"{checkpoints}/hourly")
+
+
+def stream_user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user activity totals kept current from the clean event stream."""
+    out, checkpoints = _stream_dirs(spark, "stream_user_activity_summary")
+    _ingest_stream(spark, base_dir, out, checkpoints)
+    return stream_aggregates.stream_user_activity_summary(spark, out, f"{out}/summary", f"{checkpoints}/summary")
+
+
+def stream_gap_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inactivity sessions kept current from the clean event stream."""
+    out, checkpoints = _stream_dirs(spark, "stream_gap_sessions")
+    _ingest_stream(spark, base_dir, out, checkpoints)
+    return stream_sessions.stream_gap_sessions(spark, out, f"{out}/sessions", f"{checkpoints}/sessions")

@@ -58,6 +58,11 @@ class VersionedTable:
         found = self.versions()
         return found[-1] if found else None
 
+    def latest_before(self, version: int) -> int | None:
+        """The greatest committed version below ``version``."""
+        older = [v for v in self.versions() if v < version]
+        return older[-1] if older else None
+
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.latest() if version is None else version
         if version is None:

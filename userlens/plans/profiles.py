@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from userlens.functions import normalize as N
 from userlens.functions.time import utc_date, utc_instant
 from userlens.operators.ordered import ordered_within_key
 from userlens.plans import sql
 from userlens.plans.ingest import CHANGE_COLUMNS
+from userlens.sources import schemas
 from userlens.sources.schemas import PROFILE_FIELDS
 
 PROFILE_COLUMNS = ["user_id", *PROFILE_FIELDS, "updated_at", "change_id"]
@@ -24,6 +26,13 @@ HISTORY_COLUMNS = ["user_id", "change_id", "version", "op", "valid_from", "valid
                    *PROFILE_FIELDS]
 NORMALIZED_COLUMNS = ["user_id", *PROFILE_FIELDS, "updated_at"]
 
+PROFILE_OUTPUT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    *[f for f in schemas.PROFILE_CHANGES.fields if f.name in PROFILE_FIELDS],
+    T.StructField("updated_at", T.TimestampType()),
+    T.StructField("change_id", T.LongType()),
+])
+
 # Instant at which the point-in-time snapshot is taken.
 SNAPSHOT_AS_OF = "2025-04-01 00:00:00"
 
