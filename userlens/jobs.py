@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userlens.plans import (accounts, activity, engagement, identity, ingest, profile_reports, profiles, referrals,
+from userlens.plans import (accounts, activity, approx, engagement, identity, ingest, profile_reports, profiles, referrals,
                             sessions, stored)
 from userlens.session import run_dir, work_dir
 from userlens.sources import read_accounts, read_activity, read_profile_changes
@@ -410,3 +410,20 @@ def stream_gap_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     out, checkpoints = _stream_dirs(spark, "stream_gap_sessions")
     _ingest_stream(spark, base_dir, out, checkpoints)
     return stream_sessions.stream_gap_sessions(spark, out, f"{out}/sessions", f"{checkpoints}/sessions")
+
+
+# --- approximate reports ---------------------------------------------------------------------
+
+def approx_daily_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated daily distinct users, within two percent."""
+    return approx.approx_daily_distinct_users(_clean_events(spark, base_dir, dedup=False))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched median, 90th and 99th percentile of client-session duration per device."""
+    return approx.approx_session_duration_quantiles(sessions.sessionize_by_id(_clean_events(spark, base_dir)))
+
+
+def approx_top_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page paths holding at least one percent of page views, found with heavy-hitter sketches."""
+    return approx.approx_top_paths(_clean_events(spark, base_dir))
