@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userlens.plans import (accounts, activity, approx, engagement, identity, ingest, profile_reports, profiles, referrals,
-                            sessions, stored)
+from userlens.plans import (accounts, activity, approx, engagement, identity, ingest, models, profile_reports,
+                            profiles, referrals, sessions, stored)
 from userlens.session import run_dir, work_dir
 from userlens.sources import read_accounts, read_activity, read_profile_changes
 from userlens.streaming import aggregates as stream_aggregates
@@ -427,3 +427,30 @@ def approx_session_duration_quantiles(spark: SparkSession, base_dir: str) -> Dat
 def approx_top_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page paths holding at least one percent of page views, found with heavy-hitter sketches."""
     return approx.approx_top_paths(_clean_events(spark, base_dir))
+
+
+# --- learned scores ---------------------------------------------------------------------------
+
+def _features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.user_features(read_accounts(spark, base_dir), _clean_events(spark, base_dir),
+                                _normalized(spark, base_dir))
+
+
+def churn_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closing likelihood of every active account, learned from closed accounts."""
+    return models.churn_propensity(_features(spark, base_dir))
+
+
+def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Behavioural segments of accounts by k-means."""
+    return models.user_segments(_features(spark, base_dir))
+
+
+def tag_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New interest tags per user from implicit-feedback ALS."""
+    return models.tag_recommendations(_normalized(spark, base_dir))
+
+
+def activity_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, the day that departs most from the user's own activity history."""
+    return models.activity_anomaly_scores(_clean_events(spark, base_dir))
