@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from userlens.functions.time import utc_date
 from userlens.operators.store import VersionedTable
-from userlens.plans import ingest, profiles
+from userlens.plans import ingest, profiles, sql
 from userlens.sources import schemas
 
 ARRIVAL_DATE = "arrival_date"
@@ -174,3 +174,11 @@ def erase_users(events: DataFrame, deleted: DataFrame, out_dir: str) -> tuple[Da
     kept_store.commit(remaining, 1)
     log_store.commit(log, 1)
     return kept_store.read(1), log_store.read(1)
+
+
+EXPORT_PROFILES_SQL = f"""WITH {sql.NORMALIZED_PROFILES}
+SELECT *, coalesce(country, 'unknown') AS partition FROM normalized"""
+
+ERASE_DELETED_USERS_SQL = f"""WITH {sql.CLEAN_ACTIVITY}, {sql.ACCEPTED_CHANGES}, {sql.LATEST_CHANGE}
+SELECT * FROM clean
+WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM latest WHERE op = 'delete')"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from userlens.functions.time import utc_date, utc_truncate
 from userlens.operators.store import VersionedTable
+from userlens.plans import sql
 from userlens.plans.activity import MONEY
 from userlens.streaming.batches import batch_merger, run_until_caught_up
 from userlens.streaming.ingest import clean_event_stream
@@ -116,3 +117,9 @@ def stream_user_activity_summary(spark: SparkSession, ingest_dir: str, store_dir
         F.col("n_active_days").cast("long"), "first_seen", "last_seen", F.col("n_purchases").cast("long"),
         F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("purchase_amount"),
         F.col("last_event.device").alias("last_device"))
+
+
+HOURLY_ACTIVITY_SQL = f"""WITH {sql.CLEAN_ACTIVITY}
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start, kind,
+       count(*) AS n_events, count(DISTINCT user_id) AS n_users
+FROM clean GROUP BY 1, 2"""
