@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from userlens.plans import (accounts, activity, approx, engagement, identity, ingest, models, profile_reports,
-                            profiles, referrals, sessions, stored)
+                            profiles, referrals, sessions, similarity, stored)
 from userlens.session import run_dir, work_dir
 from userlens.sources import read_accounts, read_activity, read_profile_changes
 from userlens.streaming import aggregates as stream_aggregates
@@ -454,3 +454,8 @@ def tag_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 def activity_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, the day that departs most from the user's own activity history."""
     return models.activity_anomaly_scores(_clean_events(spark, base_dir))
+
+
+def similar_users_by_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most similar other profiles by interest tags (Jaccard), per profile."""
+    return similarity.similar_users_by_tags(_normalized(spark, base_dir))
