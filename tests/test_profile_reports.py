@@ -19,6 +19,7 @@ CASES = [
     (jobs.change_latency_report, R.CHANGE_LATENCY_REPORT_SQL),
     (jobs.frequent_profile_changers, R.FREQUENT_PROFILE_CHANGERS_SQL),
     (jobs.pseudonymize_profiles, R.PSEUDONYMIZE_PROFILES_SQL),
+    (jobs.change_source_quality, R.CHANGE_SOURCE_QUALITY_SQL),
 ]
 
 

@@ -459,3 +459,8 @@ def activity_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_users_by_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most similar other profiles by interest tags (Jaccard), per profile."""
     return similarity.similar_users_by_tags(_normalized(spark, base_dir))
+
+
+def change_source_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per change-feed source: accepted and rejected records, deletes and late arrivals."""
+    return profile_reports.change_source_quality(read_profile_changes(spark, base_dir))

@@ -2,7 +2,11 @@
 
 Both feeds are delivered at least once, so a record may arrive several
 times; copies share their id (``activity_id`` / ``change_id``) and are
-equal.  Ingestion keeps one row per id, normalizes the enumerated column
+equal in every column.  Repeats are therefore removed with a whole-row
+``distinct``, which Spark runs as a hash aggregation (a per-id
+``dropDuplicates`` keeps the first value of every string column and is
+planned as a sort-based aggregation, about a third slower).  Ingestion
+keeps one row per id, normalizes the enumerated column
 (event ``kind`` / change ``op``) and routes rows that cannot be used to a
 quarantine table with the reason.  Nothing else is altered: every other
 column keeps its raw value, so later plans decide how to standardize.
@@ -30,19 +34,20 @@ def clean_activity(raw: DataFrame, dedup: bool = True) -> DataFrame:
     the same on repeated rows (min/max/distinct-only aggregates); that
     saves a full shuffle of the event table.
     """
-    events = raw.filter(F.col("ts").isNotNull())
+    events = raw.filter(F.col("ts").isNotNull()).select(*ACTIVITY_COLUMNS)
     if dedup:
-        events = events.dropDuplicates(["activity_id"])
-    return events.withColumn("kind", N.token("kind")).select(*ACTIVITY_COLUMNS)
+        events = events.distinct()
+    return events.withColumn("kind", N.token("kind"))
 
 
 def quarantined_activity(raw: DataFrame) -> DataFrame:
     """Rows without an event time, once per activity_id, with the reason."""
-    return (raw.filter(F.col("ts").isNull()).dropDuplicates(["activity_id"])
+    return (raw.filter(F.col("ts").isNull()).select(*ACTIVITY_COLUMNS).distinct()
             .withColumn("reason", F.lit("null_ts")))
 
 
-def _rejection_reason() -> F.Column:
+def rejection_reason() -> F.Column:
+    """The first validation rule a raw change record breaks, or null when it is valid."""
     op = N.token("op")
     return (F.when(F.col("user_id").isNull(), F.lit("null_user_id"))
             .when(F.col("changed_at").isNull(), F.lit("null_changed_at"))
@@ -56,18 +61,18 @@ def accepted_changes(raw: DataFrame, dedup: bool = True) -> DataFrame:
     'upsert' or 'delete' after trimming and lower-casing.  ``dedup=False``
     keeps redelivered copies for consumers that are insensitive to them.
     """
-    valid = raw.filter(_rejection_reason().isNull())
+    valid = raw.filter(rejection_reason().isNull()).select(*CHANGE_COLUMNS)
     if dedup:
-        valid = valid.dropDuplicates(["change_id"])
-    return valid.withColumn("op", N.token("op")).select(*CHANGE_COLUMNS)
+        valid = valid.distinct()
+    return valid.withColumn("op", N.token("op"))
 
 
 def rejected_changes(raw: DataFrame) -> DataFrame:
     """Invalid change records once per change_id, with the first failing rule as reason."""
-    return (raw.withColumn("reason", _rejection_reason())
+    return (raw.withColumn("reason", rejection_reason())
             .filter(F.col("reason").isNotNull())
-            .dropDuplicates(["change_id"])
-            .select(*QUARANTINE_COLUMNS))
+            .select(*QUARANTINE_COLUMNS)
+            .distinct())
 
 
 INGEST_ACTIVITY_SQL = f"WITH {sql.CLEAN_ACTIVITY} SELECT * FROM clean"

@@ -15,6 +15,7 @@ from userlens.functions.time import seconds_between, utc_date
 from userlens.operators.median import exact_median
 from userlens.operators.ordered import ordered_within_key
 from userlens.plans import sql
+from userlens.plans.ingest import rejection_reason
 
 COMPLETENESS_FIELDS = ["email", "display_name", "country", "birth_date", "tags", "address"]
 
@@ -194,6 +195,27 @@ def pseudonymize_profiles(normalized: DataFrame) -> DataFrame:
         F.size("tags").cast("int").alias("n_tags"))
 
 
+def change_source_quality(raw: DataFrame) -> DataFrame:
+    """Per change-feed source: distinct records, accepted, rejected by reason, deletes and late arrivals.
+
+    Monitors which upstream channel sends invalid or late records.  Every
+    count is over distinct change ids, so redeliveries count once.
+    """
+    records = (raw.select("change_id", "source", "user_id", "op", "changed_at", "received_at")
+               .distinct().withColumn("reason", rejection_reason()))
+    accepted = F.col("reason").isNull()
+    late = accepted & (seconds_between("received_at", "changed_at") > LATE_AFTER_SECONDS)
+    out = records.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(accepted, 1)).alias("n_accepted"),
+        F.count(F.when(F.col("reason") == "null_user_id", 1)).alias("n_null_user_id"),
+        F.count(F.when(F.col("reason") == "null_changed_at", 1)).alias("n_null_changed_at"),
+        F.count(F.when(F.col("reason") == "bad_op", 1)).alias("n_bad_op"),
+        F.count(F.when(accepted & (N.token("op") == "delete"), 1)).alias("n_deletes"),
+        F.count(F.when(late, 1)).alias("n_late"))
+    return out.withColumn("reject_share", (F.col("n_records") - F.col("n_accepted")) / F.col("n_records"))
+
+
 PROFILE_COMPLETENESS_SQL = f"""WITH {sql.NORMALIZED_PROFILES},
 t AS (SELECT count(*) AS n_profiles,
              count(email) AS email, count(display_name) AS display_name, count(country) AS country,
@@ -286,3 +308,17 @@ PSEUDONYMIZE_PROFILES_SQL = f"""WITH {sql.NORMALIZED_PROFILES}
 SELECT user_id, sha256(email) AS email_hash, CAST(year(birth_date) AS INTEGER) AS birth_year, country,
        CAST(len(tags) AS INTEGER) AS n_tags
 FROM normalized"""
+
+CHANGE_SOURCE_QUALITY_SQL = f"""WITH r AS (SELECT DISTINCT change_id, source, user_id, op, changed_at, received_at
+                                          FROM profile_changes),
+c AS (SELECT *, CASE WHEN user_id IS NULL THEN 'null_user_id' WHEN changed_at IS NULL THEN 'null_changed_at'
+                     WHEN {sql.token('op')} IS NULL OR {sql.token('op')} NOT IN ('upsert', 'delete') THEN 'bad_op'
+                END AS reason FROM r)
+SELECT source, count(*) AS n_records, count(*) FILTER (WHERE reason IS NULL) AS n_accepted,
+       count(*) FILTER (WHERE reason = 'null_user_id') AS n_null_user_id,
+       count(*) FILTER (WHERE reason = 'null_changed_at') AS n_null_changed_at,
+       count(*) FILTER (WHERE reason = 'bad_op') AS n_bad_op,
+       count(*) FILTER (WHERE reason IS NULL AND {sql.token('op')} = 'delete') AS n_deletes,
+       count(*) FILTER (WHERE reason IS NULL AND {sql.seconds('received_at', 'changed_at')} > 3600) AS n_late,
+       (count(*) - count(*) FILTER (WHERE reason IS NULL)) / count(*) AS reject_share
+FROM c GROUP BY source"""
