@@ -5,10 +5,10 @@
 * Session-duration quantiles: Spark's mergeable quantile sketch with rank
   error 1/10000, well inside the 0.01 bound.
 * Most viewed paths: per-partition Misra-Gries summaries (mergeable
-  heavy-hitter sketches, k counters each) find every path that could hold
-  1% of page views without shuffling all distinct paths; the candidates,
-  at most k per partition and so of proven size, are then counted exactly
-  through a broadcast join.
+  heavy-hitter sketches, k counters each) are merged into one summary of
+  at most k paths: every path that could hold 1% of page views survives,
+  and no shuffle of all distinct paths is needed.  The k candidates, a
+  proven size bound, are then counted exactly through a broadcast join.
 """
 
 from __future__ import annotations
@@ -45,14 +45,18 @@ def approx_session_duration_quantiles(sessions: DataFrame) -> DataFrame:
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Heavy-hitter summary of one partition: every path above 1/(k+1) of it survives."""
+    """Heavy-hitter summary of one partition: (path, counter) for at most k paths.
+
+    Every path holding more than 1/(k+1) of the partition's views survives;
+    counters undercount by at most that share.
+    """
     counters = pd.Series(dtype="int64")
     for batch in batches:
         counters = counters.add(batch["path"].value_counts(), fill_value=0)
         if len(counters) > k:
             cut = counters.nlargest(k + 1).iloc[-1]
             counters = counters[counters > cut] - cut
-    yield pd.DataFrame({"path": counters.index.astype(str)})
+    yield pd.DataFrame({"path": counters.index.astype(str), "n": counters.values.astype("int64")})
 
 
 def approx_top_paths(events: DataFrame, share: float = HEAVY_HITTER_SHARE,
@@ -64,7 +68,10 @@ def approx_top_paths(events: DataFrame, share: float = HEAVY_HITTER_SHARE,
     ``counters`` >= 1/share.  ``events`` must hold one row per activity_id.
     """
     views = events.filter(F.col("kind") == "page_view").select(N.path_without_query("path").alias("path"))
-    candidates = views.mapInPandas(lambda it: _misra_gries(it, counters), "path string").distinct()
+    partial = views.mapInPandas(lambda it: _misra_gries(it, counters), "path string, n long")
+    # Merging summaries: add the counters and keep the k largest (ties at the cut may go either way).
+    candidates = (partial.groupBy("path").agg(F.sum("n").alias("n"))
+                  .orderBy(F.col("n").desc()).limit(counters).select("path"))
     total = views.agg(F.count(F.lit(1))).scalar()
     counted = (views.join(F.broadcast(candidates), "path")
                .groupBy("path").agg(F.count(F.lit(1)).alias("views_est")))
