@@ -19,14 +19,16 @@ handling splits it.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from userlens.session import work_dir
 
 
+# Depth levels summed between two checkpoints in :func:`accumulate_up`.
+LEVELS_PER_CHECKPOINT = 4
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -40,24 +42,37 @@ def _jump(ptrs: DataFrame) -> DataFrame:
         F.col("b.id").isNotNull().alias("moved"))
 
 
-def cycle_nodes(edges: DataFrame) -> DataFrame:
-    """Nodes lying on a cycle of a functional graph given as (id, next) edges.
+def _double(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Pointer doubling on (id, next) edges: (id, ptr, dist) and the number of live pointers left.
 
-    After 2^k >= (number of edges) doubling rounds, a chain that never
-    ends has entered its cycle, so its pointer is a cycle node; every cycle
-    node is reached this way from a node of its own cycle.  Chains that all
-    end early stop the rounds at once.
+    Round k moves every pointer 2^k steps, adding up the steps in ``dist``.
+    The pointers that still sit on a node with an edge form a shrinking
+    set; once a round leaves it the same size, the 2^k-th successor maps
+    the set onto itself, which only cycle nodes allow, so the set is
+    exactly the cycle nodes.  Without cycles the rounds stop as soon as
+    every chain has ended, and ``ptr``/``dist`` are then each chain's end
+    and length.
     """
-    ptrs = _materialize(edges.select("id", F.col("next").alias("ptr")))
-    n_edges = ptrs.count()
-    rounds = max(1, math.ceil(math.log2(n_edges + 1)) + 1)
-    for _ in range(rounds):
-        stepped = _materialize(_jump(ptrs))
-        ptrs = stepped.select("id", "ptr")
-        if stepped.filter("moved").limit(1).count() == 0:
+    with_edge = edges.select(F.col("id").alias("ptr"))
+    state = _materialize(edges.select("id", F.col("next").alias("ptr"), F.lit(1).alias("dist")))
+    live = state.join(with_edge, "ptr", "left_semi").select("ptr").distinct().count()
+    while live:
+        a, b = state.alias("a"), state.alias("b")
+        state = _materialize(a.join(b, F.col("a.ptr") == F.col("b.id"), "left").select(
+            F.col("a.id").alias("id"), F.coalesce(F.col("b.ptr"), F.col("a.ptr")).alias("ptr"),
+            (F.col("a.dist") + F.coalesce(F.col("b.dist"), F.lit(0))).alias("dist")))
+        shrunk = state.join(with_edge, "ptr", "left_semi").select("ptr").distinct().count()
+        if shrunk == live:
             break
+        live = shrunk
+    return state, live
+
+
+def cycle_nodes(edges: DataFrame) -> DataFrame:
+    """Nodes lying on a cycle of a functional graph given as (id, next) edges."""
+    state, _ = _double(edges)
     with_edge = edges.select(F.col("id").alias("ptr"))
-    return ptrs.join(with_edge, "ptr", "left_semi").select(F.col("ptr").alias("id")).distinct()
+    return state.join(with_edge, "ptr", "left_semi").select(F.col("ptr").alias("id")).distinct()
 
 
 def cycle_members(edges: DataFrame, on_cycle: DataFrame) -> DataFrame:
@@ -109,12 +124,21 @@ def chain_ends(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame
     cycle node, ``dist`` the steps to it and ``parent`` the next node
     before the cut; cycles is the result of :func:`cycle_members`.
     """
-    on_cycle = _materialize(cycle_nodes(edges))
-    cycles = _materialize(cycle_members(edges, on_cycle))
-    tree_edges = edges.join(on_cycle, "id", "left_anti")
-    reached = forest_anchors(tree_edges)
-    anchors = (nodes.select("id").join(reached, "id", "left")
-               .join(tree_edges.select("id", F.col("next").alias("parent")), "id", "left")
+    state, live = _double(edges)
+    parents = edges.select("id", F.col("next").alias("parent"))
+    if live == 0:
+        cycles = edges.sparkSession.createDataFrame([], "id long, cycle_id long, cycle_len long, pred long")
+        reached = state.select("id", F.col("ptr").alias("anchor"), "dist")
+        tree_parents = parents
+    else:
+        with_edge = edges.select(F.col("id").alias("ptr"))
+        on_cycle = _materialize(state.join(with_edge, "ptr", "left_semi")
+                                .select(F.col("ptr").alias("id")).distinct())
+        cycles = _materialize(cycle_members(edges, on_cycle))
+        tree_edges = edges.join(on_cycle, "id", "left_anti")
+        reached = forest_anchors(tree_edges)
+        tree_parents = tree_edges.select("id", F.col("next").alias("parent"))
+    anchors = (nodes.select("id").join(reached, "id", "left").join(tree_parents, "id", "left")
                .select("id", F.coalesce("anchor", "id").alias("anchor"),
                        F.coalesce("dist", F.lit(0)).alias("dist"), "parent"))
     return _materialize(anchors), cycles
@@ -124,7 +148,8 @@ def accumulate_up(anchors: DataFrame, factor: float = 1.0) -> DataFrame:
     """(id, value) with value(v) = 1 + factor * sum of value over v's children, in the cut forest.
 
     Runs one round per depth level, deepest first; each round only touches
-    the nodes of one level and their parents.
+    the nodes of one level and their parents.  Every few levels the carried
+    values are checkpointed, which bounds the lineage of deep trees.
     """
     depth = anchors.agg(F.max("dist")).first()[0] or 0
     values = anchors.select("id", "dist", "parent", F.lit(1.0).alias("value"))
@@ -136,7 +161,8 @@ def accumulate_up(anchors: DataFrame, factor: float = 1.0) -> DataFrame:
             level = (level.join(carried, F.col("id") == F.col("_to"), "left")
                      .withColumn("value", F.col("value") + F.lit(factor) * F.coalesce("_sum", F.lit(0.0)))
                      .drop("_to", "_sum"))
-        level = _materialize(level)
+        if (depth - d) % LEVELS_PER_CHECKPOINT == LEVELS_PER_CHECKPOINT - 1:
+            level = _materialize(level)
         levels.append(level.select("id", "value"))
         carried = level.filter(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("_to")).agg(
             F.sum("value").alias("_sum"))
