@@ -56,7 +56,8 @@ def ordered_within_key(
     if following:
         first = F.struct(*[F.col(src).alias(name) for name, src in following.items()])
         aggs.append(F.min_by(first, order_key).alias("_oq_first"))
-    summary = df.withColumn(_BUCKET, bucket).groupBy(key, _BUCKET).agg(*aggs)
+    # ``data`` is already partitioned by (key, bucket), so this aggregation needs no exchange.
+    summary = data.groupBy(key, _BUCKET).agg(*aggs)
 
     across = Window.partitionBy(key).orderBy(_BUCKET)
     summary = summary.withColumn(
