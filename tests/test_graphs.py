@@ -1,4 +1,4 @@
-"""Referral graph and identity clusters: reference SQL and brute-force checks."""
+"""Referral graph and identity clusters: expected-result SQL and brute-force checks."""
 
 from __future__ import annotations
 

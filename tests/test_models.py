@@ -31,7 +31,7 @@ def test_churn_model_held_out_auc(spark, sf001):
     model = models.churn_model(train)
     predicted = model.transform(test).withColumn("p", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(predicted)
-    # Recorded for reference; the model must at least not be worse than chance by a wide margin.
+    # The model must at least not be worse than chance by a wide margin.
     assert auc > 0.4, auc
 
 

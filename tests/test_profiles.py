@@ -1,4 +1,4 @@
-"""Profile state plans against their reference SQL, on a scale table and the odd table."""
+"""Profile state plans against their expected-result SQL, on a scale table and the odd table."""
 
 import pytest
 
@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, query):
+def test_matches_expected_sql(spark, request, folder, job, query):
     base = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, base), query, base)

@@ -25,7 +25,7 @@ RULES = ["email_missing", "email_malformed", "email_not_canonical", "name_missin
 MAX_NAME_LENGTH = 255
 
 # Age bands at the end of the data period: (label, lowest age, highest age or None).
-AGE_REFERENCE_DATE = "2025-07-01"
+AGE_ON_DATE = "2025-07-01"
 AGE_BANDS = [("<18", 0, 17), ("18-24", 18, 24), ("25-34", 25, 34), ("35-44", 35, 44),
              ("45-54", 45, 54), ("55-64", 55, 64), ("65+", 65, None)]
 UNKNOWN_BAND = "unknown"
@@ -100,8 +100,8 @@ def tag_popularity(normalized: DataFrame) -> DataFrame:
                           F.row_number().over(order).alias("rank"))
 
 
-def age_in_years(birth: Column, on: str = AGE_REFERENCE_DATE) -> Column:
-    """Whole years completed on the reference date."""
+def age_in_years(birth: Column, on: str = AGE_ON_DATE) -> Column:
+    """Whole years completed on 2025-07-01, the end of the data period."""
     ref = F.lit(on).cast("date")
     had_birthday = (F.month(ref) > F.month(birth)) | (
         (F.month(ref) == F.month(birth)) & (F.dayofmonth(ref) >= F.dayofmonth(birth)))
@@ -117,7 +117,7 @@ def age_band(birth: Column) -> Column:
 
 
 def age_bands(normalized: DataFrame) -> DataFrame:
-    """Profiles per age band on the reference date; all eight bands always listed."""
+    """Profiles per age band on 2025-07-01, the end of the data period; all eight bands always listed."""
     labels = [b[0] for b in AGE_BANDS] + [UNKNOWN_BAND]
     counts = normalized.agg(F.count(F.lit(1)).alias("_total"), *[
         F.count(F.when(age_band(F.col("birth_date")) == label, 1)).alias(f"_b{i}")

@@ -82,7 +82,7 @@ def referral_influence(accounts: DataFrame, damping: float = PAGERANK_DAMPING) -
     return mass.select(F.col("id").alias("user_id"), (F.col("mass") / total).alias("score"))
 
 
-# Reference SQL: walks every chain explicitly, keeping the visited path.
+# Expected-result SQL: walks every chain explicitly, keeping the visited path.
 REFERRAL_WALK = """e AS (SELECT user_id AS id, referrer_id AS nxt FROM accounts
       WHERE referrer_id IN (SELECT user_id FROM accounts)),
 walk(start, cur, path, depth) AS (

@@ -1,4 +1,4 @@
-"""Shared building blocks of the reference SQL (DuckDB dialect)."""
+"""Shared building blocks of the expected-result SQL (DuckDB dialect)."""
 
 # White space stripped by trimming: space, tab, newline, carriage return, form feed, vertical tab.
 TRIM_CHARS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
