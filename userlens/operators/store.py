@@ -82,3 +82,50 @@ class VersionedTable:
                 writer = writer.partitionBy(*self.partition_by)
             writer.parquet(self.path(version))
         return version
+
+
+class AppendLog:
+    """An append-only table: one folder per batch, readers see committed batches only.
+
+    Appending batch n writes ``<root>/batch=<n>``; re-running batch n finds
+    it committed and does nothing, so replays never duplicate rows.  Each
+    append writes only the new rows, however large the table has grown.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._folders = VersionedTable(spark, root)
+
+    def path(self, batch: int) -> str:
+        return f"{self.root}/batch={batch:08d}"
+
+    def batches(self, below: int | None = None) -> list[int]:
+        fs, jvm = self._folders._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch="):
+                batch = int(name[len("batch="):])
+                marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(batch)}/{_MARKER}")
+                if (below is None or batch < below) and fs.exists(marker):
+                    found.append(batch)
+        return sorted(found)
+
+    def is_committed(self, batch: int) -> bool:
+        fs, jvm = self._folders._fs()
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(batch)}/{_MARKER}")))
+
+    def read(self, below: int | None = None) -> DataFrame:
+        paths = [self.path(b) for b in self.batches(below)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def append(self, df: DataFrame, batch: int) -> None:
+        if not self.is_committed(batch):
+            df.write.mode("overwrite").parquet(self.path(batch))

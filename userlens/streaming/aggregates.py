@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from userlens.functions.time import utc_date, utc_truncate
-from userlens.operators.store import VersionedTable
+from userlens.operators.store import AppendLog, VersionedTable
 from userlens.plans import sql
 from userlens.plans.activity import MONEY
 from userlens.streaming.batches import batch_merger, run_until_caught_up
@@ -21,6 +22,12 @@ from userlens.streaming.ingest import clean_event_stream
 
 HOUR = 3600
 
+# Distinct pairs kept as append-only logs: each micro-batch appends only the pairs it is first to see.
+HOURLY_PAIRS = T.StructType([T.StructField("window_start", T.TimestampType()),
+                             T.StructField("kind", T.StringType()), T.StructField("user_id", T.LongType())])
+USER_SESSIONS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("session_id", T.StringType())])
+USER_DAYS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("date", T.DateType())])
+
 
 def _new_pairs(batch_pairs: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
     fresh = batch_pairs.distinct()
@@ -43,18 +50,17 @@ def _hourly_merge(batch: DataFrame, previous) -> dict[str, DataFrame]:
     pairs = _new_pairs(keyed.filter(F.col("user_id").isNotNull()), previous["users"], [*keys, "user_id"])
     users = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_users"))
     delta = events.join(users, keys, "full_outer").fillna(0, ["n_events", "n_users"])
-    all_pairs = pairs if previous["users"] is None else previous["users"].unionByName(pairs)
     return {"counts": _add_counts(previous["counts"], delta, keys, ["n_events", "n_users"]),
-            "users": all_pairs}
+            "users": pairs}
 
 
 def stream_hourly_activity(spark: SparkSession, ingest_dir: str, store_dir: str, checkpoint_dir: str,
                            max_files: int | None = None) -> DataFrame:
     """Keep hourly event counts and distinct users per kind; return the stored counts."""
-    stores = {"counts": VersionedTable(spark, f"{store_dir}/counts"),
-              "users": VersionedTable(spark, f"{store_dir}/users")}
+    stores = {"counts": VersionedTable(spark, f"{store_dir}/counts")}
+    logs = {"users": AppendLog(spark, f"{store_dir}/users", HOURLY_PAIRS)}
     query = (clean_event_stream(spark, ingest_dir, max_files).writeStream
-             .foreachBatch(batch_merger(stores, _hourly_merge))
+             .foreachBatch(batch_merger(stores, _hourly_merge, logs))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)
     counts = stores["counts"].read()
@@ -96,19 +102,17 @@ def _summary_merge(batch: DataFrame, previous) -> dict[str, DataFrame]:
             F.greatest("s.last_event", "d.last_event").alias("last_event"))
     summary = summary.select("user_id", "n_events", "n_sessions", "n_active_days", "first_seen", "last_seen",
                              "n_purchases", "amount", "last_event")
-    return {
-        "summary": summary,
-        "sessions": sessions if previous["sessions"] is None else previous["sessions"].unionByName(sessions),
-        "days": days if previous["days"] is None else previous["days"].unionByName(days),
-    }
+    return {"summary": summary, "sessions": sessions, "days": days}
 
 
 def stream_user_activity_summary(spark: SparkSession, ingest_dir: str, store_dir: str, checkpoint_dir: str,
                                  max_files: int | None = None) -> DataFrame:
     """Keep per-user activity totals; return them with the columns of the batch summary."""
-    stores = {name: VersionedTable(spark, f"{store_dir}/{name}") for name in ("summary", "sessions", "days")}
+    stores = {"summary": VersionedTable(spark, f"{store_dir}/summary")}
+    logs = {"sessions": AppendLog(spark, f"{store_dir}/sessions", USER_SESSIONS),
+            "days": AppendLog(spark, f"{store_dir}/days", USER_DAYS)}
     query = (clean_event_stream(spark, ingest_dir, max_files).writeStream
-             .foreachBatch(batch_merger(stores, _summary_merge))
+             .foreachBatch(batch_merger(stores, _summary_merge, logs))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)
     summary = stores["summary"].read()

@@ -14,24 +14,37 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from userlens.operators.store import VersionedTable
+from userlens.operators.store import AppendLog, VersionedTable
 
 Merge = Callable[[DataFrame, Mapping[str, DataFrame | None]], Mapping[str, DataFrame]]
 
 
-def batch_merger(stores: Mapping[str, VersionedTable], merge: Merge) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function applying ``merge`` to the stored tables once per batch."""
+def batch_merger(stores: Mapping[str, VersionedTable], merge: Merge,
+                 logs: Mapping[str, AppendLog] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function applying ``merge`` to the stored tables once per batch.
+
+    ``stores`` are replaced by a new version per batch; ``logs`` only get
+    the batch's new rows appended.  ``merge`` sees every store's and log's
+    content as of the previous batch and returns, per name, the new
+    version of a store or the rows to append to a log.
+    """
+    logs = dict(logs or {})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         pending = {name: store for name, store in stores.items() if not store.is_committed(version)}
-        if not pending:
+        pending_logs = {name: log for name, log in logs.items() if not log.is_committed(version)}
+        if not pending and not pending_logs:
             return
         previous = {}
         for name, store in stores.items():
             before = store.latest_before(version)
             previous[name] = store.read(before) if before is not None else None
+        for name, log in logs.items():
+            previous[name] = log.read(below=version) if log.batches(below=version) else None
         results = merge(batch, previous)
+        for name, log in pending_logs.items():
+            log.append(results[name], version)
         for name, store in pending.items():
             store.commit(results[name], version)
 
