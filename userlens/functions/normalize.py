@@ -71,9 +71,20 @@ def nfc(values: pd.Series) -> pd.Series:
     return values.str.normalize("NFC")
 
 
+def nfc_form(c: Column | str) -> Column:
+    """Unicode NFC form of a string column.
+
+    Pure ASCII text is already in NFC, so only the other values cross to
+    Python (the rest are sent as nulls, which Arrow carries almost free).
+    """
+    value = _col(c)
+    needs_python = ~value.rlike(r"^[\x00-\x7F]*$")
+    return F.coalesce(nfc(F.when(needs_python, value)), value)
+
+
 def display_name(c: Column | str) -> Column:
     """NFC form, trimmed, case kept; null when empty."""
-    value = trimmed(nfc(_col(c)))
+    value = trimmed(nfc_form(c))
     return F.when(value != F.lit(""), value)
 
 

@@ -69,7 +69,7 @@ def profile_rule_violations(current: DataFrame) -> DataFrame:
         "email_malformed": ~email_missing & ~email_valid,
         "email_not_canonical": email_valid & (F.col("email") != N.token("email")),
         "name_missing": name_missing,
-        "name_too_long": F.length(N.nfc(F.col("display_name"))) > MAX_NAME_LENGTH,
+        "name_too_long": F.length(N.nfc_form("display_name")) > MAX_NAME_LENGTH,
         "country_invalid": F.col("country").isNotNull() & N.country("country").isNull(),
         "birth_date_implausible": F.col("birth_date").isNotNull() & N.birth_date("birth_date").isNull(),
         "tags_repeated": F.size(F.array_distinct(raw_tags)) < F.size(raw_tags),
