@@ -20,6 +20,7 @@ CASES = [
     (jobs.frequent_profile_changers, R.FREQUENT_PROFILE_CHANGERS_SQL),
     (jobs.pseudonymize_profiles, R.PSEUDONYMIZE_PROFILES_SQL),
     (jobs.change_source_quality, R.CHANGE_SOURCE_QUALITY_SQL),
+    (jobs.profile_field_churn, R.PROFILE_FIELD_CHURN_SQL),
 ]
 
 

@@ -464,3 +464,8 @@ def similar_users_by_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 def change_source_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per change-feed source: accepted and rejected records, deletes and late arrivals."""
     return profile_reports.change_source_quality(read_profile_changes(spark, base_dir))
+
+
+def profile_field_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and profile field, how often upserts change the normalized value."""
+    return profile_reports.profile_field_churn(_accepted(spark, base_dir))

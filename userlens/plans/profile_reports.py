@@ -216,6 +216,35 @@ def change_source_quality(raw: DataFrame) -> DataFrame:
     return out.withColumn("reject_share", (F.col("n_records") - F.col("n_accepted")) / F.col("n_records"))
 
 
+CHURN_FIELDS = ["email", "display_name", "country", "birth_date", "tags", "address"]
+
+
+def profile_field_churn(accepted: DataFrame) -> DataFrame:
+    """Per UTC month and profile field: how often an upsert changes the field's normalized value.
+
+    Each upsert that follows an earlier upsert of the same user (event-time
+    order, deletes skipped) is compared field by field with that previous
+    upsert after normalization; unstable fields show a high change rate.
+    ``accepted`` must hold one row per change_id.
+    """
+    upserts = accepted.filter(F.col("op") == "upsert").select(
+        "user_id", "change_id", "changed_at",
+        N.email("email").alias("email"), N.display_name("display_name").alias("display_name"),
+        N.country("country").alias("country"), N.birth_date("birth_date").alias("birth_date"),
+        N.tags("tags").alias("tags"), F.col("address"))
+    ordered = ordered_within_key(upserts, "user_id", ["changed_at", "change_id"], utc_date("changed_at"),
+                                 position="_pos", previous={f"_prev_{f}": f for f in CHURN_FIELDS})
+    followers = ordered.filter(F.col("_pos") > 1)
+    month = F.trunc(utc_date("changed_at"), "month")
+    totals = followers.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_upserts"),
+        *[F.count(F.when(~F.col(f).eqNullSafe(F.col(f"_prev_{f}")), 1)).alias(f) for f in CHURN_FIELDS])
+    stacked = totals.select("month", "n_upserts", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("n_changed")) for f in CHURN_FIELDS])).alias("r"))
+    return stacked.select("month", "r.field", "n_upserts", "r.n_changed",
+                          (F.col("r.n_changed") / F.col("n_upserts")).alias("change_rate"))
+
+
 PROFILE_COMPLETENESS_SQL = f"""WITH {sql.NORMALIZED_PROFILES},
 t AS (SELECT count(*) AS n_profiles,
              count(email) AS email, count(display_name) AS display_name, count(country) AS country,
@@ -322,3 +351,22 @@ SELECT source, count(*) AS n_records, count(*) FILTER (WHERE reason IS NULL) AS
        count(*) FILTER (WHERE reason IS NULL AND {sql.seconds('received_at', 'changed_at')} > 3600) AS n_late,
        (count(*) - count(*) FILTER (WHERE reason IS NULL)) / count(*) AS reject_share
 FROM c GROUP BY source"""
+
+PROFILE_FIELD_CHURN_SQL = f"""WITH {sql.ACCEPTED_CHANGES},
+u AS (SELECT user_id, change_id, changed_at, {sql.NORM_EMAIL} AS email, {sql.NORM_NAME} AS display_name,
+             {sql.NORM_COUNTRY} AS country, {sql.NORM_BIRTH_DATE} AS birth_date, {sql.NORM_TAGS} AS tags, address
+      FROM accepted WHERE op = 'upsert'),
+l AS (SELECT *, row_number() OVER w AS pos,
+             lag(email) OVER w AS p_email, lag(display_name) OVER w AS p_name, lag(country) OVER w AS p_country,
+             lag(birth_date) OVER w AS p_birth, lag(tags) OVER w AS p_tags, lag(address) OVER w AS p_address
+      FROM u WINDOW w AS (PARTITION BY user_id ORDER BY changed_at, change_id)),
+m AS (SELECT date_trunc('month', {sql.utc_date('changed_at')}) AS month, count(*) AS n_upserts,
+             count(*) FILTER (WHERE email IS DISTINCT FROM p_email) AS email,
+             count(*) FILTER (WHERE display_name IS DISTINCT FROM p_name) AS display_name,
+             count(*) FILTER (WHERE country IS DISTINCT FROM p_country) AS country,
+             count(*) FILTER (WHERE birth_date IS DISTINCT FROM p_birth) AS birth_date,
+             count(*) FILTER (WHERE tags IS DISTINCT FROM p_tags) AS tags,
+             count(*) FILTER (WHERE address IS DISTINCT FROM p_address) AS address
+      FROM l WHERE pos > 1 GROUP BY 1),
+s AS (UNPIVOT m ON email, display_name, country, birth_date, tags, address INTO NAME field VALUE n_changed)
+SELECT CAST(month AS DATE) AS month, field, n_upserts, n_changed, n_changed / n_upserts AS change_rate FROM s"""
