@@ -28,6 +28,7 @@ CASES = [
     (jobs.rolling_active_users, engagement.ROLLING_ACTIVE_USERS_SQL),
     (jobs.first_seen_cohort_retention, engagement.FIRST_SEEN_COHORT_RETENTION_SQL),
     (jobs.activity_streaks, engagement.ACTIVITY_STREAKS_SQL),
+    (jobs.section_transitions, sessions.SECTION_TRANSITIONS_SQL),
 ]
 
 

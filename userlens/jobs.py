@@ -469,3 +469,8 @@ def change_source_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_field_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month and profile field, how often upserts change the normalized value."""
     return profile_reports.profile_field_churn(_accepted(spark, base_dir))
+
+
+def section_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves between site sections on consecutive page views of client sessions."""
+    return sessions.section_transitions(_clean_events(spark, base_dir))

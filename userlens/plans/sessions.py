@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from userlens.functions import normalize as N
-from userlens.functions.time import seconds_between
+from userlens.functions.time import period_index, seconds_between
 from userlens.operators.intervals import events_to_intervals, merge_intervals
 from userlens.operators.median import exact_median
+from userlens.operators.ordered import ordered_within_key
 from userlens.plans import sql
 
 # Inactivity that ends a session.
@@ -109,6 +110,27 @@ def anonymous_session_stitching(events: DataFrame, session_users: DataFrame) ->
                          F.when(F.col("_n_users") == 1, F.col("_user")).alias("stitched_user_id"))
 
 
+def section_transitions(events: DataFrame) -> DataFrame:
+    """Moves between site sections on consecutive page views of a client session.
+
+    Page views of a session are ordered by (ts, activity_id); every page
+    view after the session's first yields one transition from the previous
+    view's section.  One row per (from_section, to_section): transitions,
+    sessions showing it, and its share of all transitions leaving
+    from_section.  The per-session order is split by UTC hour, so a huge
+    bot session is spread over many tasks.  ``events``: one row per activity_id.
+    """
+    views = (events.filter((F.col("kind") == "page_view") & F.col("session_id").isNotNull())
+             .select("session_id", "activity_id", "ts", N.section("path").alias("to_section")))
+    ordered = ordered_within_key(views, "session_id", ["ts", "activity_id"], period_index("ts", 3600),
+                                 previous={"from_section": "to_section"}, position="_pos")
+    pairs = (ordered.filter(F.col("_pos") > 1)
+             .groupBy("from_section", "to_section")
+             .agg(F.count(F.lit(1)).alias("n_transitions"), F.countDistinct("session_id").alias("n_sessions")))
+    leaving = Window.partitionBy("from_section")
+    return pairs.withColumn("share", F.col("n_transitions") / F.sum("n_transitions").over(leaving))
+
+
 SESSIONIZE_BY_ID_SQL = f"""WITH {sql.CLEAN_ACTIVITY}
 SELECT session_id, min(user_id) AS user_id, count(DISTINCT user_id) AS n_users, min(ts) AS start_ts,
        max(ts) AS end_ts, {sql.seconds('max(ts)', 'min(ts)')} AS duration_s, count(*) AS n_events,
@@ -160,3 +182,13 @@ SELECT c.activity_id, c.session_id,
             WHEN s.nu >= 2 THEN 'ambiguous' ELSE 'single_user' END AS reason,
        CASE WHEN s.nu = 1 THEN s.u END AS stitched_user_id
 FROM clean c LEFT JOIN s USING (session_id) WHERE c.user_id IS NULL"""
+
+SECTION_TRANSITIONS_SQL = f"""WITH {sql.CLEAN_ACTIVITY},
+v AS (SELECT session_id, regexp_extract(path, '^/*([^/?]*)', 1) AS to_section,
+             lag(regexp_extract(path, '^/*([^/?]*)', 1)) OVER (PARTITION BY session_id ORDER BY ts, activity_id)
+               AS from_section,
+             row_number() OVER (PARTITION BY session_id ORDER BY ts, activity_id) AS pos
+      FROM clean WHERE kind = 'page_view' AND session_id IS NOT NULL),
+p AS (SELECT from_section, to_section, count(*) AS n_transitions, count(DISTINCT session_id) AS n_sessions
+      FROM v WHERE pos > 1 GROUP BY 1, 2)
+SELECT *, n_transitions / sum(n_transitions) OVER (PARTITION BY from_section) AS share FROM p"""
