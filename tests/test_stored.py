@@ -88,3 +88,35 @@ def test_erase_deleted_users(spark, odd):
     SELECT * FROM clean WHERE user_id IS NULL OR user_id NOT IN (
       SELECT user_id FROM latest WHERE op = 'delete')"""
     assert_matches_sql(remaining, query, odd)
+
+
+def test_append_log_and_batch_replay_are_idempotent(spark):
+    from pyspark.sql import functions as F
+
+    from userlens.operators.store import AppendLog
+    from userlens.streaming.batches import batch_merger
+
+    root = _scratch()
+    stores = {"total": VersionedTable(spark, os.path.join(root, "total"))}
+    logs = {"seen": AppendLog(spark, os.path.join(root, "seen"), "k long")}
+
+    def merge(batch, previous):
+        seen = previous["seen"]
+        new = batch.select("k").distinct()
+        if seen is not None:
+            new = new.join(seen, "k", "left_anti")
+        count = new.agg(F.count(F.lit(1)).alias("n"))
+        if previous["total"] is not None:
+            count = count.select((F.col("n") + F.lit(previous["total"].first()["n"])).alias("n"))
+        return {"seen": new, "total": count}
+
+    apply = batch_merger(stores, merge, logs)
+    apply(spark.createDataFrame([(1,), (2,), (2,)], "k long"), 0)
+    apply(spark.createDataFrame([(2,), (3,)], "k long"), 1)
+    apply(spark.createDataFrame([(2,), (3,)], "k long"), 1)      # a replayed micro-batch
+    assert stores["total"].read().first()["n"] == 3
+    assert sorted(r.k for r in logs["seen"].read().collect()) == [1, 2, 3]
+    # A batch whose log was appended but whose store was not committed is completed on replay.
+    logs["seen"].append(spark.createDataFrame([(4,)], "k long"), 3)
+    apply(spark.createDataFrame([(4,), (1,)], "k long"), 2)
+    assert stores["total"].read().first()["n"] == 4
