@@ -29,6 +29,7 @@ CASES = [
     (jobs.first_seen_cohort_retention, engagement.FIRST_SEEN_COHORT_RETENTION_SQL),
     (jobs.activity_streaks, engagement.ACTIVITY_STREAKS_SQL),
     (jobs.section_transitions, sessions.SECTION_TRANSITIONS_SQL),
+    (jobs.session_paths, sessions.SESSION_PATHS_SQL),
 ]
 
 

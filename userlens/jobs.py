@@ -474,3 +474,8 @@ def profile_field_churn(spark: SparkSession, base_dir: str) -> DataFrame:
 def section_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moves between site sections on consecutive page views of client sessions."""
     return sessions.section_transitions(_clean_events(spark, base_dir))
+
+
+def session_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 most common three-step section paths in client sessions."""
+    return sessions.session_paths(_clean_events(spark, base_dir))

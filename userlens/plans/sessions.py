@@ -131,6 +131,31 @@ def section_transitions(events: DataFrame) -> DataFrame:
     return pairs.withColumn("share", F.col("n_transitions") / F.sum("n_transitions").over(leaving))
 
 
+TOP_PATHS = 50
+
+
+def session_paths(events: DataFrame, top: int = TOP_PATHS) -> DataFrame:
+    """The most common three-step section paths on consecutive page views of client sessions.
+
+    Every page view with a page view before and after it in its session
+    (order: ts, then activity_id) is the middle of one path.  Returns the
+    ``top`` paths by occurrences (ties by the sections, ascending) with the
+    sessions showing them.  ``events``: one row per activity_id.
+    """
+    views = (events.filter((F.col("kind") == "page_view") & F.col("session_id").isNotNull())
+             .select("session_id", "activity_id", "ts", N.section("path").alias("second")))
+    ordered = ordered_within_key(views, "session_id", ["ts", "activity_id"], period_index("ts", 3600),
+                                 previous={"first": "second"}, following={"third": "second"})
+    paths = (ordered.filter(F.col("first").isNotNull() & F.col("third").isNotNull())
+             .groupBy("first", "second", "third")
+             .agg(F.count(F.lit(1)).alias("n_paths"), F.countDistinct("session_id").alias("n_sessions")))
+    order = [F.col("n_paths").desc(), F.col("first"), F.col("second"), F.col("third")]
+    # A top-n report: per-partition top-n, then one merge of n rows per partition.
+    best = paths.orderBy(*order).limit(top)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                       "first", "second", "third", "n_paths", "n_sessions")
+
+
 SESSIONIZE_BY_ID_SQL = f"""WITH {sql.CLEAN_ACTIVITY}
 SELECT session_id, min(user_id) AS user_id, count(DISTINCT user_id) AS n_users, min(ts) AS start_ts,
        max(ts) AS end_ts, {sql.seconds('max(ts)', 'min(ts)')} AS duration_s, count(*) AS n_events,
@@ -192,3 +217,14 @@ v AS (SELECT session_id, regexp_extract(path, '^/*([^/?]*)', 1) AS to_section,
 p AS (SELECT from_section, to_section, count(*) AS n_transitions, count(DISTINCT session_id) AS n_sessions
       FROM v WHERE pos > 1 GROUP BY 1, 2)
 SELECT *, n_transitions / sum(n_transitions) OVER (PARTITION BY from_section) AS share FROM p"""
+
+SESSION_PATHS_SQL = f"""WITH {sql.CLEAN_ACTIVITY},
+v AS (SELECT session_id, regexp_extract(path, '^/*([^/?]*)', 1) AS second,
+             lag(regexp_extract(path, '^/*([^/?]*)', 1)) OVER w AS first,
+             lead(regexp_extract(path, '^/*([^/?]*)', 1)) OVER w AS third
+      FROM clean WHERE kind = 'page_view' AND session_id IS NOT NULL
+      WINDOW w AS (PARTITION BY session_id ORDER BY ts, activity_id)),
+p AS (SELECT first, second, third, count(*) AS n_paths, count(DISTINCT session_id) AS n_sessions
+      FROM v WHERE first IS NOT NULL AND third IS NOT NULL GROUP BY 1, 2, 3)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY n_paths DESC, first, second, third) AS INTEGER) AS rank,
+                      first, second, third, n_paths, n_sessions FROM p) WHERE rank <= 50"""
