@@ -178,6 +178,8 @@ def cycle_series(cycles: DataFrame, local: DataFrame, damping: float, tolerance:
     Doubling: after k rounds each node holds the first 2^k terms, and the
     rounds stop once damping^(2^k) is below ``tolerance``.
     """
+    if cycles.isEmpty():
+        return cycles.select("id", F.lit(0.0).alias("value"))
     state = _materialize(cycles.select("id", F.col("pred").alias("ptr")).join(
         local.select("id", F.col("value").alias("acc")), "id"))
     weight = damping

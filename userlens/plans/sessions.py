@@ -86,9 +86,9 @@ def session_funnel(events: DataFrame) -> DataFrame:
     for more in counts[1:]:
         funnel = funnel.unionByName(more)
     first = Window.orderBy("step")
-    return funnel.withColumn(
-        "rate", F.col("n_sessions") / F.first("n_sessions").over(first.rowsBetween(Window.unboundedPreceding, 0))
-    ).select(F.col("step").cast("int").alias("step"), "stage", "n_sessions", "rate")
+    reached_first = F.first("n_sessions").over(first.rowsBetween(Window.unboundedPreceding, 0))
+    return funnel.withColumn("rate", F.try_divide(F.col("n_sessions"), reached_first)).select(
+        F.col("step").cast("int").alias("step"), "stage", "n_sessions", "rate")
 
 
 def anonymous_session_stitching(events: DataFrame, session_users: DataFrame) -> DataFrame:
