@@ -28,6 +28,10 @@ HOURLY_PAIRS = T.StructType([T.StructField("window_start", T.TimestampType()),
 USER_SESSIONS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("session_id", T.StringType())])
 USER_DAYS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("date", T.DateType())])
 
+HOURLY_COUNTS = "window_start timestamp, kind string, n_events bigint, n_users bigint"
+USER_SUMMARY = ("user_id bigint, n_events bigint, n_sessions bigint, n_active_days bigint, first_seen timestamp, "
+                "last_seen timestamp, n_purchases bigint, purchase_amount double, last_device string")
+
 
 def _new_pairs(batch_pairs: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
     fresh = batch_pairs.distinct()
@@ -64,6 +68,8 @@ def stream_hourly_activity(spark: SparkSession, ingest_dir: str, store_dir: str,
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)
     counts = stores["counts"].read()
+    if counts is None:
+        return spark.createDataFrame([], HOURLY_COUNTS)
     return counts.select("window_start", "kind", F.col("n_events").cast("long"), F.col("n_users").cast("long"))
 
 
@@ -116,6 +122,8 @@ def stream_user_activity_summary(spark: SparkSession, ingest_dir: str, store_dir
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)
     summary = stores["summary"].read()
+    if summary is None:
+        return spark.createDataFrame([], USER_SUMMARY)
     return summary.select(
         "user_id", F.col("n_events").cast("long"), F.col("n_sessions").cast("long"),
         F.col("n_active_days").cast("long"), "first_seen", "last_seen", F.col("n_purchases").cast("long"),

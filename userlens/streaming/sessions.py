@@ -46,4 +46,8 @@ def stream_gap_sessions(spark: SparkSession, ingest_dir: str, store_dir: str, ch
              .foreachBatch(batch_merger(stores, merge))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return stores["sessions"].read().select(*SESSION_COLUMNS)
+    stored = stores["sessions"].read()
+    if stored is None:
+        return spark.createDataFrame([], "user_id bigint, session_index int, start_ts timestamp, end_ts timestamp, "
+                                         "n_events bigint")
+    return stored.select(*SESSION_COLUMNS)
