@@ -119,3 +119,11 @@ def test_merge_intervals_matches_gap_rule(spark):
     assert [w for w in want if w[0] == 9] == [(9, 1, BASE, BASE + dt.timedelta(minutes=30), 2),
                                               (9, 2, BASE + dt.timedelta(minutes=60, microseconds=1),
                                                BASE + dt.timedelta(minutes=60, microseconds=1), 1)]
+
+
+def test_dense_index_numbers_every_row_once(spark):
+    from userlens.operators.index import dense_index
+
+    df = spark.range(0, 5000, numPartitions=7).withColumnRenamed("id", "v").filter("v % 3 != 0")
+    got = sorted(r.i for r in dense_index(df, "i").collect())
+    assert got == list(range(df.count()))
