@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from userlens.functions.time import utc_date
 from userlens.operators.store import VersionedTable
@@ -78,7 +79,7 @@ def replay_profile_batches(raw: DataFrame, work: str) -> DataFrame:
     spark = raw.sparkSession
     staged = f"{work}/arrivals"
     days = stage_arrival_batches(raw, staged)
-    store = VersionedTable(spark, f"{work}/profile_state")
+    store = VersionedTable(spark, f"{work}/profile_state", schema=schemas.PROFILE_CHANGES)
     for version, day in enumerate(days, start=1):
         if store.is_committed(version):
             continue
@@ -92,6 +93,14 @@ def replay_profile_batches(raw: DataFrame, work: str) -> DataFrame:
 
 # --- version-history merge --------------------------------------------------------
 
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("change_id", T.LongType()),
+    T.StructField("version", T.IntegerType()), T.StructField("op", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
+    T.StructField("is_current", T.BooleanType()),
+    *[f for f in schemas.PROFILE_CHANGES.fields if f.name in schemas.PROFILE_FIELDS],
+])
+
 def merge_history_batch(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge one raw arrival batch into the stored version-history table.
 
@@ -118,7 +127,7 @@ def replay_history_batches(raw: DataFrame, work: str) -> DataFrame:
     spark = raw.sparkSession
     staged = f"{work}/arrivals"
     days = stage_arrival_batches(raw, staged)
-    store = VersionedTable(spark, f"{work}/profile_history")
+    store = VersionedTable(spark, f"{work}/profile_history", schema=HISTORY_SCHEMA)
     for version, day in enumerate(days, start=1):
         if store.is_committed(version):
             continue
