@@ -146,3 +146,23 @@ def test_identity_clusters_against_union_find(spark, odd):
             for m in members:
                 want[m] = (min(members), len(members))
     assert got == want
+
+
+def test_identity_clusters_on_made_up_links(spark):
+    # Made-up profiles and sessions: 1-2 share an e-mail, 2-3 a session, 3-4 an e-mail,
+    # 10..59 all share one e-mail (a hot group), 70 and 71 are alone.
+    profiles = [(1, "a@x.test"), (2, "a@x.test"), (3, "b@x.test"), (4, "b@x.test"), (70, "solo@x.test"),
+                (71, None)] + [(u, "shared@x.test") for u in range(10, 60)]
+    events = [("s1", 2), ("s1", 3), ("s1", None), ("s2", 70), ("s3", 59), ("s3", 80), (None, 71)]
+    normalized = spark.createDataFrame(profiles, "user_id long, email string")
+    clean = spark.createDataFrame(events, "session_id string, user_id long")
+    got = {r.user_id: (r.cluster_id, r.cluster_size) for r in identity_clusters(normalized, clean).collect()}
+    want = {u: (1, 4) for u in (1, 2, 3, 4)}
+    want.update({u: (10, 51) for u in list(range(10, 60)) + [80]})
+    assert got == want
+
+
+def test_identity_clusters_on_linked_table(spark):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    test_identity_clusters_against_union_find(spark, base)
