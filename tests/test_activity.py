@@ -38,3 +38,25 @@ CASES = [
 def test_matches_expected_sql(spark, request, folder, job, query):
     base = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, base), query, base)
+
+
+def test_bot_suspects_on_made_up_minutes(spark):
+    import datetime as dt
+
+    # Made-up events: user 1 has 60 events in one minute and 59 in the next; user 2 has 61 spread
+    # over a minute boundary; user 3 has two busy minutes.
+    base = dt.datetime(2025, 3, 1, 10, 0)
+    rows = [(1, base + dt.timedelta(seconds=i % 60, microseconds=i)) for i in range(60)]
+    rows += [(1, base + dt.timedelta(minutes=1, seconds=i % 60, microseconds=i)) for i in range(59)]
+    rows += [(2, base + dt.timedelta(seconds=30 + i)) for i in range(61)]
+    rows += [(3, base + dt.timedelta(minutes=m, microseconds=i)) for m in (5, 9) for i in range(70)]
+    events = spark.createDataFrame(rows, "user_id long, ts timestamp")
+    got = {r.user_id: (r.n_busy_minutes, r.max_per_minute, r.first_busy) for r in activity.bot_suspects(events).collect()}
+    assert got == {1: (1, 60, base), 3: (2, 70, base + dt.timedelta(minutes=5))}
+
+
+@pytest.mark.parametrize("job,query", [(jobs.bot_suspects, activity.BOT_SUSPECTS_SQL)], ids=["bot_suspects"])
+def test_sparse_reports_on_largest_table(spark, job, query):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_matches_sql(job(spark, base), query, base)

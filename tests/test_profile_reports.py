@@ -29,3 +29,12 @@ CASES = [
 def test_matches_expected_sql(spark, request, folder, job, query):
     base = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, base), query, base)
+
+
+@pytest.mark.parametrize("job,query", [(jobs.shared_emails, R.SHARED_EMAILS_SQL),
+                                       (jobs.frequent_profile_changers, R.FREQUENT_PROFILE_CHANGERS_SQL)],
+                         ids=["shared_emails", "frequent_profile_changers"])
+def test_reports_that_need_the_largest_table(spark, job, query):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert assert_matches_sql(job(spark, base), query, base) > 0
