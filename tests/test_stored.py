@@ -9,7 +9,6 @@ from tests.compare import assert_matches_sql
 from userlens import jobs
 from userlens.operators.store import VersionedTable
 from userlens.plans import ingest, profiles, stored
-from userlens.plans.sql import CLEAN_ACTIVITY
 from userlens.sources import read_profile_changes
 
 
@@ -84,10 +83,7 @@ def test_erase_deleted_users(spark, odd):
     deleted = {r.user_id for r in jobs.deleted_profiles(spark, odd).collect()}
     kept_users = {r.user_id for r in remaining.select("user_id").distinct().collect()}
     assert not deleted & kept_users
-    query = f"""WITH {CLEAN_ACTIVITY}, {profiles.DELETED_PROFILES_SQL.split('WITH ', 1)[1].split(chr(10) + 'SELECT')[0]}
-    SELECT * FROM clean WHERE user_id IS NULL OR user_id NOT IN (
-      SELECT user_id FROM latest WHERE op = 'delete')"""
-    assert_matches_sql(remaining, query, odd)
+    assert_matches_sql(remaining, stored.ERASE_DELETED_USERS_SQL, odd)
 
 
 def test_append_log_and_batch_replay_are_idempotent(spark):
