@@ -132,23 +132,22 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
                             F.col(text_col).cast("string").alias("text"))
                 .mapInArrow(_profile_batches, f"id {kind}, lang string, grams array<int>, counts array<long>").checkpoint())
     good = trusted.select(F.col(id_col).alias("id")).distinct()
-    spread = lambda rows: rows.select("id", "lang", F.explode(F.arrays_zip("grams", "counts")).alias("g")).select(
-        "id", "lang", F.col("g.grams").cast("long").alias("gram"), F.col("g.counts").alias("n"))
-    counts = spread(profiles.join(good, "id", "left_semi")).groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
+    spread = lambda rows: rows.select("id", F.explode(F.arrays_zip("grams", "counts")).alias("g")).select(
+        "id", F.col("g.grams").cast("long").alias("gram"), F.col("g.counts").alias("n"))
+    counts = spread(profiles.select("id", "grams", "counts").join(good, "id", "left_semi")).groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
     wanted = spread(profiles).select("gram").distinct()
     model = kneser_ney(counts, wanted, ORDER).select("gram", (-F.log("p")).alias("cost")).checkpoint()
     average = counts.join(model, "gram").agg(F.sum(F.col("n") * F.col("cost")) / F.sum("n")).first()[0]
-    scored = (spread(profiles).join(model, "gram").groupBy("id", "lang")
+    scored = (spread(profiles).join(model, "gram").groupBy("id")
               .agg(F.sum(F.col("n") * F.col("cost")).alias("cost"), F.sum("n").alias("n"))
-              .select("id", "lang", F.exp((F.col("cost") + F.lit(PRIOR_SYMBOLS * (average or 0.0))) / (
-                  F.col("n") + F.lit(PRIOR_SYMBOLS))).alias("perplexity")).checkpoint())
-    known = scored.join(good, "id", "left_semi")
+              .select(F.col("id").alias("scored_id"), F.exp((F.col("cost") + F.lit(PRIOR_SYMBOLS * (average or 0.0))) / (
+                  F.col("n") + F.lit(PRIOR_SYMBOLS))).alias("perplexity")))
+    judged = (profiles.select("id", "lang").join(scored, F.col("id").eqNullSafe(F.col("scored_id")))
+              .select("id", "lang", "perplexity").checkpoint())
+    known = judged.join(good, "id", "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     by_language = known.groupBy("lang").agg(limit.alias("own"), F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_TRUSTED)
     overall = known.agg(limit).first()[0]
-    judged = (profiles.select("id", "lang").join(scored.withColumnRenamed("id", "scored_id"),
-                                                 F.col("id").eqNullSafe(F.col("scored_id")) & (profiles["lang"] == scored["lang"]))
-              .select("id", profiles["lang"], "perplexity"))
     return (judged.join(by_language.select("lang", "own"), "lang", "left")
             .withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double")))
             .select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", "threshold",
