@@ -24,9 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userlens.llm.tables import read
+from userlens.session import work_dir
 
 RUN_WORDS = 25
 SENTENCE_WORDS = 20
+# Odd numbers, one per hash.
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
 _WORD = re.compile(r"\S+\s*")
 
@@ -68,47 +71,74 @@ def runs(sizes: list[int], run_words: int) -> list[tuple[int, int]]:
                    *zip(begin[backwards].tolist(), ends[backwards].tolist())})
 
 
-def _hashed_runs(text: str, run_words: int, sentence_words: int) -> tuple[list[str], list[tuple[int, int]], list[bytes]]:
-    pieces, sizes = sentences(text, sentence_words)
-    spans = runs(sizes, run_words) if len(sizes) > 1 else []
-    plain = [" ".join(p.lower().split()).encode("utf-8", "replace") for p in pieces] if spans else []
-    return pieces, spans, [xxhash.xxh3_128_digest(b" ".join(plain[a:b])) for a, b in spans]
+def _powers(factor: int, n: int) -> np.ndarray:
+    """1, factor, factor^2, ... modulo 2^64."""
+    out = np.full(n + 1, factor, np.uint64)
+    out[0] = 1
+    return np.cumprod(out)
+
+
+def run_hashes(pieces: list[str], spans: np.ndarray) -> np.ndarray:
+    """Two 64-bit hashes per run, each a polynomial over the hashes of the run's sentences.
+
+    Sums from the start of the text give every run's polynomial by one
+    subtraction; letter case and white space do not count.
+    """
+    plain = [" ".join(p.split()).lower().encode("utf-8", "replace") for p in pieces]
+    single = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, plain)), np.uint64).reshape(-1, 2)
+    out = np.empty((len(spans), 2), np.uint64)
+    for lane, factor in enumerate(FACTORS):
+        sums = np.zeros(len(pieces) + 1, np.uint64)
+        np.cumsum(single[:, lane] * _powers(factor, len(pieces))[:-1], out=sums[1:])
+        back = _powers(pow(factor, -1, 1 << 64), len(pieces))
+        out[:, lane] = (sums[spans[:, 1]] - sums[spans[:, 0]]) * back[spans[:, 0]]
+    return out
+
+
+def repeated_inside(hashes: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Marks runs that an earlier run of the same text, ending before them, equals."""
+    again = np.zeros(len(spans), bool)
+    seen: dict[int, int] = {}
+    if len(np.unique(hashes[:, 0])) < len(hashes):
+        for i, (h, (first, end)) in enumerate(zip(hashes[:, 0].tolist(), spans.tolist())):
+            again[i] = first >= seen.setdefault(h, end)
+    return again
 
 
 def _run_batches(batches: Iterator[pa.RecordBatch], run_words: int, sentence_words: int) -> Iterator[pa.RecordBatch]:
-    """(id, h1, h2, first, end) of the runs."""
+    """(id, h1, h2, first, end, again) of the runs; ``again`` marks repeats inside a text."""
     for batch in batches:
-        rows, spans, hashes = [], [], []
+        rows, parts, size = [], [], 0
         for i, text in enumerate(batch.column(1)):
-            found = _hashed_runs(text.as_py() or "", run_words, sentence_words)
-            rows += [i] * len(found[1])
-            spans += found[1]
-            hashes += found[2]
-            if len(rows) > 50_000 or i == batch.num_rows - 1:
-                h = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
-                span = np.array(spans, np.int32).reshape(-1, 2)
+            pieces, sizes = sentences(text.as_py() or "", sentence_words)
+            spans = np.array(runs(sizes, run_words) if len(sizes) > 1 else [], np.int64).reshape(-1, 2)
+            if len(spans):
+                hashes = run_hashes(pieces, spans)
+                rows.append(np.full(len(spans), i))
+                parts.append((hashes[:, 0].view(np.int64), hashes[:, 1].view(np.int64), *spans.T.astype(np.int32),
+                              repeated_inside(hashes, spans)))
+                size += len(spans)
+            if parts and (size > 50_000 or i == batch.num_rows - 1):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c) for c in (
-                        h[:, 0], h[:, 1], span[:, 0], span[:, 1]))], ["id", "h1", "h2", "first", "end"])
-                rows, spans, hashes = [], [], []
+                    [batch.column(0).take(pa.array(np.concatenate(rows))), *(pa.array(np.concatenate(c)) for c in zip(*parts))],
+                    ["id", "h1", "h2", "first", "end", "again"])
+                rows, parts, size = [], [], 0
 
 
-def _clean_batches(batches: Iterator[pa.RecordBatch], run_words: int, sentence_words: int) -> Iterator[pa.RecordBatch]:
-    """Texts without the covered sentences; repeats inside a text go here, all but the first."""
+def _clean_batches(batches: Iterator[pa.RecordBatch], sentence_words: int) -> Iterator[pa.RecordBatch]:
+    """Texts without the sentences that repeated runs cover."""
     for batch in batches:
         texts, removed = [], []
         for text, repeated in zip(batch.column(1), batch.column(2)):
-            text, repeated = text.as_py(), repeated.as_py() or []
-            pieces, spans, hashes = _hashed_runs(text or "", run_words, sentence_words)
-            keep = np.ones(len(pieces), bool)
-            seen: dict[bytes, int] = {}
-            for (first, end), h in zip(spans, hashes):
-                if first >= seen.setdefault(h, end):
-                    keep[first:end] = False
-            for span in repeated:
-                keep[span["first"]:span["end"]] = False
-            texts.append(text if keep.all() else "".join(p for p, k in zip(pieces, keep) if k).rstrip())
-            removed.append(int((~keep).sum()))
+            text, repeated = text.as_py(), repeated.as_py()
+            if repeated:
+                pieces, _ = sentences(text, sentence_words)
+                keep = np.ones(len(pieces), bool)
+                for span in repeated:
+                    keep[span["first"]:span["end"]] = False
+                text = "".join(p for p, k in zip(pieces, keep) if k).rstrip()
+            texts.append(text)
+            removed.append(int((~keep).sum()) if repeated else 0)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                                          ["id", "text", "removed_sentences"])
 
@@ -123,16 +153,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     has.  An empty table gives an empty result; other columns are ignored.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    sizes = {"run_words": run_words, "sentence_words": sentence_words}
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = rows.mapInArrow(partial(_run_batches, **sizes), f"id {kind}, h1 long, h2 long, first int, end int")
-    repeated = (found.groupBy("h1", "h2").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
-                .filter("n > 1 and keep_id is not null").select("h1", "h2", "keep_id"))
-    covered = (found.join(repeated, ["h1", "h2"]).filter("id > keep_id or id is null")
+    found = rows.mapInArrow(partial(_run_batches, run_words=run_words, sentence_words=sentence_words),
+                            f"id {kind}, h1 long, h2 long, first int, end int, again boolean")
+    work_dir(docs.sparkSession)
+    repeated = (found.filter("not again").groupBy("h1", "h2").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
+                .filter("n > 1 and keep_id is not null").select("h1", "h2", "keep_id").checkpoint())
+    covered = (found.join(repeated, ["h1", "h2"], "left").filter("again or id > keep_id or (id is null and keep_id is not null)")
                .groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("repeated")))
     joined = rows.alias("d").join(covered.alias("c"), F.col("d.id").eqNullSafe(F.col("c.id")), "left").select(
         "d.id", "d.text", "c.repeated")
-    return (joined.mapInArrow(partial(_clean_batches, **sizes), f"id {kind}, text string, removed_sentences long")
+    return (joined.mapInArrow(partial(_clean_batches, sentence_words=sentence_words),
+                              f"id {kind}, text string, removed_sentences long")
             .withColumnsRenamed({"id": id_col, "text": text_col}))
 
 
