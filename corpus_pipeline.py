@@ -48,7 +48,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Brings text forms, languages and sources to their target weights; ``copies`` says how often to read a document."""
-    return mix(docs, CORPUS_WEIGHTS, carry=["text", "n_chars"])
+    picked = mix(docs, CORPUS_WEIGHTS).groupBy(F.col("doc_id").alias("picked_id")).agg(
+        F.first("domain").alias("domain"), F.max("copies").alias("copies"))
+    return docs.alias("d").join(picked, F.col("d.doc_id").eqNullSafe(F.col("picked_id"))).select("d.*", "domain", "copies")
 
 
 STAGES = [

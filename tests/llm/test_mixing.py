@@ -56,7 +56,7 @@ def test_leaves_meet_their_budget_within_one_document(spark):
 
 
 def test_odd_rows_and_empty_table(spark):
-    rows = mix(odd_documents(spark), {}, carry=["text", "n_chars"]).collect()
+    rows = mix(odd_documents(spark), {}).collect()
     assert {r.source for r in rows} <= {"", "a", "b", "c"} and all(r.copies > 0 for r in rows)
     assert mix(odd_documents(spark), {"long": 0.0, "short": 0.0}).collect() == []
     assert mix(no_documents(spark), {}).collect() == []

@@ -17,14 +17,13 @@ offset, and only rows of one bucket are ordered together.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userlens.llm.tables import read
 
-LEVELS = ("domain", "lang", "source")
 # Documents ordered together when a prefix is cut.
 BUCKET_ROWS = 4096
 SEPARATOR = "/"
@@ -63,18 +62,19 @@ def leaf_budgets(leaves: DataFrame, weights: Mapping[str, float], total_tokens:
     depth = len([c for c in leaves.columns if c.startswith("l")])
     names = [f"l{i}" for i in range(depth)]
     nodes = leaves.withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs)))
-    root = nodes.agg(F.coalesce(F.sum("capacity"), F.lit(0.0)).alias("capacity"),
-                     F.coalesce(F.sum("tokens"), F.lit(0)).cast("double").alias("tokens"))
-    wanted = F.col("tokens") if total_tokens is None else F.lit(float(total_tokens))
-    parents = root.select(F.least("capacity", wanted).alias("budget"), F.lit(0).alias("root"))
+    parents = None
     for level in range(1, depth + 1):
-        above, own = ["root", *names[:level - 1]], ["root", *names[:level]]
-        children = nodes.withColumn("root", F.lit(0)).groupBy(*own).agg(F.sum("capacity").alias("capacity"))
-        children = children.join(parents, above).withColumn(
-            "weight", _weight(F.concat_ws(SEPARATOR, *names[:level]), weights))
+        above, own = names[:level - 1], names[:level]
+        siblings = Window.partitionBy(*(above or [F.lit(0)]))
+        children = nodes.groupBy(*own).agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("held"))
+        if parents is None:
+            wanted = F.sum("held").over(siblings) if total_tokens is None else F.lit(total_tokens)
+            children = children.withColumn("budget", F.least(F.sum("capacity").over(siblings), wanted.cast("double")))
+        else:
+            children = children.join(parents, above)
+        children = children.withColumn("weight", _weight(F.concat_ws(SEPARATOR, *own), weights))
         # The child that fills up first comes first; the rest share what it leaves.
         fills = F.when(F.col("weight") > 0, F.col("capacity") / F.col("weight")).otherwise(F.lit(float("inf")))
-        siblings = Window.partitionBy(*above)
         order = siblings.orderBy(fills, *own)
         before = F.coalesce(F.sum("capacity").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         weight_left = F.sum("weight").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
@@ -84,14 +84,14 @@ def leaf_budgets(leaves: DataFrame, weights: Mapping[str, float], total_tokens:
                     .withColumn("level", F.max(F.when(~F.col("full"), F.col("per_weight"))).over(siblings)))
         parents = children.select(*own, F.when(F.col("full"), F.col("capacity")).otherwise(
             F.least(F.col("capacity"), F.coalesce("level", F.lit(0.0)) * F.col("weight"))).alias("budget"))
-    return leaves.join(parents.drop("root"), names)
+    return leaves.join(parents, names)
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float], id_col: str = "doc_id", text_col: str = "text",
         domain: Callable[[Column], Column] = form_domain, lang_col: str = "lang", source_col: str = "source",
         tokens: Callable[[Column], Column] = count_words, total_tokens: int | None = None,
-        max_epochs: float = 4.0, seed: int = 0, carry: Sequence[str] = ()) -> DataFrame:
-    """The documents of the mix: (id_col, domain, lang, source, tokens, copies, *carry), one row per selected row.
+        max_epochs: float = 4.0, seed: int = 0) -> DataFrame:
+    """The documents of the mix: (id_col, domain, lang, source, tokens, copies), one row per selected row.
 
     ``copies`` says how many times the document is to be read.  ``weights``
     maps node paths such as ``"long/en"`` to weights; a node that is not named
@@ -106,8 +106,7 @@ def mix(docs: DataFrame, weights: Mapping[str, float], id_col: str = "doc_id", t
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(domain(F.coalesce(text_col, F.lit(""))), F.lit("")).alias("l0"),
         F.coalesce(lang_col, F.lit("")).alias("l1"), F.coalesce(source_col, F.lit("")).alias("l2"),
-        F.coalesce(tokens(F.col(text_col)), F.lit(0)).alias("tokens"),
-        F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)], F.lit(0).alias("none")).alias("carried"))
+        F.coalesce(tokens(F.col(text_col)), F.lit(0)).alias("tokens"))
     names = ["l0", "l1", "l2"]
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows"))
     plan = leaf_budgets(leaves, weights, total_tokens, max_epochs).filter("tokens > 0").select(
@@ -129,7 +128,7 @@ def mix(docs: DataFrame, weights: Mapping[str, float], id_col: str = "doc_id", t
               .withColumn("copies", F.col("passes") + F.when(F.col("before") < F.col("rest") - F.lit(1e-3), 1).otherwise(0)))
     return picked.filter("copies > 0").select(
         F.col("id").alias(id_col), F.col("l0").alias("domain"), F.col("l1").alias(lang_col), F.col("l2").alias(source_col),
-        "tokens", "copies", *[F.col(f"carried.c{i}").alias(c) for i, c in enumerate(carry)])
+        "tokens", "copies")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
