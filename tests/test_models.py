@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -25,25 +26,30 @@ def test_churn_scores_every_active_account(spark, sf001):
     assert all(0.0 <= r.churn_score <= 1.0 and r.risk_band in {"high", "medium", "low"} for r in rows)
 
 
-def test_churn_model_held_out_auc(spark, sf001):
-    training = models.churn_training_set(_features(spark, sf001))
-    train, test = training.randomSplit([0.75, 0.25], seed=7)
-    model = models.churn_model(train)
-    predicted = model.transform(test).withColumn("p", vector_to_array("probability")[1])
-    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(predicted)
-    # The model must at least not be worse than chance by a wide margin.
-    assert auc > 0.4, auc
-
-
-def test_segments_cover_every_account(spark, sf001):
+def test_churn_model_finds_a_planted_pattern(spark):
+    # Made-up accounts: most of those that closed had gone quiet, most of the others had not.
+    draw = random.Random(7)
+    rows = []
+    for user in range(3000):
+        closed = draw.random() < 0.3
+        quiet = draw.random() < (0.9 if closed else 0.1)
+        numbers = {c: draw.random() for c in models.NUMERIC_FEATURES} | {"days_since_last": draw.uniform(60, 90) if quiet else draw.uniform(0, 30)}
+        rows.append((user, "closed" if closed else "active", "free", "ads", *numbers.values()))
+    table = spark.createDataFrame(rows, ["user_id", "status", "plan", "signup_channel", *models.NUMERIC_FEATURES])
+    train, test = models.churn_training_set(table).randomSplit([0.75, 0.25], seed=7)
+    predicted = models.churn_model(train).transform(test).withColumn("p", vector_to_array("probability")[1])
+    assert BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(predicted) > 0.8
+    unlabelled = models.churn_propensity(table.filter("status = 'active'"))
+    assert unlabelled.count() == table.filter("status = 'active'").count() and unlabelled.filter("churn_score > 0").isEmpty()
+
+
+def test_segments_cover_every_user(spark, sf001):
     seg = jobs.user_segments(spark, sf001).collect()
-    accounts = spark.read.parquet(f"{sf001}/accounts.parquet").count()
-    assert len(seg) == accounts == len({r.user_id for r in seg})
-    assert {r.segment for r in seg} <= set(range(models.N_SEGMENTS))
-    sizes = {}
-    for r in seg:
-        sizes[r.segment] = r.segment_size
-    assert sum(sizes.values()) == accounts
+    users = spark.read.parquet(f"{sf001}/accounts.parquet").select("user_id").union(
+        spark.read.parquet(f"{sf001}/activity.parquet").filter("user_id is not null and ts is not null").select("user_id"))
+    assert {r.user_id for r in users.collect()} <= {r.user_id for r in seg} and len(seg) == len({r.user_id for r in seg})
+    sizes = {r.segment: r.segment_size for r in seg}
+    assert set(sizes) <= set(range(models.N_SEGMENTS)) and sum(sizes.values()) == len(seg) and min(sizes.values()) > 1
 
 
 def test_tag_recommendations_complete_planted_groups(spark):
@@ -70,12 +76,22 @@ def test_tag_recommendations_complete_planted_groups(spark):
 
 def test_anomaly_finds_planted_spike(spark):
     # Made-up events: user 1 is steady at 10 a day then spikes; user 2 stays steady.
-    start = dt.datetime(2025, 3, 1, 12)
+    start = dt.datetime(2025, 6, 1, 12)
     rows = []
     for day in range(30):
         for user, n in ((1, 200 if day == 25 else 10), (2, 10)):
             rows += [(user, start + dt.timedelta(days=day, minutes=i)) for i in range(n)]
     events = spark.createDataFrame(rows, "user_id long, ts timestamp")
     out = {r.user_id: r for r in models.activity_anomaly_scores(events).collect()}
-    assert out[1].is_anomalous and out[1].anomalous_date == dt.date(2025, 3, 26)
+    assert out[1].is_anomalous and out[1].anomalous_date == dt.date(2025, 6, 26)
     assert not out[2].is_anomalous
+
+
+def test_anomaly_finds_silence_and_scores_new_users(spark):
+    # Made-up events: user 1 stops for good after 60 busy days; user 2 appears on the last day.
+    start = dt.datetime(2025, 3, 1, 12)
+    rows = [(1, start + dt.timedelta(days=d, minutes=i)) for d in range(60) for i in range(100 + d % 3)]
+    rows.append((2, dt.datetime(2025, 6, 30, 12)))
+    out = {r.user_id: r for r in models.activity_anomaly_scores(spark.createDataFrame(rows, "user_id long, ts timestamp")).collect()}
+    assert out[1].is_anomalous and out[1].anomaly_score < 0 and out[1].anomalous_date == dt.date(2025, 4, 30)
+    assert (out[2].anomaly_score, out[2].anomalous_date, out[2].is_anomalous) == (0.0, None, False)

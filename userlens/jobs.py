@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from userlens.plans import (accounts, activity, approx, engagement, identity, ingest, models, profile_reports,
                             profiles, referrals, sessions, similarity, stored)
-from userlens.session import run_dir, work_dir
+from userlens.session import job_dir
 from userlens.sources import read_accounts, read_activity, read_profile_changes
 from userlens.streaming import aggregates as stream_aggregates
 from userlens.streaming import ingest as stream_ingest
@@ -331,47 +331,46 @@ def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clean event table (and quarantine) under the work folder; return it read back."""
-    clean, _ = stored.write_clean_activity(read_activity(spark, base_dir), run_dir(spark, "ingest_activity"))
+    clean, _ = stored.write_clean_activity(read_activity(spark, base_dir), job_dir(spark, "ingest_activity", base_dir))
     return clean
 
 
 def ingest_profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clean change table (and quarantine) under the work folder; return it read back."""
     clean, _ = stored.write_clean_changes(read_profile_changes(spark, base_dir),
-                                          run_dir(spark, "ingest_profile_changes"))
+                                          job_dir(spark, "ingest_profile_changes", base_dir))
     return clean
 
 
 def merge_profile_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert daily arrival batches into a stored profile table; return the final table."""
     return stored.replay_profile_batches(read_profile_changes(spark, base_dir),
-                                         run_dir(spark, "merge_profile_batches"))
+                                         job_dir(spark, "merge_profile_batches", base_dir))
 
 
 def scd2_profile_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge daily arrival batches into a stored version-history table; return the final table."""
     return stored.replay_history_batches(read_profile_changes(spark, base_dir),
-                                         run_dir(spark, "scd2_profile_merge"))
+                                         job_dir(spark, "scd2_profile_merge", base_dir))
 
 
 def export_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish normalized profiles partitioned by country; return the published rows."""
-    root = f"{work_dir(spark)}/userlens/exports/profiles"
+    root = job_dir(spark, "export_profiles", base_dir)
     return stored.publish_profiles(_normalized(spark, base_dir), root)
 
 
 def erase_deleted_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rewrite the clean events without users whose profile is deleted; return the remaining events."""
+    """Rewrite the ingested clean events without users whose profile is deleted; return the remaining events."""
     deleted = profiles.deleted_profiles(_accepted(spark, base_dir), read_accounts(spark, base_dir))
-    remaining, _ = stored.erase_users(_clean_events(spark, base_dir), deleted,
-                                      run_dir(spark, "erase_deleted_users"))
+    remaining, _ = stored.erase_users(read_activity(spark, base_dir), deleted, job_dir(spark, "ingest_activity", base_dir))
     return remaining
 
 
 # --- streaming ------------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    run = run_dir(spark, job)
+def _stream_dirs(spark: SparkSession, job: str, base_dir: str) -> tuple[str, str]:
+    run = job_dir(spark, job, base_dir)
     return f"{run}/out", f"{run}/checkpoints"
 
 
@@ -381,33 +380,33 @@ def _ingest_stream(spark: SparkSession, base_dir: str, out: str, checkpoints: st
 
 def stream_activity_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the activity feed as a stream into the clean table; return it read back."""
-    out, checkpoints = _stream_dirs(spark, "stream_activity_ingest")
+    out, checkpoints = _stream_dirs(spark, "stream_activity_ingest", base_dir)
     return _ingest_stream(spark, base_dir, out, checkpoints)
 
 
 def stream_profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintain current profiles from the change feed read as a stream."""
-    out, checkpoints = _stream_dirs(spark, "stream_profile_changes")
+    out, checkpoints = _stream_dirs(spark, "stream_profile_changes", base_dir)
     return stream_profiles.stream_profile_changes(spark, base_dir, "profile_changes.parquet", out, checkpoints)
 
 
 def stream_hourly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly event counts per kind kept current from the clean event stream."""
-    out, checkpoints = _stream_dirs(spark, "stream_hourly_activity")
+    out, checkpoints = _stream_dirs(spark, "stream_hourly_activity", base_dir)
     _ingest_stream(spark, base_dir, out, checkpoints)
     return stream_aggregates.stream_hourly_activity(spark, out, f"{out}/hourly", f"{checkpoints}/hourly")
 
 
 def stream_user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user activity totals kept current from the clean event stream."""
-    out, checkpoints = _stream_dirs(spark, "stream_user_activity_summary")
+    out, checkpoints = _stream_dirs(spark, "stream_user_activity_summary", base_dir)
     _ingest_stream(spark, base_dir, out, checkpoints)
     return stream_aggregates.stream_user_activity_summary(spark, out, f"{out}/summary", f"{checkpoints}/summary")
 
 
 def stream_gap_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inactivity sessions kept current from the clean event stream."""
-    out, checkpoints = _stream_dirs(spark, "stream_gap_sessions")
+    out, checkpoints = _stream_dirs(spark, "stream_gap_sessions", base_dir)
     _ingest_stream(spark, base_dir, out, checkpoints)
     return stream_sessions.stream_gap_sessions(spark, out, f"{out}/sessions", f"{checkpoints}/sessions")
 

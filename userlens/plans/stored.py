@@ -26,9 +26,9 @@ def write_clean_activity(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataF
     spark = raw.sparkSession
     clean = VersionedTable(spark, f"{out_dir}/activity_clean")
     quarantine = VersionedTable(spark, f"{out_dir}/activity_quarantine")
-    clean.commit(ingest.clean_activity(raw), 1)
-    quarantine.commit(ingest.quarantined_activity(raw), 1)
-    return clean.read(1), quarantine.read(1)
+    clean.commit(ingest.clean_activity(raw))
+    quarantine.commit(ingest.quarantined_activity(raw))
+    return clean.read(), quarantine.read()
 
 
 def write_clean_changes(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -36,9 +36,9 @@ def write_clean_changes(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFr
     spark = raw.sparkSession
     clean = VersionedTable(spark, f"{out_dir}/profile_changes_clean")
     quarantine = VersionedTable(spark, f"{out_dir}/profile_changes_quarantine")
-    clean.commit(ingest.accepted_changes(raw), 1)
-    quarantine.commit(ingest.rejected_changes(raw), 1)
-    return clean.read(1), quarantine.read(1)
+    clean.commit(ingest.accepted_changes(raw))
+    quarantine.commit(ingest.rejected_changes(raw))
+    return clean.read(), quarantine.read()
 
 
 def stage_arrival_batches(raw: DataFrame, folder: str) -> list:
@@ -165,13 +165,17 @@ def read_export(spark: SparkSession, root: str, schema) -> DataFrame | None:
     return VersionedTable(spark, root, schema=schema, partition_by=[EXPORT_PARTITION]).read()
 
 
-def erase_users(events: DataFrame, deleted: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Rewrite the clean event table without deleted users' events and log the removals.
+def erase_users(raw: DataFrame, deleted: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Give the clean event table a next version without deleted users' events, and log the removals.
+
+    ``out_dir`` is the folder that :func:`write_clean_activity` writes to.  The
+    raw feed is cleaned again, so the result holds whatever version was there.
+    Older versions stay on disk until the storage's own retention removes them.
 
     Returns (remaining events, erasure log) as read back.  Anonymous events
     never match a deleted user and stay.
     """
-    spark = events.sparkSession
+    spark, events = raw.sparkSession, ingest.clean_activity(raw)
     erased = deleted.select("user_id").distinct()
     remaining = events.join(erased, "user_id", "left_anti").select(*ingest.ACTIVITY_COLUMNS)
     removed = events.join(erased, "user_id", "left_semi").groupBy("user_id").agg(
@@ -180,9 +184,9 @@ def erase_users(events: DataFrame, deleted: DataFrame, out_dir: str) -> tuple[Da
            .select("user_id", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_events_removed")))
     kept_store = VersionedTable(spark, f"{out_dir}/activity_clean")
     log_store = VersionedTable(spark, f"{out_dir}/erasure_log")
-    kept_store.commit(remaining, 1)
-    log_store.commit(log, 1)
-    return kept_store.read(1), log_store.read(1)
+    kept_store.commit(remaining)
+    log_store.commit(log)
+    return kept_store.read(), log_store.read()
 
 
 EXPORT_PROFILES_SQL = f"""WITH {sql.NORMALIZED_PROFILES}

@@ -2,13 +2,12 @@
 
 Jobs that must cut lineage or keep stored tables write under the folder
 named by ``spark.checkpoint.dir``, which on a cluster must be shared
-storage (HDFS, S3, ...).  Only a local-mode session without that setting
-gets a fresh temporary folder, so that tests and laptops work.
+storage (HDFS, S3, ...), or in the warehouse where it is not set.
 """
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,26 +36,23 @@ def build_session(app_name: str = "userlens", master: str | None = None,
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and stored tables.
+    """The shared folder for checkpoints and stored tables, the same for every application.
 
-    Reads ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder).
-    When neither is set and the session runs in local mode, a new temporary
-    folder is created and registered; on a cluster this raises instead,
-    because a machine-local folder would not survive executor loss.
+    That is ``spark.checkpoint.dir``, or a folder in the warehouse where it
+    is not set.  Spark's own checkpoints go to a new folder below it per
+    application.
     """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(folder)
-        return folder.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="userlens-")
-    sc.setCheckpointDir(folder)
-    return folder
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/userlens-work"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/userlens/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, feed: str) -> str:
+    """The folder where a job keeps its tables and progress for one feed, found again by later runs."""
+    return f"{work_dir(spark)}/userlens/{job}/{hashlib.sha256(feed.rstrip('/').encode()).hexdigest()[:16]}"

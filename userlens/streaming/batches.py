@@ -60,7 +60,12 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def file_stream(reader: DataStreamReader, folder: str, glob: str, max_files: int | None) -> DataFrame:
-    reader = reader.option("pathGlobFilter", glob)
+    """The files that match ``glob`` in a folder, or the part files of folders that match it, as a stream.
+
+    A file source takes a single file only through a pattern, so a plain
+    name becomes one that matches nothing else.
+    """
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    pattern = glob if any(c in glob for c in "*?[{") else f"{glob[:-1]}[{glob[-1]}]"
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
