@@ -1,4 +1,4 @@
-"""userlens: user-profile and activity analytics on Apache Spark.
+"""userlens: analytics of accounts, profiles and user activity on Apache Spark.
 
 The library turns two raw feeds -- a profile change feed (upserts and
 deletes of whole user profiles) and a user activity event feed -- plus an
