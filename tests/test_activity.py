@@ -60,3 +60,8 @@ def test_sparse_reports_on_largest_table(spark, job, query):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert_matches_sql(job(spark, base), query, base)
+
+
+def test_reports_read_only_their_columns(spark, sf001):
+    plan = jobs.daily_active_users(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<activity_id:bigint,user_id:bigint,ts:timestamp>" in plan

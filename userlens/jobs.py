@@ -22,12 +22,15 @@ from userlens.streaming import profiles as stream_profiles
 from userlens.streaming import sessions as stream_sessions
 
 
-def _clean_events(spark: SparkSession, base_dir: str, dedup: bool = True) -> DataFrame:
-    return ingest.clean_activity(read_activity(spark, base_dir), dedup=dedup)
+def _clean_events(spark: SparkSession, base_dir: str, *columns: str, dedup: bool = True) -> DataFrame:
+    """The clean events, with the named columns only, or all."""
+    return ingest.clean_activity(read_activity(spark, base_dir), dedup=dedup, columns=columns or ingest.ACTIVITY_COLUMNS)
 
 
-def _accepted(spark: SparkSession, base_dir: str, dedup: bool = True) -> DataFrame:
-    return ingest.accepted_changes(read_profile_changes(spark, base_dir), dedup=dedup)
+def _accepted(spark: SparkSession, base_dir: str, *columns: str, dedup: bool = True) -> DataFrame:
+    """The accepted changes, with the named columns only, or all."""
+    return ingest.accepted_changes(read_profile_changes(spark, base_dir), dedup=dedup,
+                                   columns=columns or ingest.CHANGE_COLUMNS)
 
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +50,8 @@ def current_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Version history with validity intervals, one row per accepted change."""
-    return profiles.profile_history(_accepted(spark, base_dir))
+    return profiles.profile_history(_accepted(spark, base_dir,
+        "address", "birth_date", "change_id", "changed_at", "country", "display_name", "email", "op", "tags", "user_id"))
 
 
 def profiles_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +77,8 @@ def deleted_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_profile_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users with accepted profile changes but no account."""
-    return profiles.orphan_profile_users(_accepted(spark, base_dir), read_accounts(spark, base_dir))
+    return profiles.orphan_profile_users(_accepted(spark, base_dir,
+        "change_id", "changed_at", "op", "user_id"), read_accounts(spark, base_dir))
 
 
 def accounts_without_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,79 +107,81 @@ def ingest_activity_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user behaviour totals over all activity."""
-    return activity.user_activity_summary(_clean_events(spark, base_dir))
+    return activity.user_activity_summary(_clean_events(spark, base_dir,
+        "activity_id", "amount", "device", "kind", "session_id", "ts", "user_id"))
 
 
 def daily_kind_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily events and distinct users per normalized event kind."""
-    return activity.daily_kind_counts(_clean_events(spark, base_dir))
+    return activity.daily_kind_counts(_clean_events(spark, base_dir, "kind", "ts", "user_id"))
 
 
 def purchase_revenue_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily purchases, refunds and net revenue."""
-    return activity.purchase_revenue_daily(_clean_events(spark, base_dir))
+    return activity.purchase_revenue_daily(_clean_events(spark, base_dir, "amount", "kind", "ts"))
 
 
 def top_spenders(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 users with the highest net purchase amount."""
-    return activity.top_spenders(_clean_events(spark, base_dir))
+    return activity.top_spenders(_clean_events(spark, base_dir, "amount", "kind", "ts", "user_id"))
 
 
 def top_sections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site sections ranked by page views, with visitors."""
-    return activity.top_sections(_clean_events(spark, base_dir))
+    return activity.top_sections(_clean_events(spark, base_dir, "kind", "path", "ts", "user_id"))
 
 
 def error_rate_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily error rate per device."""
-    return activity.error_rate_by_device(_clean_events(spark, base_dir))
+    return activity.error_rate_by_device(_clean_events(spark, base_dir, "device", "kind", "ts"))
 
 
 def clock_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events that arrived before their device time, per device."""
-    return activity.clock_skew_report(_clean_events(spark, base_dir))
+    return activity.clock_skew_report(_clean_events(spark, base_dir, "device", "received_at", "ts"))
 
 
 def late_activity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event day, how many events arrived over an hour late and how late."""
-    return activity.late_activity_report(_clean_events(spark, base_dir))
+    return activity.late_activity_report(_clean_events(spark, base_dir, "received_at", "ts"))
 
 
 def bot_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users with at least 60 events in one clock minute."""
-    return activity.bot_suspects(_clean_events(spark, base_dir))
+    return activity.bot_suspects(_clean_events(spark, base_dir, "ts", "user_id"))
 
 
 def hot_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users owning at least one percent of all events."""
-    return activity.hot_users(_clean_events(spark, base_dir))
+    return activity.hot_users(_clean_events(spark, base_dir, "ts", "user_id"))
 
 
 def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily active users, events and anonymous events."""
-    return activity.daily_active_users(_clean_events(spark, base_dir))
+    return activity.daily_active_users(_clean_events(spark, base_dir, "ts", "user_id"))
 
 
 def device_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices per user and the one used most."""
-    return activity.device_mix(_clean_events(spark, base_dir))
+    return activity.device_mix(_clean_events(spark, base_dir, "device", "ts", "user_id"))
 
 
 # --- sessions and engagement ---------------------------------------------------------
 
 def sessionize_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary row per client session id."""
-    return sessions.sessionize_by_id(_clean_events(spark, base_dir))
+    return sessions.sessionize_by_id(_clean_events(spark, base_dir,
+                                                   "activity_id", "device", "kind", "session_id", "ts", "user_id"))
 
 
 def sessionize_by_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user sessions split by 30 minutes of inactivity."""
-    return sessions.sessionize_by_gap(_clean_events(spark, base_dir))
+    return sessions.sessionize_by_gap(_clean_events(spark, base_dir, "ts", "user_id"))
 
 
 def inter_session_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and longest time away between a user's sessions."""
-    return sessions.inter_session_gaps(sessions.sessionize_by_gap(_clean_events(spark, base_dir)))
+    return sessions.inter_session_gaps(sessions.sessionize_by_gap(_clean_events(spark, base_dir, "ts", "user_id")))
 
 
 def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +225,8 @@ def signup_channel_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def plan_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net purchase revenue per subscription plan."""
-    return accounts.plan_revenue(read_accounts(spark, base_dir), _clean_events(spark, base_dir))
+    return accounts.plan_revenue(read_accounts(spark, base_dir), _clean_events(spark, base_dir,
+                                                                               "amount", "kind", "ts", "user_id"))
 
 
 def dormant_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,18 +236,20 @@ def dormant_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def inactive_status_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity by suspended and closed accounts."""
-    return accounts.inactive_status_activity(read_accounts(spark, base_dir), _clean_events(spark, base_dir))
+    return accounts.inactive_status_activity(read_accounts(spark, base_dir), _clean_events(spark, base_dir,
+                                                                                           "kind", "ts", "user_id"))
 
 
 def user_profile_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assembled view: account, current profile and activity totals per account."""
     return accounts.user_profile_view(read_accounts(spark, base_dir), _current(spark, base_dir),
-                                      activity.user_activity_summary(_clean_events(spark, base_dir)))
+                                      activity.user_activity_summary(_clean_events(spark, base_dir,
+        "activity_id", "amount", "device", "kind", "session_id", "ts", "user_id")))
 
 
 def revenue_by_country_at_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net purchase revenue per country the buyer's profile held at purchase time."""
-    return accounts.revenue_by_country_at_event_time(_clean_events(spark, base_dir),
+    return accounts.revenue_by_country_at_event_time(_clean_events(spark, base_dir, "amount", "kind", "ts", "user_id"),
                                                      _accepted(spark, base_dir, dedup=False))
 
 
@@ -277,27 +287,32 @@ def profiles_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def email_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """E-mail address changes across each user's upserts."""
-    return profile_reports.email_change_log(_accepted(spark, base_dir))
+    return profile_reports.email_change_log(_accepted(spark, base_dir,
+                                                      "change_id", "changed_at", "email", "op", "user_id"))
 
 
 def country_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moves of users between countries in event-time order."""
-    return profile_reports.country_moves(_accepted(spark, base_dir))
+    return profile_reports.country_moves(_accepted(spark, base_dir,
+                                                   "change_id", "changed_at", "country", "op", "user_id"))
 
 
 def profile_changes_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily accepted changes per source: upserts, deletes, users and late arrivals."""
-    return profile_reports.profile_changes_daily(_accepted(spark, base_dir))
+    return profile_reports.profile_changes_daily(_accepted(spark, base_dir,
+                                                           "changed_at", "op", "received_at", "source", "user_id"))
 
 
 def change_latency_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival day: how late accepted changes arrive."""
-    return profile_reports.change_latency_report(_accepted(spark, base_dir))
+    return profile_reports.change_latency_report(_accepted(spark, base_dir,
+                                                           "changed_at", "op", "received_at", "user_id"))
 
 
 def frequent_profile_changers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users changing their profile at least 20 times on one day."""
-    return profile_reports.frequent_profile_changers(_accepted(spark, base_dir))
+    return profile_reports.frequent_profile_changers(_accepted(spark, base_dir,
+                                                               "changed_at", "op", "source", "user_id"))
 
 
 def pseudonymize_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -420,12 +435,13 @@ def approx_daily_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame
 
 def approx_session_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketched median, 90th and 99th percentile of client-session duration per device."""
-    return approx.approx_session_duration_quantiles(sessions.sessionize_by_id(_clean_events(spark, base_dir)))
+    return approx.approx_session_duration_quantiles(sessions.sessionize_by_id(_clean_events(
+        spark, base_dir, "activity_id", "device", "kind", "session_id", "ts", "user_id")))
 
 
 def approx_top_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page paths holding at least one percent of page views, found with heavy-hitter sketches."""
-    return approx.approx_top_paths(_clean_events(spark, base_dir))
+    return approx.approx_top_paths(_clean_events(spark, base_dir, "kind", "path", "ts"))
 
 
 # --- learned scores ---------------------------------------------------------------------------
@@ -452,7 +468,7 @@ def tag_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def activity_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, the day that departs most from the user's own activity history."""
-    return models.activity_anomaly_scores(_clean_events(spark, base_dir))
+    return models.activity_anomaly_scores(_clean_events(spark, base_dir, "ts", "user_id"))
 
 
 def similar_users_by_tags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -467,14 +483,16 @@ def change_source_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_field_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month and profile field, how often upserts change the normalized value."""
-    return profile_reports.profile_field_churn(_accepted(spark, base_dir))
+    return profile_reports.profile_field_churn(_accepted(spark, base_dir,
+        "address", "birth_date", "change_id", "changed_at", "country", "display_name", "email", "op", "tags", "user_id"))
 
 
 def section_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moves between site sections on consecutive page views of client sessions."""
-    return sessions.section_transitions(_clean_events(spark, base_dir))
+    return sessions.section_transitions(_clean_events(spark, base_dir,
+                                                      "activity_id", "kind", "path", "session_id", "ts"))
 
 
 def session_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 50 most common three-step section paths in client sessions."""
-    return sessions.session_paths(_clean_events(spark, base_dir))
+    return sessions.session_paths(_clean_events(spark, base_dir, "activity_id", "kind", "path", "session_id", "ts"))

@@ -14,6 +14,8 @@ column keeps its raw value, so later plans decide how to standardize.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +29,18 @@ CHANGE_COLUMNS = ["change_id", "user_id", "op", "changed_at", "received_at", "so
 QUARANTINE_COLUMNS = ["change_id", "reason", "user_id", "op", "changed_at", "received_at"]
 
 
-def clean_activity(raw: DataFrame, dedup: bool = True) -> DataFrame:
+def clean_activity(raw: DataFrame, dedup: bool = True, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
     """One row per activity_id with an event time, kind trimmed and lower-cased.
 
     ``dedup=False`` skips the repeat removal for consumers whose result is
     the same on repeated rows (min/max/distinct-only aggregates); that
-    saves a full shuffle of the event table.
+    saves a full shuffle of the event table.  ``columns`` names what the
+    consumer reads; only that and the activity_id are then read and shuffled.
     """
-    events = raw.filter(F.col("ts").isNotNull()).select(*ACTIVITY_COLUMNS)
+    events = raw.filter(F.col("ts").isNotNull()).select(*dict.fromkeys(["activity_id", *columns]))
     if dedup:
         events = events.distinct()
-    return events.withColumn("kind", N.token("kind"))
+    return events.withColumn("kind", N.token("kind")) if "kind" in columns else events
 
 
 def quarantined_activity(raw: DataFrame) -> DataFrame:
@@ -54,14 +57,15 @@ def rejection_reason() -> F.Column:
             .when(op.isNull() | ~op.isin(*N.VALID_OPS), F.lit("bad_op")))
 
 
-def accepted_changes(raw: DataFrame, dedup: bool = True) -> DataFrame:
+def accepted_changes(raw: DataFrame, dedup: bool = True, columns: Sequence[str] = CHANGE_COLUMNS) -> DataFrame:
     """Valid change records, one per change_id, with op normalized.
 
     A record is valid with a user_id, a changed_at and an op that is
     'upsert' or 'delete' after trimming and lower-casing.  ``dedup=False``
     keeps redelivered copies for consumers that are insensitive to them.
+    ``columns`` names what the consumer reads besides the change_id and op.
     """
-    valid = raw.filter(rejection_reason().isNull()).select(*CHANGE_COLUMNS)
+    valid = raw.filter(rejection_reason().isNull()).select(*dict.fromkeys(["change_id", *columns, "op"]))
     if dedup:
         valid = valid.distinct()
     return valid.withColumn("op", N.token("op"))
