@@ -378,7 +378,8 @@ def export_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def erase_deleted_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite the ingested clean events without users whose profile is deleted; return the remaining events."""
     deleted = profiles.deleted_profiles(_accepted(spark, base_dir), read_accounts(spark, base_dir))
-    remaining, _ = stored.erase_users(read_activity(spark, base_dir), deleted, job_dir(spark, "ingest_activity", base_dir))
+    remaining, _ = stored.erase_users(read_activity(spark, base_dir), deleted,
+                                      job_dir(spark, "ingest_activity", base_dir))
     return remaining
 
 
