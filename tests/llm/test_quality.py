@@ -3,32 +3,70 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.cases import documents, no_documents, odd_documents
-from userlens.llm.quality import ORDER, SYMBOLS, document_quality, gram_counts, kneser_ney, perplexities
-
-
-def test_probabilities_of_a_context_add_up_to_one(spark):
-    grams, counts = gram_counts("Some trusted text, with 2 numbers. And (more) of it!\nÉté.")
-    table = spark.createDataFrame([(int(g), int(n)) for g, n in zip(grams, counts)], "gram long, n long")
-    contexts = sorted({int(g) // SYMBOLS for g in grams})[:20] + [SYMBOLS**2 - 1]
-    wanted = spark.createDataFrame([(c * SYMBOLS + s,) for c in contexts for s in range(SYMBOLS)], "gram long")
-    sums = kneser_ney(table, wanted, ORDER).groupBy(F.floor(F.col("gram") / SYMBOLS)).agg(F.sum("p").alias("p")).collect()
-    assert len(sums) == len(contexts) and all(math.isclose(r.p, 1, rel_tol=1e-9) for r in sums)
-
-
-def test_bigram_model_matches_the_formula(spark):
-    seen = {(2, 3): 5, (2, 4): 1, (3, 3): 2, (4, 3): 1}
-    table = spark.createDataFrame([(a * SYMBOLS + b, n) for (a, b), n in seen.items()], "gram long, n long")
-    off = {1: 0.5, 2: 0.75}
-    before = {3: 3, 4: 1}
-    alone = lambda b: (before.get(b, 0) - (off.get(before[b], 0.9) if b in before else 0) + (0.9 + 0.5) / SYMBOLS) / 4
-    want = {(2, 3): (5 - 0.9 + 1.4 * alone(3)) / 6, (2, 5): 1.4 * alone(5) / 6, (7, 3): alone(3)}
-    wanted = spark.createDataFrame([(a * SYMBOLS + b,) for a, b in want], "gram long")
-    got = {divmod(r.gram, SYMBOLS): r.p for r in kneser_ney(table, wanted, 2).collect()}
-    assert all(math.isclose(got[k], p, rel_tol=1e-9) for k, p in want.items())
+from userlens.llm.quality import ANY_WORD, WORD, document_quality, entries, kneser_ney, perplexities, ring
+
+
+def _formula(texts: list[str]):
+    """p(following | word) of interpolated Kneser-Ney with the discounts used for small tables, from plain counts."""
+    off = lambda n: {0: 0.0, 1: 0.5, 2: 0.75}.get(n, 0.9)
+    pairs = Counter()
+    for text in texts:
+        words = ["", *WORD.findall(text)]
+        pairs.update(zip(words, [*words[1:], ""]))
+    before, after = Counter(b for _, b in pairs), defaultdict(dict)
+    for (a, b), n in pairs.items():
+        after[a][b] = n
+    alone = lambda b: (before[b] - off(before[b]) + sum(map(off, before.values())) / (len(before) + 1)) / len(pairs)
+
+    def p(a, b):
+        if a not in after:
+            return alone(b)
+        seen = after[a]
+        return (seen.get(b, 0) - off(seen.get(b, 0)) + sum(map(off, seen.values())) * alone(b)) / sum(seen.values())
+    return p, ["", *before]
+
+
+@pytest.fixture
+def store(tmp_path):
+    def keep(table, name):
+        table.write.parquet(str(tmp_path / name))
+        return table.sparkSession.read.parquet(str(tmp_path / name))
+    return keep
+
+
+def test_text_costs_match_the_formula(spark, store):
+    trusted = ["the cat sat.", "the cat ran, the dog sat.", "a dog ran.", ""]
+    pairs = Counter()
+    for text in trusted:
+        words = ring(text).view(np.int64)
+        pairs.update(zip(words.tolist(), np.roll(words, -1).tolist()))
+    table = spark.createDataFrame([(a, b, n) for (a, b), n in pairs.items()], "word long, following long, n long")
+    cost = {r.entry: r.cost for r in kneser_ney(table, store).collect()}
+    assert ANY_WORD in cost
+    p, vocabulary = _formula(trusted)
+    for word in ("", "the", "dog"):
+        assert math.isclose(sum(p(word, b) for b in {*vocabulary, "unknown"}), 1)
+    for text in [*trusted, "the dog ran", "a bird sat, the cat flew!", "Unknown words only", "the the the"]:
+        words = ["", *WORD.findall(text)]
+        want = -sum(math.log(p(a, b)) for a, b in zip(words, [*words[1:], ""]))
+        got = sum(cost.get(e, 0.0) * n for e, n in zip(*(x.tolist() for x in entries(text))))
+        assert math.isclose(got, want, rel_tol=1e-9)
+
+
+def test_the_model_grows_with_the_trusted_text(spark, store):
+    sizes = []
+    for n in (50, 500):
+        rows = [(i, i + 1, 1) for i in range(1, n)] + [(n, 1, 1)]
+        sizes.append(kneser_ney(spark.createDataFrame(rows, "word long, following long, n long"),
+                                lambda table, name: store(table, f"{name}{n}")).count())
+    assert sizes == [101, 1001]
 
 
 def test_held_out_labels(spark, sf001):

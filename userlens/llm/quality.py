@@ -1,154 +1,186 @@
 """Quality classifier by perplexity under a language model of trusted text.
 
-The model is an interpolated Kneser-Ney n-gram model with three discounts per
-order.  Its symbols are kinds of characters (vowels, consonants, capitals,
-digits, spaces, marks), so it learns how trusted text is written rather than
-what it says, needs no word list per language, and has few enough distinct
-n-grams per document that all documents can be scored by joins.
-
-Count tables are split by n-gram over the cluster.  Probabilities come from
-joining each n-gram with its own count, with its context's, and with the
-next lower order; documents are joined with the probabilities by n-gram, and
-each document's log-likelihoods are added up.
-
-A document is rejected if its perplexity exceeds a high quantile of that of
-trusted documents in the same language.
+The model is an interpolated Kneser-Ney model of word pairs with three
+discounts per order.  Its tables hold every word and pair of the trusted text.
+They are split by word over the cluster, and so is the scoring: documents meet
+the model in a join and nothing is sent to all tasks.
+
+One join serves both orders, because the cost of a text (its negative
+log-likelihood) is a sum over its words and pairs:
+
+* every word first costs what an unknown word does (the entry ``ANY_WORD``);
+* a known word changes that to its own cost, and adds the cost of backing off
+  from it to the word behind it;
+* a known pair takes off what knowing the pair saves.
+
+Words and pairs that the model lacks have no entry and change nothing.  Texts
+are read as rings that a start mark closes, so each word is followed by one word.
+
+A document is rejected if its perplexity lies well above a high quantile of that
+of trusted documents in the same language which the model has not seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from userlens.llm.tables import read
-from userlens.session import work_dir
+from userlens.session import run_dir
 
-ORDER = 3
-# Trusted documents of a language with a perplexity beyond this quantile would be rejected.
+WORD = re.compile(r"\w+|[^\w\s]+")
+START = np.uint64(xxh64_intdigest(""))
+ANY_WORD = 0
+# Trusted documents of a language with a perplexity beyond this quantile are unusual.
 KEPT_QUANTILE = 0.995
-# A document's mean starts from so many symbols at the trusted average, which steadies short texts.
-PRIOR_SYMBOLS = 60.0
-# Languages with fewer trusted documents share the threshold of all languages.
+# The quantile is raised by this factor: good text scatters around it, while bad text reads many times worse.
+MARGIN = 1.5
+# One in so many trusted documents is kept from the model, to set the thresholds.
+HELD_OUT = 5
+# A document's mean starts from so many words at the average of held-out text, which steadies short texts.
+PRIOR_WORDS = 30.0
+# Languages with fewer held-out documents share the threshold of all languages.
 LEAST_TRUSTED = 30
-# Characters profiled at a time, which bounds memory for very long texts.
-BYTES_AT_ONCE = 4_000_000
+# Documents are scored in so many parts, one after the other; only one part's word pairs are on disk at a time.
+PARTS = 8
 
-_KINDS = ("other mark", "non-ASCII character", "vowel", "consonant", "capital", "digit", "space", "line break", "full stop",
-          "comma", "question or exclamation mark", "mark within text")
-SYMBOLS = len(_KINDS)
 
+def ring(text: str | None) -> np.ndarray:
+    """The hashed words of a text behind the start mark."""
+    words = map(itemgetter(0), WORD.finditer(text or ""))
+    return np.concatenate([[START], np.fromiter(map(xxh64_intdigest, words), np.uint64)])
 
-def _symbol_table() -> np.ndarray:
-    """The kind of each UTF-8 byte; -1 for those that continue a character."""
-    table = np.zeros(256, np.int16)
-    for kind, members in ((2, b"aeiou"), (3, b"bcdfghjklmnpqrstvwxyz"), (4, bytes(range(65, 91))), (5, b"0123456789"),
-                          (6, b" \t"), (7, b"\r\n"), (8, b"."), (9, b","), (10, b"?!"), (11, b"'\"-:;()")):
-        table[list(members)] = kind
-    table[0x80:0xC0], table[0xC0:] = -1, 1
-    return table
 
+def entries(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """(model entries, counts) of a text: its words, its pairs, and ``ANY_WORD`` once for each word."""
+    words = ring(text)
+    pairs = (words << np.uint64(1)) ^ (words >> np.uint64(63)) ^ np.roll(words, -1)
+    found, counts = np.unique(np.concatenate([words, pairs]), return_counts=True)
+    return np.append(found, np.uint64(ANY_WORD)).view(np.int64), np.append(counts, len(words))
 
-_TABLE = _symbol_table()
 
+def pair_entry(word: str, following: str) -> Column:
+    """The entry of a pair of hashed words, as in :func:`entries`."""
+    return F.shiftleft(word, 1).bitwiseXOR(F.shiftrightunsigned(word, 63)).bitwiseXOR(F.col(following))
 
-def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """(n-grams, counts) of a text, which starts and ends with a line break; an n-gram is a number in base SYMBOLS."""
-    raw = np.frombuffer(b"\n" * (ORDER - 1) + (text or "").encode("utf-8", "replace") + b"\n", np.uint8)
-    total, tail = np.zeros(SYMBOLS**ORDER, np.int64), np.empty(0, np.int16)
-    for i in range(0, len(raw), BYTES_AT_ONCE):
-        kinds = _TABLE[raw[i:i + BYTES_AT_ONCE]]
-        kinds = np.concatenate([tail, kinds[kinds >= 0]])
-        n = max(len(kinds) - ORDER + 1, 0)
-        grams = np.zeros(n, np.int64)
-        for k in range(ORDER):
-            grams = grams * SYMBOLS + kinds[k:k + n]
-        total += np.bincount(grams, minlength=len(total))
-        tail = kinds[n:]
-    present = np.flatnonzero(total)
-    return present, total[present]
 
+def _pairs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    words = ring(text).view(np.int64)
+    return words, np.roll(words, -1)
 
-def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counted = [gram_counts(t.as_py()) for t in batch.column(2)]
-        lengths = np.cumsum([0, *(len(g) for g, _ in counted)])
-        flat = [np.concatenate([np.empty(0, np.int64), *(c[i] for c in counted)]) for i in (0, 1)]
-        lists = [pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(x.astype(t))) for x, t in zip(flat, (np.int32, np.int64))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["id", "lang", "grams", "counts"])
+
+def _spread(columns: list[str], of_text: Callable) -> Callable:
+    """Maps (id, text) to one row per element of the arrays that ``of_text`` returns, a document at a time."""
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for i in range(batch.num_rows):
+                arrays = [pa.array(a, pa.int64()) for a in of_text(batch.column(1)[i].as_py())]
+                ids = pa.repeat(batch.column(0)[i], len(arrays[0]))
+                yield pa.RecordBatch.from_arrays([ids, *arrays], ["id", *columns])
+    return batches
 
 
 def _discounts(counts: DataFrame) -> Column:
-    """The amount taken off a count of ``n``, estimated from how many n-grams occur once to four times."""
+    """The amount taken off a count of ``n``, estimated from how many entries occur once to four times."""
     seen = counts.agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}") for k in range(1, 5)]).first()
     n1, n2, n3, n4 = (float(x) for x in seen)
-    if min(n1, n2, n3, n4) == 0:  # small or saturated tables: one usual discount
+    if min(n1, n2, n3, n4) == 0:  # small tables: one usual discount
         off = [0.5, 0.75, 0.9]
     else:
         y = n1 / (n1 + 2 * n2)
         off = [min(max(x, 0.1), k) for k, x in enumerate((1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3), 1)]
-    return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).when(F.col("n") > 2, off[2]).otherwise(0.0)
+    return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
 
 
-def kneser_ney(counts: DataFrame, wanted: DataFrame, order: int) -> DataFrame:
-    """(gram, p): the probability of each wanted n-gram's last symbol after the others.
+def kneser_ney(pairs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(entry, cost) of the model with these counts: (word, following, n), one row per pair, rings closed.
 
-    ``counts`` holds (gram, n) of the highest order.  A lower order counts,
-    for each n-gram, the different symbols that come before it.
+    ``store`` writes a table under a name and reads it again.
     """
-    if order == 0:
-        return wanted.select("gram", F.lit(1.0 / SYMBOLS).alias("p"))
-    shorter = SYMBOLS ** (order - 1)
-    suffix, context = (F.col("gram") % shorter).cast("long"), F.floor(F.col("gram") / SYMBOLS).cast("long")
-    taken = counts.withColumn("off", _discounts(counts))
-    contexts = taken.groupBy(context.alias("context")).agg(F.sum("n").alias("all"), F.sum("off").alias("spared"))
-    below = (counts.groupBy(suffix.alias("gram")).agg(F.count(F.lit(1)).alias("n")) if order > 1 else counts)
-    lower = kneser_ney(below, wanted.select(suffix.alias("gram")).distinct(), order - 1)
-    return (wanted.withColumn("suffix", suffix).withColumn("context", context)
-            .join(taken, "gram", "left").join(contexts, "context", "left")
-            .join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("lower_p")), "suffix")
-            .select("gram", F.when(F.col("all").isNull(), F.col("lower_p")).otherwise(
-                (F.coalesce(F.col("n") - F.col("off"), F.lit(0.0)) + F.col("spared") * F.col("lower_p")) / F.col("all")).alias("p")))
+    spared = pairs.withColumn("off", _discounts(pairs))
+    before = store(pairs.groupBy(F.col("following").alias("word")).agg(F.count(F.lit(1)).alias("n")), "words")
+    # How many different words come before a word says how likely it is where the pair is unknown.
+    alone = before.withColumn("off", _discounts(before))
+    size, kinds, left = alone.agg(F.sum("n"), F.count(F.lit(1)), F.sum("off")).first()
+    if not size:
+        return pairs.select(F.col("word").alias("entry"), F.lit(0.0).alias("cost"))
+    unknown = left / size / (kinds + 1)
+    alone = alone.select("word", ((F.col("n") - F.col("off")) / size + unknown).alias("p"))
+    behind = spared.groupBy("word").agg(F.sum("n").alias("all"), (F.sum("off") / F.sum("n")).alias("backoff"))
+    words = store(alone.join(behind, "word"), "costs")
+    known = (spared.join(words.select("word", "all", "backoff"), "word")
+             .join(words.select(F.col("word").alias("following"), "p"), "following"))
+    gain = F.log1p((F.col("n") - F.col("off")) / (F.col("all") * F.col("backoff") * F.col("p")))
+    any_word = pairs.sparkSession.range(1).select(F.lit(ANY_WORD).cast("long").alias("entry"), F.lit(-float(np.log(unknown))).alias("cost"))
+    return (any_word.unionByName(words.select(F.col("word").alias("entry"), (-F.log("p") - F.log("backoff") + float(np.log(unknown))).alias("cost")))
+            .unionByName(known.select(pair_entry("word", "following").alias("entry"), (-gain).alias("cost"))))
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession):
+    """Lets Spark delete the shuffle files of each query as it ends: all results here are written and read again."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  lang_col: str = "lang", quantile: float = KEPT_QUANTILE) -> DataFrame:
     """(id_col, lang_col, perplexity, threshold, kept), one row per row of ``docs``.
 
-    ``trusted`` lists in ``id_col`` the documents whose text is trusted; the model and
-    the thresholds come from all of them.  A null language counts as the
-    language ``""``.  Null and empty texts have the perplexity of the average
-    trusted text but for one line break, and are kept.  Rows that repeat an
-    id share the mean of their texts.  Without trusted text every
-    document is kept and the threshold is null; an empty table gives an
-    empty result.
+    ``trusted`` lists in ``id_col`` the documents whose text is trusted: four
+    fifths of them train the model, the others set the thresholds.  A null
+    language counts as the language ``""``.  Null and empty texts consist of the start
+    mark alone, so they read like average text and are kept.  Rows that repeat an id share the mean of
+    their texts.  Without trusted text every document is kept and the
+    threshold is null; an empty table gives an empty result.
     """
-    work_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    folder = run_dir(spark, "quality")
+
+    def store(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    profiles = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
-                            F.col(text_col).cast("string").alias("text"))
-                .mapInArrow(_profile_batches, f"id {kind}, lang string, grams array<int>, counts array<long>").checkpoint())
     good = trusted.select(F.col(id_col).alias("id")).distinct()
-    spread = lambda rows: rows.select("id", F.explode(F.arrays_zip("grams", "counts")).alias("g")).select(
-        "id", F.col("g.grams").cast("long").alias("gram"), F.col("g.counts").alias("n"))
-    counts = spread(profiles.select("id", "grams", "counts").join(good, "id", "left_semi")).groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    wanted = spread(profiles).select("gram").distinct()
-    model = kneser_ney(counts, wanted, ORDER).select("gram", (-F.log("p")).alias("cost")).checkpoint()
-    average = counts.join(model, "gram").agg(F.sum(F.col("n") * F.col("cost")) / F.sum("n")).first()[0]
-    scored = (spread(profiles).join(model, "gram").groupBy("id")
-              .agg(F.sum(F.col("n") * F.col("cost")).alias("cost"), F.sum("n").alias("n"))
-              .select(F.col("id").alias("scored_id"), F.exp((F.col("cost") + F.lit(PRIOR_SYMBOLS * (average or 0.0))) / (
-                  F.col("n") + F.lit(PRIOR_SYMBOLS))).alias("perplexity")))
-    judged = (profiles.select("id", "lang").join(scored, F.col("id").eqNullSafe(F.col("scored_id")))
-              .select("id", "lang", "perplexity").checkpoint())
-    known = judged.join(good, "id", "left_semi")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    by_language = known.groupBy("lang").agg(limit.alias("own"), F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_TRUSTED)
-    overall = known.agg(limit).first()[0]
-    return (judged.join(by_language.select("lang", "own"), "lang", "left")
+    held_out = F.pmod(F.xxhash64(F.lit("held out"), "id"), F.lit(HELD_OUT)) == 0
+    part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
+    with _shuffles_removed(spark):
+        pairs = store(texts.join(good.filter(~held_out), "id", "left_semi")
+                      .mapInArrow(_spread(["word", "following"], _pairs), f"id {kind}, word long, following long")
+                      .groupBy("word", "following").agg(F.count(F.lit(1)).alias("n")), "pairs")
+        model = store(kneser_ney(pairs, store), "model")
+        for k in range(PARTS):
+            found = texts.filter(part == k).mapInArrow(_spread(["entry", "n"], entries), f"id {kind}, entry long, n long")
+            store(found.join(model, "entry").groupBy("id").agg(
+                F.sum(F.col("n") * F.col("cost")).alias("cost"),
+                F.sum(F.when(F.col("entry") == ANY_WORD, F.col("n"))).alias("n")), f"scores/part={k}")
+        scores = spark.read.schema(f"id {kind}, cost double, n long").parquet(f"{folder}/scores")
+        unseen = scores.join(good.filter(held_out), "id", "left_semi")
+        average = unseen.agg(F.sum("cost") / F.sum("n")).first()[0] or 0.0
+        perplexity = F.exp((F.coalesce("cost", F.lit(0.0)) + PRIOR_WORDS * average) / (F.coalesce("n", F.lit(0)) + PRIOR_WORDS))
+        judged = store(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"))
+                       .join(scores.select(F.col("id").alias("scored_id"), "cost", "n"), F.col("id").eqNullSafe(F.col("scored_id")), "left")
+                       .select("id", "lang", perplexity.alias("perplexity")), "judged")
+        known = judged.join(good.filter(held_out), "id", "left_semi")
+        limit = MARGIN * F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
+        limits = store(known.groupBy("lang").agg(limit.alias("own"), F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_TRUSTED), "limits")
+        overall = known.agg(limit).first()[0]
+    return (judged.join(limits.select("lang", "own"), "lang", "left")
             .withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double")))
             .select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", "threshold",
                     F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept")))
