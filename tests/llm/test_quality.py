@@ -6,7 +6,6 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.cases import documents, no_documents, odd_documents
@@ -33,22 +32,14 @@ def _formula(texts: list[str]):
     return p, ["", *before]
 
 
-@pytest.fixture
-def store(tmp_path):
-    def keep(table, name):
-        table.write.parquet(str(tmp_path / name))
-        return table.sparkSession.read.parquet(str(tmp_path / name))
-    return keep
-
-
-def test_text_costs_match_the_formula(spark, store):
+def test_text_costs_match_the_formula(spark, tmp_path):
     trusted = ["the cat sat.", "the cat ran, the dog sat.", "a dog ran.", ""]
     pairs = Counter()
     for text in trusted:
         words = ring(text).view(np.int64)
         pairs.update(zip(words.tolist(), np.roll(words, -1).tolist()))
     table = spark.createDataFrame([(a, b, n) for (a, b), n in pairs.items()], "word long, following long, n long")
-    cost = {r.entry: r.cost for r in kneser_ney(table, store).collect()}
+    cost = {r.entry: r.cost for r in kneser_ney(table, str(tmp_path)).collect()}
     assert ANY_WORD in cost
     p, vocabulary = _formula(trusted)
     for word in ("", "the", "dog"):
@@ -60,12 +51,12 @@ def test_text_costs_match_the_formula(spark, store):
         assert math.isclose(got, want, rel_tol=1e-9)
 
 
-def test_the_model_grows_with_the_trusted_text(spark, store):
+def test_the_model_grows_with_the_trusted_text(spark, tmp_path):
     sizes = []
     for n in (50, 500):
         rows = [(i, i + 1, 1) for i in range(1, n)] + [(n, 1, 1)]
         sizes.append(kneser_ney(spark.createDataFrame(rows, "word long, following long, n long"),
-                                lambda table, name: store(table, f"{name}{n}")).count())
+                                str(tmp_path / str(n))).count())
     assert sizes == [101, 1001]
 
 

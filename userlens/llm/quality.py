@@ -22,6 +22,7 @@ of trusted documents in the same language which the model has not seen.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -31,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 from xxhash import xxh64_intdigest
 
 from userlens.llm.tables import read
@@ -49,8 +51,10 @@ HELD_OUT = 5
 PRIOR_WORDS = 30.0
 # Languages with fewer held-out documents share the threshold of all languages.
 LEAST_TRUSTED = 30
-# Documents are scored in so many parts, one after the other; only one part's word pairs are on disk at a time.
+# Pairs are weighed and documents scored in so many parts, one after the other, so that only one part is shuffled at a time.
 PARTS = 8
+# Up to so many trusted ids (16 MB) go to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def ring(text: str | None) -> np.ndarray:
@@ -100,28 +104,43 @@ def _discounts(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
 
 
-def kneser_ney(pairs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def kneser_ney(pairs: DataFrame, folder: str) -> DataFrame:
     """(entry, cost) of the model with these counts: (word, following, n), one row per pair, rings closed.
 
-    ``store`` writes a table under a name and reads it again.
+    The model and the tables on the way to it are written to ``folder``.
     """
     spared = pairs.withColumn("off", _discounts(pairs))
-    before = store(pairs.groupBy(F.col("following").alias("word")).agg(F.count(F.lit(1)).alias("n")), "words")
+    before = _stored(pairs.groupBy(F.col("following").alias("word")).agg(F.count(F.lit(1)).alias("n")), f"{folder}/before")
     # How many different words come before a word says how likely it is where the pair is unknown.
     alone = before.withColumn("off", _discounts(before))
     size, kinds, left = alone.agg(F.sum("n"), F.count(F.lit(1)), F.sum("off")).first()
     if not size:
         return pairs.select(F.col("word").alias("entry"), F.lit(0.0).alias("cost"))
     unknown = left / size / (kinds + 1)
-    alone = alone.select("word", ((F.col("n") - F.col("off")) / size + unknown).alias("p"))
-    behind = spared.groupBy("word").agg(F.sum("n").alias("all"), (F.sum("off") / F.sum("n")).alias("backoff"))
-    words = store(alone.join(behind, "word"), "costs")
-    known = (spared.join(words.select("word", "all", "backoff"), "word")
-             .join(words.select(F.col("word").alias("following"), "p"), "following"))
-    gain = F.log1p((F.col("n") - F.col("off")) / (F.col("all") * F.col("backoff") * F.col("p")))
-    any_word = pairs.sparkSession.range(1).select(F.lit(ANY_WORD).cast("long").alias("entry"), F.lit(-float(np.log(unknown))).alias("cost"))
-    return (any_word.unionByName(words.select(F.col("word").alias("entry"), (-F.log("p") - F.log("backoff") + float(np.log(unknown))).alias("cost")))
-            .unionByName(known.select(pair_entry("word", "following").alias("entry"), (-gain).alias("cost"))))
+    base = -math.log(unknown)
+    behind = spared.groupBy("word").agg(F.sum("n").alias("all"), F.sum("off").alias("spared"))
+    words = _stored(alone.select("word", ((F.col("n") - F.col("off")) / size + unknown).alias("p")).join(behind, "word"), f"{folder}/words")
+    any_word = pairs.sparkSession.range(1).select(F.lit(ANY_WORD).cast("long").alias("entry"), F.lit(base).alias("cost"))
+    known_word = words.select(F.col("word").alias("entry"), (-F.log("p") - F.log(F.col("spared") / F.col("all")) - base).alias("cost"))
+    model = _stored(any_word.unionByName(known_word), f"{folder}/model/part=words")
+    for k in range(PARTS):
+        weighed = (spared.filter(F.pmod("word", F.lit(PARTS)) == k).join(words.select("word", "spared"), "word")
+                   .select("following", pair_entry("word", "following").alias("entry"),
+                           ((F.col("n") - F.col("off")) / F.col("spared")).alias("weight")))
+        _stored(weighed.join(words.select(F.col("word").alias("following"), "p"), "following")
+                .select("entry", (-F.log1p(F.col("weight") / F.col("p"))).alias("cost")), f"{folder}/model/part={k}")
+    return pairs.sparkSession.read.schema(model.schema).parquet(f"{folder}/model").select("entry", "cost")
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Deletes a table that this run wrote and no longer needs."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
 @contextmanager
@@ -150,35 +169,35 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     spark = docs.sparkSession
     folder = run_dir(spark, "quality")
 
-    def store(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     good = trusted.select(F.col(id_col).alias("id")).distinct()
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "id"), F.lit(HELD_OUT)) == 0
     part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
     with _shuffles_removed(spark):
-        pairs = store(texts.join(good.filter(~held_out), "id", "left_semi")
+        training = _stored(good.filter(~held_out), f"{folder}/training")
+        few = training.count() <= BROADCAST_IDS and isinstance(training.schema["id"].dataType, IntegralType)
+        pairs = _stored(texts.join(F.broadcast(training) if few else training, "id", "left_semi")
                       .mapInArrow(_spread(["word", "following"], _pairs), f"id {kind}, word long, following long")
-                      .groupBy("word", "following").agg(F.count(F.lit(1)).alias("n")), "pairs")
-        model = store(kneser_ney(pairs, store), "model")
+                      .groupBy("word", "following").agg(F.count(F.lit(1)).alias("n")), f"{folder}/pairs")
+        model = kneser_ney(pairs, folder)
+        if not pairs.isEmpty():
+            _delete(spark, f"{folder}/pairs")
         for k in range(PARTS):
             found = texts.filter(part == k).mapInArrow(_spread(["entry", "n"], entries), f"id {kind}, entry long, n long")
-            store(found.join(model, "entry").groupBy("id").agg(
+            _stored(found.join(model, "entry").groupBy("id").agg(
                 F.sum(F.col("n") * F.col("cost")).alias("cost"),
-                F.sum(F.when(F.col("entry") == ANY_WORD, F.col("n"))).alias("n")), f"scores/part={k}")
+                F.sum(F.when(F.col("entry") == ANY_WORD, F.col("n"))).alias("n")), f"{folder}/scores/part={k}")
         scores = spark.read.schema(f"id {kind}, cost double, n long").parquet(f"{folder}/scores")
         unseen = scores.join(good.filter(held_out), "id", "left_semi")
         average = unseen.agg(F.sum("cost") / F.sum("n")).first()[0] or 0.0
         perplexity = F.exp((F.coalesce("cost", F.lit(0.0)) + PRIOR_WORDS * average) / (F.coalesce("n", F.lit(0)) + PRIOR_WORDS))
-        judged = store(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"))
+        judged = _stored(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"))
                        .join(scores.select(F.col("id").alias("scored_id"), "cost", "n"), F.col("id").eqNullSafe(F.col("scored_id")), "left")
-                       .select("id", "lang", perplexity.alias("perplexity")), "judged")
+                       .select("id", "lang", perplexity.alias("perplexity")), f"{folder}/judged")
         known = judged.join(good.filter(held_out), "id", "left_semi")
         limit = MARGIN * F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-        limits = store(known.groupBy("lang").agg(limit.alias("own"), F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_TRUSTED), "limits")
+        limits = _stored(known.groupBy("lang").agg(limit.alias("own"), F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_TRUSTED), f"{folder}/limits")
         overall = known.agg(limit).first()[0]
     return (judged.join(limits.select("lang", "own"), "lang", "left")
             .withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double")))
