@@ -76,3 +76,10 @@ def test_top_paths_finds_a_planted_heavy_path(spark):
     events = spark.createDataFrame(rows, "activity_id long, kind string, path string").repartition(16)
     got = {r.path: r.views_est for r in approx.approx_top_paths(events).collect()}
     assert got == {"/hot/1": 1000}
+
+
+def test_top_paths_with_a_small_share(spark):
+    # Made-up page views: 300 paths, each with a third of a percent of all views.
+    rows = [(i, "page_view", f"/p{i % 300}") for i in range(3000)]
+    events = spark.createDataFrame(rows, "activity_id long, kind string, path string")
+    assert approx.approx_top_paths(events, share=1 / 400).count() == 300

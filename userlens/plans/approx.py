@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -59,14 +60,15 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
     yield pd.DataFrame({"path": counters.index.astype(str), "n": counters.values.astype("int64")})
 
 
-def approx_top_paths(events: DataFrame, share: float = HEAVY_HITTER_SHARE,
-                     counters: int = SUMMARY_COUNTERS) -> DataFrame:
+def approx_top_paths(events: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Page paths (query string removed) holding at least ``share`` of page views, with counts.
 
     A path with ``share`` of all views holds at least ``share`` of the
-    views of some partition, so it survives that partition's summary when
-    ``counters`` >= 1/share.  ``events`` must hold one row per activity_id.
+    views of some partition, so it survives that partition's summary.  With
+    2/share counters it also stays among the largest after merging, since a
+    summary misses at most half the share.  ``events`` must hold one row per activity_id.
     """
+    counters = max(SUMMARY_COUNTERS, math.ceil(2 / share))
     views = events.filter(F.col("kind") == "page_view").select(N.path_without_query("path").alias("path"))
     partial = views.mapInPandas(lambda it: _misra_gries(it, counters), "path string, n long")
     # Merging summaries: add the counters and keep the k largest (ties at the cut may go either way).

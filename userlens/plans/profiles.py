@@ -116,17 +116,14 @@ def deleted_profiles(accepted: DataFrame, accounts: DataFrame) -> DataFrame:
 
     ``accepted`` must hold one row per change_id (the upsert count depends on it).
     """
-    latest = latest_changes(accepted).filter(F.col("op") == "delete").select(
-        "user_id", F.col("changed_at").alias("deleted_at"), "change_id")
-    prior = (accepted.alias("a").join(latest.alias("l"), "user_id")
-             .filter((F.col("a.op") == "upsert")
-                     & (F.struct(F.col("a.changed_at"), F.col("a.change_id"))
-                        < F.struct(F.col("l.deleted_at"), F.col("l.change_id"))))
-             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_prior_upserts")))
+    # All upserts of a user whose latest change is a delete came before it.
+    latest = accepted.groupBy("user_id").agg(
+        F.max_by(F.struct("op", "changed_at", "change_id"), F.struct("changed_at", "change_id")).alias("last"),
+        F.count(F.when(F.col("op") == "upsert", 1)).alias("n_prior_upserts")).filter(F.col("last.op") == "delete")
     known = accounts.select("user_id", F.lit(True).alias("_has_account"))
-    return (latest.join(prior, "user_id", "left").join(known, "user_id", "left")
-            .select("user_id", "deleted_at", "change_id",
-                    F.coalesce("n_prior_upserts", F.lit(0)).cast("long").alias("n_prior_upserts"),
+    return (latest.join(known, "user_id", "left")
+            .select("user_id", F.col("last.changed_at").alias("deleted_at"), F.col("last.change_id").alias("change_id"),
+                    "n_prior_upserts",
                     F.coalesce("_has_account", F.lit(False)).alias("has_account")))
 
 

@@ -98,10 +98,13 @@ def anonymous_session_stitching(events: DataFrame, session_users: DataFrame) ->
     distinct users per session are read from it.
     """
     per_session = (session_users.filter(F.col("session_id").isNotNull())
-                   .groupBy("session_id")
+                   .groupBy(F.col("session_id").alias("_session"))
                    .agg(F.countDistinct("user_id").alias("_n_users"), F.min("user_id").alias("_user")))
     anonymous = events.filter(F.col("user_id").isNull()).select("activity_id", "session_id")
-    joined = anonymous.join(per_session, "session_id", "left")
+    # Events without a session match nothing; their own ids as keys spread them over the tasks.
+    key = F.coalesce("session_id", F.col("activity_id").cast("string"))
+    joined = anonymous.withColumn("_key", key).join(
+        per_session, (F.col("_key") == F.col("_session")) & F.col("session_id").isNotNull(), "left")
     reason = (F.when(F.col("session_id").isNull(), F.lit("no_session"))
               .when(F.col("_n_users") == 0, F.lit("no_user"))
               .when(F.col("_n_users") >= 2, F.lit("ambiguous"))
