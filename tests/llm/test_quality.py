@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.cases import documents, no_documents, odd_documents
-from userlens.llm.quality import ANY_WORD, WORD, document_quality, entries, kneser_ney, perplexities, ring
+from userlens.llm import quality
+from userlens.llm.quality import document_quality, kneser_ney, pairs_of, perplexities, rings, text_costs
+
+WORD = re.compile(r"\w+|[^\w\s]+")
 
 
 def _formula(texts: list[str]):
@@ -34,21 +39,45 @@ def _formula(texts: list[str]):
 
 def test_text_costs_match_the_formula(spark, tmp_path):
     trusted = ["the cat sat.", "the cat ran, the dog sat.", "a dog ran.", ""]
-    pairs = Counter()
-    for text in trusted:
-        words = ring(text).view(np.int64)
-        pairs.update(zip(words.tolist(), np.roll(words, -1).tolist()))
+    words = rings(pa.array(trusted))[1].view(np.int64)
+    pairs = Counter(zip(words.tolist(), np.roll(words, -1).tolist()))
     table = spark.createDataFrame([(a, b, n) for (a, b), n in pairs.items()], "word long, following long, n long")
-    cost = {r.entry: r.cost for r in kneser_ney(table, str(tmp_path)).collect()}
-    assert ANY_WORD in cost
+    model, unknown = kneser_ney(table, str(tmp_path))
+    cost = {r.entry: r.cost for r in model.collect()}
     p, vocabulary = _formula(trusted)
     for word in ("", "the", "dog"):
         assert math.isclose(sum(p(word, b) for b in {*vocabulary, "unknown"}), 1)
-    for text in [*trusted, "the dog ran", "a bird sat, the cat flew!", "Unknown words only", "the the the"]:
-        words = ["", *WORD.findall(text)]
+    texts = [*trusted, "the dog ran", "a bird sat, the cat flew!", "Unknown words only", "the the the", None]
+    scored = text_costs(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), model, str(tmp_path / "texts"))
+    by_shards = {r.id: r for r in scored.collect()}
+    for i, text in enumerate(texts):
+        words = ["", *WORD.findall(text or "")]
         want = -sum(math.log(p(a, b)) for a, b in zip(words, [*words[1:], ""]))
-        got = sum(cost.get(e, 0.0) * n for e, n in zip(*(x.tolist() for x in entries(text))))
-        assert math.isclose(got, want, rel_tol=1e-9)
+        hashed = rings(pa.array([text], pa.string()))[1]
+        got = sum(cost.get(e, 0.0) for e in np.concatenate([hashed, pairs_of(hashed)]).view(np.int64).tolist())
+        assert math.isclose(got + unknown * len(words), want, rel_tol=1e-9)
+        assert by_shards[i].n == len(words) and abs(by_shards[i].cost - got) < 1e-3 * len(words)
+
+
+def test_words_hash_alike_wherever_they_stand():
+    texts = ["", "naïve cat,  cat_1 \u4e2d\u6587!?", None, "cat", " \t", "x" * 9000 + " cat", ""]
+    text, words = rings(pa.array(texts).slice(0))
+    names = [w for t in texts for w in ["", *WORD.findall(t or "")]]
+    assert text.tolist() == [i for i, t in enumerate(texts) for _ in ["", *WORD.findall(t or "")]]
+    assert len(set(words.tolist())) == len(set(names)) == len(set(zip(words.tolist(), names)))
+    assert rings(pa.array(texts).slice(3, 2))[1].tolist() == rings(pa.array(texts[3:5]))[1].tolist()
+    assert [len(a) for a in rings(pa.array([], pa.string()))] == [0, 0]
+
+
+def test_blocks_hold_every_text_once(monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_BYTES", 10)
+    monkeypatch.setattr(quality, "BLOCK_TEXTS", 3)
+    texts = ["", None, "", "", "a" * 30, "bb", "cc", "", "d" * 9, "e", ""]
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(a, b), pa.int64()), pa.array(texts[a:b], pa.string())], ["id", "text"])
+               for a, b in ((0, 5), (5, 5), (5, 9), (9, 11))]
+    blocks = [(ids.to_pylist(), of.to_pylist()) for ids, of in quality._blocks(iter(batches))]
+    assert sum((ids for ids, _ in blocks), []) == list(range(11)) and sum((of for _, of in blocks), []) == texts
+    assert all(len(of) <= 3 and (sum(len(t or "") for t in of) <= 10 or sum(map(bool, of)) == 1) for _, of in blocks)
 
 
 def test_the_model_grows_with_the_trusted_text(spark, tmp_path):
@@ -56,8 +85,8 @@ def test_the_model_grows_with_the_trusted_text(spark, tmp_path):
     for n in (50, 500):
         rows = [(i, i + 1, 1) for i in range(1, n)] + [(n, 1, 1)]
         sizes.append(kneser_ney(spark.createDataFrame(rows, "word long, following long, n long"),
-                                str(tmp_path / str(n))).count())
-    assert sizes == [101, 1001]
+                                str(tmp_path / str(n)))[0].count())
+    assert sizes == [100, 1000]
 
 
 def test_held_out_labels(spark, sf001):

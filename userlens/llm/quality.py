@@ -2,13 +2,13 @@
 
 The model is an interpolated Kneser-Ney model of word pairs with three
 discounts per order.  Its tables hold every word and pair of the trusted text.
-They are split by word over the cluster, and so is the scoring: documents meet
-the model in a join and nothing is sent to all tasks.
+They are split by hash over the cluster, and so is the scoring: documents meet
+the model shard by shard and nothing is sent to all tasks.
 
-One join serves both orders, because the cost of a text (its negative
+One lookup serves both orders, because the cost of a text (its negative
 log-likelihood) is a sum over its words and pairs:
 
-* every word first costs what an unknown word does (the entry ``ANY_WORD``);
+* every word first costs what an unknown word does;
 * a known word changes that to its own cost, and adds the cost of backing off
   from it to the word behind it;
 * a known pair takes off what knowing the pair saves.
@@ -16,6 +16,10 @@ log-likelihood) is a sum over its words and pairs:
 Words and pairs that the model lacks have no entry and change nothing.  Texts
 are read as rings that a start mark closes, so each word is followed by one word.
 
+Between tasks, entries travel in sorted blocks of 64-bit numbers: 48 bits of
+the entry's hash, then 16 bits for what belongs to it (the document within its
+block, or the cost as a half-precision number).
+
 A document is rejected if its perplexity lies well above a high quantile of that
 of trusted documents in the same language which the model has not seen.
 """
@@ -23,13 +27,12 @@ of trusted documents in the same language which the model has not seen.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -38,9 +41,6 @@ from xxhash import xxh64_intdigest
 from userlens.llm.tables import read
 from userlens.session import run_dir
 
-WORD = re.compile(r"\w+|[^\w\s]+")
-START = np.uint64(xxh64_intdigest(""))
-ANY_WORD = 0
 # Trusted documents of a language with a perplexity beyond this quantile are unusual.
 KEPT_QUANTILE = 0.995
 # The quantile is raised by this factor: good text scatters around it, while bad text reads many times worse.
@@ -55,41 +55,133 @@ LEAST_TRUSTED = 30
 PARTS = 8
 # Up to so many trusted ids (16 MB) go to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-
-
-def ring(text: str | None) -> np.ndarray:
-    """The hashed words of a text behind the start mark."""
-    words = map(itemgetter(0), WORD.finditer(text or ""))
-    return np.concatenate([[START], np.fromiter(map(xxh64_intdigest, words), np.uint64)])
-
-
-def entries(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """(model entries, counts) of a text: its words, its pairs, and ``ANY_WORD`` once for each word."""
-    words = ring(text)
-    pairs = (words << np.uint64(1)) ^ (words >> np.uint64(63)) ^ np.roll(words, -1)
-    found, counts = np.unique(np.concatenate([words, pairs]), return_counts=True)
-    return np.append(found, np.uint64(ANY_WORD)).view(np.int64), np.append(counts, len(words))
+# Texts are hashed in blocks of about so many bytes, and of no more documents than 16 bits can number.
+BLOCK_BYTES, BLOCK_TEXTS = 4_000_000, 1 << 16
+# A shard of the model holds about so many entries (8 MB).
+SHARD_ENTRIES = 1 << 20
+
+LOW_BITS = np.uint64(0xFFFF)
+# What a byte counts in a word's hash, and by what each place in the word multiplies it (places repeat in longer words).
+BYTE_VALUES = np.array([xxh64_intdigest(f"byte {i}") for i in range(256)], np.uint64)
+PLACE_FACTORS = np.array([xxh64_intdigest(f"place {i}") | 1 for i in range(4096)], np.uint64)
+START = np.uint64(xxh64_intdigest("start"))
+# White space parts words; so does a change between letters or digits (1) and ASCII punctuation (2).
+BYTE_KINDS = np.array([0 if chr(i).isspace() and i < 128 else 1 if i > 127 or chr(i).isalnum() or chr(i) == "_" else 2
+                       for i in range(256)], np.uint8)
+
+
+def rings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(number of the text, hashed word) for all words of all texts, each text behind a start mark."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    kinds = BYTE_KINDS[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[1:-1] = kinds[1:] != kinds[:-1]
+    edge[ends] = True
+    edges = np.flatnonzero(edge)
+    first = edges[:-1]
+    words, text = np.empty(0, np.uint64), np.empty(0, np.int64)
+    if len(first):
+        place = np.arange(len(data), dtype=np.int32) - np.repeat(first.astype(np.int32), np.diff(edges))
+        is_word = kinds[first] > 0
+        words = np.add.reduceat(BYTE_VALUES[data] * PLACE_FACTORS[place & 4095], first)[is_word]
+        text = np.searchsorted(ends, first[is_word], "right") - 1
+    numbers = np.arange(len(texts))
+    starts = np.searchsorted(text, numbers)
+    return np.insert(text, starts, numbers), np.insert(words, starts, START)
+
+
+def pairs_of(words: np.ndarray) -> np.ndarray:
+    """The entries of all words of :func:`rings` with the word behind each; the next text's start mark closes a ring."""
+    return (words << np.uint64(1)) ^ (words >> np.uint64(63)) ^ np.roll(words, -1)
 
 
 def pair_entry(word: str, following: str) -> Column:
-    """The entry of a pair of hashed words, as in :func:`entries`."""
+    """The entry of a pair of hashed words, as in :func:`pairs_of`."""
     return F.shiftleft(word, 1).bitwiseXOR(F.shiftrightunsigned(word, 63)).bitwiseXOR(F.col(following))
 
 
-def _pairs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    words = ring(text).view(np.int64)
-    return words, np.roll(words, -1)
-
-
-def _spread(columns: list[str], of_text: Callable) -> Callable:
-    """Maps (id, text) to one row per element of the arrays that ``of_text`` returns, a document at a time."""
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for i in range(batch.num_rows):
-                arrays = [pa.array(a, pa.int64()) for a in of_text(batch.column(1)[i].as_py())]
-                ids = pa.repeat(batch.column(0)[i], len(arrays[0]))
-                yield pa.RecordBatch.from_arrays([ids, *arrays], ["id", *columns])
-    return batches
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """(ids, texts) in blocks of bounded size; a longer text is a block of its own."""
+    held, size = [], 0
+    joined = lambda: tuple(pa.concat_arrays([b.column(i) for b in held]) for i in (0, 1))
+    for batch in batches:
+        first, lengths = 0, pa.compute.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False)
+        for i, length in enumerate(lengths.tolist()):
+            if size and size + length > BLOCK_BYTES or sum(map(len, held)) + i - first == BLOCK_TEXTS:
+                held.append(batch.slice(first, i - first))
+                yield joined()
+                held, size, first = [], 0, i
+            size += length
+        held.append(batch.slice(first))
+    if sum(map(len, held)):
+        yield joined()
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, following, n) of each block of (id, text)."""
+    for _, texts in _blocks(batches):
+        words = rings(texts)[1]
+        _, first, n = np.unique(pairs_of(words), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)) for a in (words[first], np.roll(words, -1)[first], n)],
+                                         ["word", "following", "n"])
+
+
+def _shards(entries: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Sorts entries and cuts them into ranges of equal width; ``shards`` is a power of two."""
+    entries = np.sort(entries)
+    width = 2**64 // shards
+    cuts = np.searchsorted(entries, np.array([k * width for k in range(shards)], np.uint64)).tolist()
+    return ((k, entries[a:b]) for k, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(entries)])))
+
+
+def _packed_model(shards: int):
+    """Packs (entry, cost) into (shard, block)."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entry, cost = (c.to_numpy() for c in batch.columns)
+            rows = [(k, part.tobytes()) for k, part in _shards(
+                entry.view(np.uint64) & ~LOW_BITS | cost.astype(np.float16).view(np.uint16), shards) if len(part)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary()))], ["shard", "block"])
+    return packed
+
+
+def _packed_texts(shards: int):
+    """Packs the words and pairs of (id, text) into (shard, block, ids, n); the first shard also gets the numbers of words."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _blocks(batches):
+            text, words = rings(texts)
+            n = np.bincount(text, minlength=len(ids))
+            entries = np.concatenate([words, pairs_of(words)]) & ~LOW_BITS | np.tile(text.astype(np.uint64), 2)
+            for k, part in _shards(entries, shards):
+                if len(part) or k == 0:
+                    of = np.arange(len(ids)) if k == 0 else np.unique(part & LOW_BITS).astype(np.int64)
+                    part = part & ~LOW_BITS | np.searchsorted(of, (part & LOW_BITS).astype(np.int64)).astype(np.uint64)
+                    lists = [pa.ListArray.from_arrays([0, len(of)], a) for a in (ids.take(pa.array(of)), pa.array(n[of] * (k == 0)))]
+                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()]), *lists], ["shard", "block", "ids", "n"])
+    return packed
+
+
+def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, cost, n) from the rows of one shard: first the model's blocks, then those of texts."""
+    model, entries, costs = [], None, None
+    for batch in batches:
+        for block, ids, n in zip(*(batch.column(c) for c in ("block", "ids", "n"))):
+            part = np.frombuffer(block.as_buffer(), np.uint64)
+            if not ids.is_valid:
+                model.append(part.copy())
+                continue
+            if entries is None:
+                whole = np.sort(np.concatenate([*model, [~np.uint64(0)]]))
+                entries, costs = whole >> np.uint64(16), (whole & LOW_BITS).astype(np.uint16).view(np.float16).astype(float)
+                costs[-1], model = 0.0, []
+            wanted = part >> np.uint64(16)
+            at = np.searchsorted(entries, wanted)
+            cost = np.bincount((part & LOW_BITS).astype(np.int64), np.where(entries[at] == wanted, costs[at], 0.0), len(ids.values))
+            yield pa.RecordBatch.from_arrays([ids.values, pa.array(cost.astype(float)), n.values], ["id", "cost", "n"])
 
 
 def _discounts(counts: DataFrame) -> Column:
@@ -109,10 +201,10 @@ def _stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def kneser_ney(pairs: DataFrame, folder: str) -> DataFrame:
+def kneser_ney(pairs: DataFrame, folder: str) -> tuple[DataFrame, float]:
     """(entry, cost) of the model with these counts: (word, following, n), one row per pair, rings closed.
 
-    The model and the tables on the way to it are written to ``folder``.
+    Also returns the cost of an unknown word, to which the entries add.  The model and the tables on the way to it are written to ``folder``.
     """
     spared = pairs.withColumn("off", _discounts(pairs))
     before = _stored(pairs.groupBy(F.col("following").alias("word")).agg(F.count(F.lit(1)).alias("n")), f"{folder}/before")
@@ -120,21 +212,20 @@ def kneser_ney(pairs: DataFrame, folder: str) -> DataFrame:
     alone = before.withColumn("off", _discounts(before))
     size, kinds, left = alone.agg(F.sum("n"), F.count(F.lit(1)), F.sum("off")).first()
     if not size:
-        return pairs.select(F.col("word").alias("entry"), F.lit(0.0).alias("cost"))
+        return pairs.select(F.col("word").alias("entry"), F.lit(0.0).alias("cost")), 0.0
     unknown = left / size / (kinds + 1)
     base = -math.log(unknown)
     behind = spared.groupBy("word").agg(F.sum("n").alias("all"), F.sum("off").alias("spared"))
     words = _stored(alone.select("word", ((F.col("n") - F.col("off")) / size + unknown).alias("p")).join(behind, "word"), f"{folder}/words")
-    any_word = pairs.sparkSession.range(1).select(F.lit(ANY_WORD).cast("long").alias("entry"), F.lit(base).alias("cost"))
     known_word = words.select(F.col("word").alias("entry"), (-F.log("p") - F.log(F.col("spared") / F.col("all")) - base).alias("cost"))
-    model = _stored(any_word.unionByName(known_word), f"{folder}/model/part=words")
+    model = _stored(known_word, f"{folder}/model/part=words")
     for k in range(PARTS):
-        weighed = (spared.filter(F.pmod("word", F.lit(PARTS)) == k).join(words.select("word", "spared"), "word")
+        weighed = (spared.filter(F.pmod("word", F.lit(PARTS)) == k).join(words.select("word", "spared").hint("shuffle_hash"), "word")
                    .select("following", pair_entry("word", "following").alias("entry"),
                            ((F.col("n") - F.col("off")) / F.col("spared")).alias("weight")))
-        _stored(weighed.join(words.select(F.col("word").alias("following"), "p"), "following")
+        _stored(weighed.join(words.select(F.col("word").alias("following"), "p").hint("shuffle_hash"), "following")
                 .select("entry", (-F.log1p(F.col("weight") / F.col("p"))).alias("cost")), f"{folder}/model/part={k}")
-    return pairs.sparkSession.read.schema(model.schema).parquet(f"{folder}/model").select("entry", "cost")
+    return pairs.sparkSession.read.schema(model.schema).parquet(f"{folder}/model").select("entry", "cost"), base
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -144,15 +235,35 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def _shuffles_removed(spark: SparkSession):
-    """Lets Spark delete the shuffle files of each query as it ends: all results here are written and read again."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def _settings(spark: SparkSession, **settings: str):
+    """Sets these for the queries run inside, by their names with ``__`` for each dot."""
+    names = {name.replace("__", "."): value for name, value in settings.items()}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def text_costs(texts: DataFrame, model: DataFrame, folder: str) -> DataFrame:
+    """(id, cost, n) of (id, text): what the model's entries add to the cost of a text, and its number of words."""
+    spark, kind = texts.sparkSession, texts.schema["id"].dataType.simpleString()
+    shards = max(model.count() // SHARD_ENTRIES, int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    shards = 1 << (shards - 1).bit_length()
+    with _settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch=str(SHARD_ENTRIES)):
+        packed = _stored(model.mapInArrow(_packed_model(shards), "shard int, block binary"), f"{folder}/packed")
+    packed = packed.select("shard", "block", F.lit(None).cast(f"array<{kind}>").alias("ids"), F.lit(None).cast("array<long>").alias("n"))
+    part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
+    with _settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch="64"):
+        for k in range(PARTS):
+            wanted = texts.filter(part == k).mapInArrow(_packed_texts(shards), f"shard int, block binary, ids array<{kind}>, n array<long>")
+            _stored(packed.unionByName(wanted).repartitionById(shards, "shard").sortWithinPartitions(F.col("ids").isNotNull())
+                    .mapInArrow(_looked_up, f"id {kind}, cost double, n long")
+                    .groupBy("id").agg(F.sum("cost").alias("cost"), F.sum("n").alias("n")), f"{folder}/scores/part={k}")
+    return spark.read.schema(f"id {kind}, cost double, n long").parquet(f"{folder}/scores")
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -170,25 +281,17 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     folder = run_dir(spark, "quality")
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
     good = trusted.select(F.col(id_col).alias("id")).distinct()
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "id"), F.lit(HELD_OUT)) == 0
-    part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
-    with _shuffles_removed(spark):
+    # All results are written and read again, so Spark may delete the shuffle files of each query as it ends.
+    with _settings(spark, spark__sql__classic__shuffleDependency__fileCleanup__enabled="true"):
         training = _stored(good.filter(~held_out), f"{folder}/training")
         few = training.count() <= BROADCAST_IDS and isinstance(training.schema["id"].dataType, IntegralType)
         pairs = _stored(texts.join(F.broadcast(training) if few else training, "id", "left_semi")
-                      .mapInArrow(_spread(["word", "following"], _pairs), f"id {kind}, word long, following long")
-                      .groupBy("word", "following").agg(F.count(F.lit(1)).alias("n")), f"{folder}/pairs")
-        model = kneser_ney(pairs, folder)
-        if not pairs.isEmpty():
-            _delete(spark, f"{folder}/pairs")
-        for k in range(PARTS):
-            found = texts.filter(part == k).mapInArrow(_spread(["entry", "n"], entries), f"id {kind}, entry long, n long")
-            _stored(found.join(model, "entry").groupBy("id").agg(
-                F.sum(F.col("n") * F.col("cost")).alias("cost"),
-                F.sum(F.when(F.col("entry") == ANY_WORD, F.col("n"))).alias("n")), f"{folder}/scores/part={k}")
-        scores = spark.read.schema(f"id {kind}, cost double, n long").parquet(f"{folder}/scores")
+                        .mapInArrow(_pair_counts, "word long, following long, n long")
+                        .groupBy("word", "following").agg(F.sum("n").alias("n")), f"{folder}/pairs")
+        model, unknown = kneser_ney(pairs, folder)
+        scores = text_costs(texts, model, folder).withColumn("cost", F.col("cost") + F.col("n") * unknown)
         unseen = scores.join(good.filter(held_out), "id", "left_semi")
         average = unseen.agg(F.sum("cost") / F.sum("n")).first()[0] or 0.0
         perplexity = F.exp((F.coalesce("cost", F.lit(0.0)) + PRIOR_WORDS * average) / (F.coalesce("n", F.lit(0)) + PRIOR_WORDS))
@@ -206,7 +309,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
 
 
 def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read(spark, base_dir, "labels").filter("quality = 1").select("doc_id")
+    return read(spark, base_dir, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
