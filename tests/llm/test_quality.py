@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.cases import documents, no_documents, odd_documents
 from userlens.llm import quality
-from userlens.llm.quality import document_quality, kneser_ney, pairs_of, perplexities, rings, text_costs
+from userlens.llm.quality import document_quality, kneser_ney, packed_model, pairs_of, perplexities, rings, text_costs
 
 WORD = re.compile(r"\w+|[^\w\s]+")
 
@@ -48,7 +48,7 @@ def test_text_costs_match_the_formula(spark, tmp_path):
     for word in ("", "the", "dog"):
         assert math.isclose(sum(p(word, b) for b in {*vocabulary, "unknown"}), 1)
     texts = [*trusted, "the dog ran", "a bird sat, the cat flew!", "Unknown words only", "the the the", None]
-    scored = text_costs(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), model, str(tmp_path / "texts"))
+    scored = text_costs(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), *packed_model(model, str(tmp_path)), str(tmp_path))
     by_shards = {r.id: r for r in scored.collect()}
     for i, text in enumerate(texts):
         words = ["", *WORD.findall(text or "")]

@@ -52,7 +52,7 @@ PRIOR_WORDS = 30.0
 # Languages with fewer held-out documents share the threshold of all languages.
 LEAST_TRUSTED = 30
 # Pairs are weighed and documents scored in so many parts, one after the other, so that only one part is shuffled at a time.
-PARTS = 8
+PARTS = 5
 # Up to so many trusted ids (16 MB) go to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 # Texts are hashed in blocks of about so many bytes, and of no more documents than 16 bits can number.
@@ -248,13 +248,17 @@ def _settings(spark: SparkSession, **settings: str):
             spark.conf.set(name, value)
 
 
-def text_costs(texts: DataFrame, model: DataFrame, folder: str) -> DataFrame:
+def packed_model(model: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """(shard, block) of a model of (entry, cost), and the number of shards."""
+    shards = max(model.count() // SHARD_ENTRIES, int(model.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    shards = 1 << (shards - 1).bit_length()
+    with _settings(model.sparkSession, spark__sql__execution__arrow__maxRecordsPerBatch=str(SHARD_ENTRIES)):
+        return _stored(model.mapInArrow(_packed_model(shards), "shard int, block binary"), f"{folder}/packed"), shards
+
+
+def text_costs(texts: DataFrame, packed: DataFrame, shards: int, folder: str) -> DataFrame:
     """(id, cost, n) of (id, text): what the model's entries add to the cost of a text, and its number of words."""
     spark, kind = texts.sparkSession, texts.schema["id"].dataType.simpleString()
-    shards = max(model.count() // SHARD_ENTRIES, int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    shards = 1 << (shards - 1).bit_length()
-    with _settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch=str(SHARD_ENTRIES)):
-        packed = _stored(model.mapInArrow(_packed_model(shards), "shard int, block binary"), f"{folder}/packed")
     packed = packed.select("shard", "block", F.lit(None).cast(f"array<{kind}>").alias("ids"), F.lit(None).cast("array<long>").alias("n"))
     part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
     with _settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch="64"):
@@ -291,7 +295,10 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
                         .mapInArrow(_pair_counts, "word long, following long, n long")
                         .groupBy("word", "following").agg(F.sum("n").alias("n")), f"{folder}/pairs")
         model, unknown = kneser_ney(pairs, folder)
-        scores = text_costs(texts, model, folder).withColumn("cost", F.col("cost") + F.col("n") * unknown)
+        packed, shards = packed_model(model, folder)
+        for table in ("pairs", "before", "words", "model"):
+            _delete(spark, f"{folder}/{table}")
+        scores = text_costs(texts, packed, shards, folder).withColumn("cost", F.col("cost") + F.col("n") * unknown)
         unseen = scores.join(good.filter(held_out), "id", "left_semi")
         average = unseen.agg(F.sum("cost") / F.sum("n")).first()[0] or 0.0
         perplexity = F.exp((F.coalesce("cost", F.lit(0.0)) + PRIOR_WORDS * average) / (F.coalesce("n", F.lit(0)) + PRIOR_WORDS))
