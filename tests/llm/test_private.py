@@ -75,6 +75,16 @@ def test_checksums_and_context(spark):
     assert [tuple(s) for s in three.iban] == [(5, 32, 1.0)]
 
 
+def test_accounts_end_where_the_number_does(spark):
+    # Accounts from public examples of the format, in sentences made up for the test.
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    texts = [f"IBAN {a}{behind}" for a in accounts for behind in (" Bitte zahlen", " BIC COBADEFFXXX", " I paid", " 2024-01-01", " 7", ".", "")]
+    rows = find_private_data(documents(spark, *texts)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert [(s.start, s.end) for s in row.iban] == [(5, 5 + len(accounts[(row.doc_id - 1) // 7]))]
+
+
 def test_odd_rows_and_empty_table(spark):
     assert find_private_data(odd_documents(spark)).filter(F.size("email") == 0).count() == 11
     assert find_private_data(no_documents(spark)).collect() == []

@@ -76,8 +76,17 @@ BASE_KINDS = (
          0.7, "card|visa|credit|payment", "[0-9][ -]?[0-9]"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: _count_between(m, 8, 15), 0.6, "phone|tel|call|fax|mobile", r"\+[0-9]"),
 )
+# Bank accounts have one length per country, so that a match ends where the number does and not in the next word.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNT = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                    for length, countries in ACCOUNT_LENGTHS.items())
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", passes_mod_97, 0.7,
+    Kind("iban", f"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])", passes_mod_97, 0.7,
          "iban|account|bank", "[A-Z]{2}[0-9]{2}"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~m.rlike("^(000|666|9)|-00-|-0000$"), 0.3, r"\bssn\b|social security", "[0-9]-[0-9]{2}-[0-9]"),
