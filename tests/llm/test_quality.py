@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tests.llm.cases import documents, no_documents, odd_documents
+from tests.llm.cases import SCHEMA, documents, no_documents, odd_documents
 from userlens.llm import quality
 from userlens.llm.quality import document_quality, kneser_ney, packed_model, pairs_of, perplexities, rings, text_costs
 
@@ -98,6 +99,22 @@ def test_held_out_labels(spark, sf001):
     assert shares[1] > 0.97 and shares[0] < 0.3
 
 
+def _two_languages(spark):
+    """300 documents in one language, then 100 in another and 20 of words that neither has; all made up for the test."""
+    draw = random.Random(5)
+    text = lambda word, kinds: " ".join(f"{word}{draw.randrange(kinds)}" for _ in range(80))
+    texts = [("en", text("a", 200)) for _ in range(300)] + [("es", text("b", 200)) for _ in range(100)] + [("es", text("c", 10**6)) for _ in range(20)]
+    return spark.createDataFrame([(i, t, lang, "a", len(t)) for i, (lang, t) in enumerate(texts)], SCHEMA)
+
+
+def test_languages_with_little_or_no_trusted_text(spark):
+    docs = _two_languages(spark)
+    without = perplexities(docs, docs.filter("lang = 'en'").select("doc_id")).filter("lang = 'es'").collect()
+    assert len(without) == 120 and all(r.kept and r.threshold is None for r in without)
+    little = perplexities(docs, docs.filter("doc_id < 340").select("doc_id")).filter("lang = 'es'").collect()
+    assert sum(r.kept for r in little if r.doc_id < 400) >= 95 and not any(r.kept for r in little if r.doc_id >= 400)
+
+
 def test_every_document_is_judged(spark, odd):
     rows = document_quality(spark, odd).collect()
     assert len(rows) == spark.read.parquet(f"{odd}/documents.parquet").count() and all(r.perplexity > 1 for r in rows)

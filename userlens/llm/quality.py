@@ -21,7 +21,8 @@ the entry's hash, then 16 bits for what belongs to it (the document within its
 block, or the cost as a half-precision number).
 
 A document is rejected if its perplexity lies well above a high quantile of that
-of trusted documents in the same language which the model has not seen.
+of trusted documents in the same language which the model has not seen.  Where a
+language has none, nothing tells its good text from bad, and all of it is kept.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +51,7 @@ MARGIN = 1.5
 HELD_OUT = 5
 # A document's mean starts from so many words at the average of held-out text, which steadies short texts.
 PRIOR_WORDS = 30.0
-# Languages with fewer held-out documents share the threshold of all languages.
+# Languages with fewer held-out documents take from all languages how far good text scatters around their own average.
 LEAST_TRUSTED = 30
 # Pairs are weighed and documents scored in so many parts, one after the other, so that only one part is shuffled at a time.
 PARTS = 5
@@ -278,8 +280,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     fifths of them train the model, the others set the thresholds.  A null
     language counts as the language ``""``.  Null and empty texts consist of the start
     mark alone, so they read like average text and are kept.  Rows that repeat an id share the mean of
-    their texts.  Without trusted text every document is kept and the
-    threshold is null; an empty table gives an empty result.
+    their texts.  Documents of a language without held-out trusted text are all kept and
+    their threshold is null; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "quality")
@@ -306,11 +308,14 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
                        .join(scores.select(F.col("id").alias("scored_id"), "cost", "n"), F.col("id").eqNullSafe(F.col("scored_id")), "left")
                        .select("id", "lang", perplexity.alias("perplexity")), f"{folder}/judged")
         known = judged.join(good.filter(held_out), "id", "left_semi")
-        limit = MARGIN * F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-        limits = _stored(known.groupBy("lang").agg(limit.alias("own"), F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_TRUSTED), f"{folder}/limits")
-        overall = known.agg(limit).first()[0]
-    return (judged.join(limits.select("lang", "own"), "lang", "left")
-            .withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double")))
+        read_as = F.log("perplexity")
+        limits = _stored(known.groupBy("lang").agg(F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("own"), F.avg(read_as).alias("average"),
+                                                   (F.var_pop(read_as) * F.count(F.lit(1))).alias("squares"), F.count(F.lit(1)).alias("n")), f"{folder}/limits")
+        scatter = limits.agg(F.sqrt(F.try_divide(F.sum("squares"), F.sum("n") - F.count(F.lit(1))))).first()[0]
+    # A handful of documents has no such quantile in it: it is estimated as that of a normal distribution of the logarithms.
+    reach = NormalDist().inv_cdf(min(quantile, 1 - 1e-9)) * F.lit(scatter).cast("double") * F.sqrt(1 + 1 / F.col("n"))
+    threshold = MARGIN * F.when(F.col("n") >= LEAST_TRUSTED, F.col("own")).otherwise(F.greatest("own", F.exp(F.col("average") + reach)))
+    return (judged.join(limits.select("lang", threshold.alias("threshold")), "lang", "left")
             .select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", "threshold",
                     F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept")))
 
