@@ -115,6 +115,12 @@ def test_languages_with_little_or_no_trusted_text(spark):
     assert sum(r.kept for r in little if r.doc_id < 400) >= 95 and not any(r.kept for r in little if r.doc_id >= 400)
 
 
+def test_the_threshold_is_a_trusted_perplexity(spark):
+    docs = _two_languages(spark).filter("lang = 'en'")
+    rows = perplexities(docs, docs.select("doc_id")).collect()
+    assert {r.threshold for r in rows} <= {r.perplexity for r in rows}
+
+
 def test_every_document_is_judged(spark, odd):
     rows = document_quality(spark, odd).collect()
     assert len(rows) == spark.read.parquet(f"{odd}/documents.parquet").count() and all(r.perplexity > 1 for r in rows)

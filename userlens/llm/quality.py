@@ -20,7 +20,7 @@ Between tasks, entries travel in sorted blocks of 64-bit numbers: 48 bits of
 the entry's hash, then 16 bits for what belongs to it (the document within its
 block, or the cost as a half-precision number).
 
-A document is rejected if its perplexity lies well above a high quantile of that
+A document is rejected if its perplexity lies above a high quantile of that
 of trusted documents in the same language which the model has not seen.  Where a
 language has none, nothing tells its good text from bad, and all of it is kept.
 """
@@ -45,8 +45,6 @@ from userlens.session import run_dir
 
 # Trusted documents of a language with a perplexity beyond this quantile are unusual.
 KEPT_QUANTILE = 0.995
-# The quantile is raised by this factor: good text scatters around it, while bad text reads many times worse.
-MARGIN = 1.5
 # One in so many trusted documents is kept from the model, to set the thresholds.
 HELD_OUT = 5
 # A document's mean starts from so many words at the average of held-out text, which steadies short texts.
@@ -314,7 +312,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
         scatter = limits.agg(F.sqrt(F.try_divide(F.sum("squares"), F.sum("n") - F.count(F.lit(1))))).first()[0]
     # A handful of documents has no such quantile in it: it is estimated as that of a normal distribution of the logarithms.
     reach = NormalDist().inv_cdf(min(quantile, 1 - 1e-9)) * F.lit(scatter).cast("double") * F.sqrt(1 + 1 / F.col("n"))
-    threshold = MARGIN * F.when(F.col("n") >= LEAST_TRUSTED, F.col("own")).otherwise(F.greatest("own", F.exp(F.col("average") + reach)))
+    threshold = F.when(F.col("n") >= LEAST_TRUSTED, F.col("own")).otherwise(F.greatest("own", F.exp(F.col("average") + reach)))
     return (judged.join(limits.select("lang", threshold.alias("threshold")), "lang", "left")
             .select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", "threshold",
                     F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept")))
