@@ -30,6 +30,19 @@ def test_planted_passages_go_from_all_but_the_first(spark):
             assert row.text.split() == text.replace(shared[i % 4], "").split()
 
 
+def test_passages_inside_running_text(spark):
+    draw = random.Random(5)
+    words = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    plain, marked = words(200), ". ".join(words(18) for _ in range(3))
+    texts = [f"{words(30 + i)} {passage} {words(49 - i)}" for passage in (plain, marked) for i in range(20)]
+    rows = {r.doc_id: r.text.split() for r in remove_repeated_passages(documents(spark, *texts)).collect()}
+    for i, text in enumerate(texts):
+        passage = (plain, marked)[i // 20].split()
+        left, own = set(rows[i + 1]), set(text.split()) - set(passage)
+        assert own <= left
+        assert len(left & set(passage)) == len(passage) if i % 20 == 0 else len(left & set(passage)) < 25
+
+
 def test_repeats_within_a_text_and_short_repeats(spark):
     draw = random.Random(4)
     passage, line = prose(draw, 80), "A short line that many share. "

@@ -2,11 +2,16 @@
 
 Texts are cut into sentences, and runs of consecutive sentences are hashed.
 From every sentence, the shortest run of at least two sentences and
-``run_words`` words is taken forwards and backwards.  Sentences longer than
-``sentence_words`` are cut there, so a run has fewer than ``run_words +
-sentence_words`` words and every sentence of a repeated passage of
+``run_words`` words is taken forwards and backwards.  A run has fewer than
+``run_words + sentence_words`` words, so every sentence of a repeated passage of
 ``2 * run_words`` words or more lies in a run inside it.
 
+Sentences longer than ``sentence_words`` are cut at places that the words there
+choose, so equal text is cut alike whatever stands before it.  A passage that
+starts or ends inside longer sentences is found by the parts that lie in it, and
+a few words at its edges stay.  Where it starts or ends inside a sentence of at
+most ``sentence_words`` words, that whole sentence differs and stays.
+
 Runs meet by hash over the whole corpus.  The document with the smallest id
 keeps a repeated run; everywhere else its sentences are removed.
 """
@@ -32,6 +37,22 @@ SENTENCE_WORDS = 20
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
 _WORD = re.compile(r"\S+\s*")
+# A long sentence is cut after words whose hash is smaller than those of so many words on either side.
+CUT_REACH = 2
+
+
+def cuts(sentence: str, most: int) -> list[int]:
+    """Where the parts of a long sentence start: places that the words around them choose, or after ``most`` words without one."""
+    order = np.array([-1] * CUT_REACH + [*map(xxhash.xxh32_intdigest, sentence.lower().split())] + [-1] * CUT_REACH, np.int64)
+    n = len(order) - 2 * CUT_REACH
+    smallest = np.ones(n, bool)
+    for k in range(2 * CUT_REACH + 1):
+        if k != CUT_REACH:
+            smallest &= order[CUT_REACH:CUT_REACH + n] < order[k:k + n]
+    starts = [0]
+    for place in (*(np.flatnonzero(smallest) + 1).tolist(), n):
+        starts += [*range(starts[-1] + most, place, most), place]
+    return starts[:-1]
 
 
 def sentences(text: str, sentence_words: int) -> tuple[list[str], list[int]]:
@@ -43,8 +64,9 @@ def sentences(text: str, sentence_words: int) -> tuple[list[str], list[int]]:
         if count > sentence_words:
             words = _WORD.findall(piece)
             lead = len(piece) - sum(map(len, words))
-            for i in range(0, count, sentence_words):
-                part = words[i:i + sentence_words]
+            starts = cuts(piece, sentence_words)
+            for i, end_of_part in zip(starts, [*starts[1:], count]):
+                part = words[i:end_of_part]
                 pieces.append((piece[:lead] if i == 0 else "") + "".join(part))
                 sizes.append(len(part))
         elif count:
