@@ -85,6 +85,19 @@ def test_accounts_end_where_the_number_does(spark):
         assert [(s.start, s.end) for s in row.iban] == [(5, 5 + len(accounts[(row.doc_id - 1) // 7]))]
 
 
+def test_context_holds_for_a_whole_list(spark):
+    # Numbers made up for the test.
+    numbers = [f"{n}-45-6789" for n in range(123, 133)]
+    texts = ["SSN: " + ", ".join(numbers), "Social security numbers\n" + "\n".join(f"{i}. Ann Lee {n}" for i, n in enumerate(numbers)),
+             "SSN 123-45-6789 and, as it was typed wrongly at first, 124-45-6789.",
+             "SSN: 123-45-6789. This sentence is about something else. Part 124-45-6789.", "Parts " + ", ".join(numbers)]
+    rows = find_private_data(documents(spark, *texts)).orderBy("doc_id").collect()
+    assert [len(r.ssn) for r in rows] == [10, 10, 2, 1, 0]
+    assert [texts[0][s.start:s.end] for s in rows[0].ssn] == numbers
+    (row,) = find_private_data(documents(spark, "ann@mail.example, bob@post.example")).collect()
+    assert [s.score for s in row.email] == [0.7, 0.7]
+
+
 def test_odd_rows_and_empty_table(spark):
     assert find_private_data(odd_documents(spark)).filter(F.size("email") == 0).count() == 11
     assert find_private_data(no_documents(spark)).collect() == []

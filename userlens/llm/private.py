@@ -3,7 +3,8 @@
 Per kind of data, a regular expression proposes spans, a validator confirms
 them (Luhn for cards, mod-97 for bank accounts, value ranges for the rest),
 and words just before a span raise its score.  Kinds that stand on their own
-start above the reporting threshold; weaker ones need such a word.
+start above the reporting threshold; weaker ones need such a word.  In a list,
+the words before its first span count for all.
 
 Offsets come from splitting a text by the same expression that extracts the
 matches: pieces and matches alternate, so adding up their lengths gives each
@@ -25,6 +26,8 @@ from userlens.llm.tables import read
 # Characters before a span that are searched for context words.
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
+# What stands between two spans of different lists: more characters than these, or the end of a sentence.
+_LIST_ENDS = rf"(?s)^.{{{CONTEXT_CHARS + 1}}}|(?:^|[^0-9\s])[.!?]\s"
 REPORTED_FROM = 0.5
 
 
@@ -99,14 +102,19 @@ def _spans(kind: Kind, pieces: Column, matches: Column) -> Column:
     def step(so_far: Column, part: Column) -> Column:
         start = so_far["at"] + F.length(part["piece"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        before = F.lower(F.right(part["piece"], F.lit(CONTEXT_CHARS)))
-        score = F.lit(kind.score) + F.when(before.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+        # Earlier matches are blanked out: an address that holds "mail" says nothing about the next one.
+        before = F.right(F.concat(so_far["before"], part["piece"]), F.lit(CONTEXT_CHARS))
+        named = F.lower(before).rlike(kind.context) | (so_far["named"] & ~part["piece"].rlike(_LIST_ENDS))
+        score = F.lit(kind.score) + F.when(named, CONTEXT_BONUS).otherwise(0.0)
         span = F.array(F.struct(start.alias("start"), end.alias("end"), score.alias("score")))
         good = part["match"].isNotNull() & F.when(part["match"].isNotNull(), kind.valid(part["match"])) & (
             score >= REPORTED_FROM)
-        return F.struct(end.alias("at"), F.when(good, F.concat(so_far["found"], span)).otherwise(so_far["found"]).alias("found"))
+        blank = F.repeat(F.lit(" "), F.least(end - start, F.lit(CONTEXT_CHARS)))
+        return F.struct(end.alias("at"), F.concat(before, blank).alias("before"), named.alias("named"),
+                        F.when(good, F.concat(so_far["found"], span)).otherwise(so_far["found"]).alias("found"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("named"),
+                       F.array().cast(_SPANS).alias("found"))
     parts = F.arrays_zip(pieces.alias("piece"), matches.alias("match"))
     return F.when(F.size(matches) > 0, F.aggregate(parts, nothing, step, lambda done: done["found"])).otherwise(
         F.array().cast(_SPANS))
