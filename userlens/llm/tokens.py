@@ -55,7 +55,7 @@ class WordEncoder:
         settings = json.loads(definition)
         model = settings["model"]
         self.library = Tokenizer.from_str(definition)
-        self.ids: dict[str, int] = model["vocab"]
+        self.packed_ids = {text: np.array([i], "<u4").tobytes() for text, i in model["vocab"].items()}
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         self.mark = model["end_of_word_suffix"] or ""
         self.letters = str.maketrans({chr(b): letter for b, letter in enumerate(byte_letters())})
@@ -63,7 +63,7 @@ class WordEncoder:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         split = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.word_pattern = regex.compile(split) if settings["normalizer"] == {"type": "Sequence", "normalizers": LOWERED} else None
-        self.texts = {i: t for t, i in self.ids.items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
+        self.texts = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
         self.known: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
@@ -96,24 +96,23 @@ class WordEncoder:
         bounds = [*range(len(letters)), len(letters) + len(self.mark)]
         letters += self.mark
         bounds = (self.join_long if len(bounds) > LONG_WORD else self.join)(letters, bounds)
-        return np.array([self.ids[letters[a:b]] for a, b in zip(bounds, bounds[1:])], "<u4").tobytes()
+        return b"".join([self.packed_ids[letters[a:b]] for a, b in zip(bounds, bounds[1:])])
 
     def join(self, word: str, bounds: list[int]) -> list[int]:
         """The boundaries that stay once all possible parts are joined, lowest rank first."""
-        never = len(self.ranks)
-
-        def rank(i: int) -> int:
-            """Of joining the parts on both sides of boundary ``i``."""
-            return self.ranks.get((word[bounds[i - 1]:bounds[i]], word[bounds[i]:bounds[i + 1]]), never)
-
-        ranks = [rank(i) for i in range(1, len(bounds) - 1)]  # ranks[i] belongs to boundary i + 1
+        rank_of, never = self.ranks.get, len(self.ranks)
+        parts = [word[a:b] for a, b in zip(bounds, bounds[1:])]
+        # Of joining the parts on both sides of each inner boundary; ranks[i] belongs to boundary i + 1.
+        ranks = [rank_of(pair, never) for pair in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < never:
             i = ranks.index(lowest)
             del ranks[i], bounds[i + 1]
+            first, end = bounds[i], bounds[i + 1]
+            joined = word[first:end]
             if i:
-                ranks[i - 1] = rank(i)
+                ranks[i - 1] = rank_of((word[bounds[i - 1]:first], joined), never)
             if i < len(ranks):
-                ranks[i] = rank(i + 1)
+                ranks[i] = rank_of((joined, word[end:bounds[i + 2]]), never)
         return bounds
 
     def join_long(self, word: str, bounds: list[int]) -> list[int]:
@@ -141,7 +140,8 @@ class WordEncoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts, a space between each two; unknown ids have none."""
-        return " ".join(self.texts[i] for i in ids.tolist() if i in self.texts)
+        texts = list(map(self.texts.get, ids.tolist()))
+        return " ".join(filter(None, texts) if None in texts else texts)
 
 
 @lru_cache(maxsize=2)
