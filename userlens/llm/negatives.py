@@ -197,7 +197,7 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, id_col: str = "vec_id", v
     finite = ~F.exists(vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     valid = rows.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & F.col(vector_col).isNotNull() & finite)
     as_read = [F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"),
-               F.col(vector_col).cast("array<double>").alias("vector")]
+               F.col(vector_col).alias("vector")]
     candidates = valid.select(*as_read)
     anchors = (valid.filter(is_anchor).select(*as_read).groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row"))
                .select("id", "row.*"))
