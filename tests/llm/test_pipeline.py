@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.cases import SCHEMA, no_documents, odd_documents
@@ -28,7 +29,7 @@ def test_run_returns_the_mix(spark, sf001):
 @pytest.mark.parametrize("place", range(len(corpus_pipeline.STAGES)))
 def test_stages_on_odd_rows_and_empty_tables(spark, sf001, place):
     stage = corpus_pipeline.STAGES[place][1]
-    columns = [c.split()[0] for c in SCHEMA.split(", ")]
-    kept = stage(spark, odd_documents(spark).select(columns), sf001)
-    assert kept.count() > 0
-    assert stage(spark, no_documents(spark).select(columns), sf001).collect() == []
+    docs = odd_documents(spark).withColumns({c: F.lit("clash") for c in ("domain", "kept_id", "found_id", "picked_id", "component_id")})
+    kept = stage(spark, docs, sf001)
+    assert kept.count() > 0 and set(docs.columns) == set(kept.columns)
+    assert stage(spark, no_documents(spark), sf001).collect() == []

@@ -35,6 +35,7 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -57,8 +58,8 @@ PARTS = 5
 BROADCAST_IDS = 1_000_000
 # Texts are hashed in blocks of about so many bytes, and of no more documents than 16 bits can number.
 BLOCK_BYTES, BLOCK_TEXTS = 4_000_000, 1 << 16
-# A shard of the model holds about so many entries (8 MB).
-SHARD_ENTRIES = 1 << 20
+# A shard of the model holds at most about so many entries (4 MB).
+SHARD_ENTRIES = 1 << 19
 
 LOW_BITS = np.uint64(0xFFFF)
 # What a byte counts in a word's hash, and by what each place in the word multiplies it (places repeat in longer words).
@@ -150,28 +151,31 @@ def _packed_model(shards: int):
 
 
 def _packed_texts(shards: int):
-    """Packs the words and pairs of (id, text) into (shard, block, ids, n); the first shard also gets the numbers of words."""
+    """Packs the words and pairs of (id, text) into (shard, block, texts); the first shard also gets the ids and numbers of words.
+
+    ``texts`` numbers the blocks of texts.  A task that runs again numbers its blocks as before.
+    """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _blocks(batches):
+        first = TaskContext.get().partitionId() << 32
+        for number, (ids, texts) in enumerate(_blocks(batches), first):
             text, words = rings(texts)
-            n = np.bincount(text, minlength=len(ids))
+            n = pa.array(np.bincount(text, minlength=len(ids)))
             entries = np.concatenate([words, pairs_of(words)]) & ~LOW_BITS | np.tile(text.astype(np.uint64), 2)
             for k, part in _shards(entries, shards):
                 if len(part) or k == 0:
-                    of = np.arange(len(ids)) if k == 0 else np.unique(part & LOW_BITS).astype(np.int64)
-                    part = part & ~LOW_BITS | np.searchsorted(of, (part & LOW_BITS).astype(np.int64)).astype(np.uint64)
-                    lists = [pa.ListArray.from_arrays([0, len(of)], a) for a in (ids.take(pa.array(of)), pa.array(n[of] * (k == 0)))]
-                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()]), *lists], ["shard", "block", "ids", "n"])
+                    lists = [pa.ListArray.from_arrays([0, len(a)], a) if k == 0 else pa.nulls(1, pa.list_(a.type)) for a in (ids, n)]
+                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()]), pa.array([number]), *lists],
+                                                     ["shard", "block", "texts", "ids", "n"])
     return packed
 
 
 def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, cost, n) from the rows of one shard: first the model's blocks, then those of texts."""
+    """One row of (texts, ids, n, costs) per block of texts, from the rows of one shard: first the model's blocks, then those of texts."""
     model, entries, costs = [], None, None
     for batch in batches:
-        for block, ids, n in zip(*(batch.column(c) for c in ("block", "ids", "n"))):
+        for i, (block, texts) in enumerate(zip(batch.column("block"), batch.column("texts"))):
             part = np.frombuffer(block.as_buffer(), np.uint64)
-            if not ids.is_valid:
+            if not texts.is_valid:
                 model.append(part.copy())
                 continue
             if entries is None:
@@ -180,8 +184,24 @@ def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 costs[-1], model = 0.0, []
             wanted = part >> np.uint64(16)
             at = np.searchsorted(entries, wanted)
-            cost = np.bincount((part & LOW_BITS).astype(np.int64), np.where(entries[at] == wanted, costs[at], 0.0), len(ids.values))
-            yield pa.RecordBatch.from_arrays([ids.values, pa.array(cost.astype(float)), n.values], ["id", "cost", "n"])
+            cost = np.bincount((part & LOW_BITS).astype(np.int64), np.where(entries[at] == wanted, costs[at], 0.0)).astype(float)
+            row = batch.slice(i, 1)
+            yield pa.RecordBatch.from_arrays([*(row.column(c) for c in ("texts", "ids", "n")), pa.ListArray.from_arrays([0, len(cost)], cost)],
+                                             ["texts", "ids", "n", "costs"])
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, cost, n) per text from the rows of :func:`_looked_up`, sorted by block and with the one that has the ids first."""
+    ids, n, total = None, None, None
+    for batch in batches:
+        for own_ids, own_n, costs in zip(*(batch.column(c) for c in ("ids", "n", "costs"))):
+            if own_ids.is_valid:
+                if ids is not None:
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(total), n], ["id", "cost", "n"])
+                ids, n, total = own_ids.values, own_n.values, np.zeros(len(own_ids.values))
+            total[:len(costs.values)] += costs.values.to_numpy()
+    if ids is not None:
+        yield pa.RecordBatch.from_arrays([ids, pa.array(total), n], ["id", "cost", "n"])
 
 
 def _discounts(counts: DataFrame) -> Column:
@@ -249,9 +269,8 @@ def _settings(spark: SparkSession, **settings: str):
 
 
 def packed_model(model: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """(shard, block) of a model of (entry, cost), and the number of shards."""
-    shards = max(model.count() // SHARD_ENTRIES, int(model.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    shards = 1 << (shards - 1).bit_length()
+    """(shard, block) of a model of (entry, cost), and the number of shards: a power of two that depends on the model's size alone."""
+    shards = 1 << (model.count() // SHARD_ENTRIES).bit_length()
     with _settings(model.sparkSession, spark__sql__execution__arrow__maxRecordsPerBatch=str(SHARD_ENTRIES)):
         return _stored(model.mapInArrow(_packed_model(shards), "shard int, block binary"), f"{folder}/packed"), shards
 
@@ -259,13 +278,17 @@ def packed_model(model: DataFrame, folder: str) -> tuple[DataFrame, int]:
 def text_costs(texts: DataFrame, packed: DataFrame, shards: int, folder: str) -> DataFrame:
     """(id, cost, n) of (id, text): what the model's entries add to the cost of a text, and its number of words."""
     spark, kind = texts.sparkSession, texts.schema["id"].dataType.simpleString()
-    packed = packed.select("shard", "block", F.lit(None).cast(f"array<{kind}>").alias("ids"), F.lit(None).cast("array<long>").alias("n"))
+    lists = f"ids array<{kind}>, n array<long>"
+    packed = packed.select("shard", "block", *[F.lit(None).cast(t).alias(c) for c, t in (
+        ("texts", "long"), ("ids", f"array<{kind}>"), ("n", "array<long>"))])
     part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
     with _settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch="64"):
         for k in range(PARTS):
-            wanted = texts.filter(part == k).mapInArrow(_packed_texts(shards), f"shard int, block binary, ids array<{kind}>, n array<long>")
-            _stored(packed.unionByName(wanted).repartitionById(shards, "shard").sortWithinPartitions(F.col("ids").isNotNull())
-                    .mapInArrow(_looked_up, f"id {kind}, cost double, n long")
+            wanted = texts.filter(part == k).mapInArrow(_packed_texts(shards), f"shard int, block binary, texts long, {lists}")
+            _stored(packed.unionByName(wanted).repartitionById(shards, "shard").sortWithinPartitions(F.col("texts").isNotNull())
+                    .mapInArrow(_looked_up, f"texts long, {lists}, costs array<double>")
+                    .repartition("texts").sortWithinPartitions("texts", F.col("ids").isNull())
+                    .mapInArrow(_summed, f"id {kind}, cost double, n long")
                     .groupBy("id").agg(F.sum("cost").alias("cost"), F.sum("n").alias("n")), f"{folder}/scores/part={k}")
     return spark.read.schema(f"id {kind}, cost double, n long").parquet(f"{folder}/scores")
 
@@ -280,6 +303,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     mark alone, so they read like average text and are kept.  Rows that repeat an id share the mean of
     their texts.  Documents of a language without held-out trusted text are all kept and
     their threshold is null; an empty table gives an empty result.
+    A lost task must find its rows in the same order again, as when ``docs`` is read from files.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "quality")
