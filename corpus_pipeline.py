@@ -2,6 +2,10 @@
 
 Each stage gets the documents that the stage before kept, written as Parquet
 and read again, so a lost executor never costs more than one stage.
+
+Every stage keeps the columns that it gets, whatever their names.  A null text counts as an
+empty one, and rows with the same id, or without one, share a fate.
+An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,8 +24,7 @@ from userlens.session import run_dir
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is in ``kept``; rows without an id can't be told apart and go if one of them does."""
-    return docs.alias("d").join(kept.select(F.col("doc_id").alias("kept_id")).distinct(),
-                                F.col("d.doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.alias("d").join(kept.select("doc_id").distinct().alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,15 +45,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    found = contaminated(docs, read(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.alias("d").join(found, F.col("d.doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    found = contaminated(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return docs.alias("d").join(found.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Brings text forms, languages and sources to their target weights; ``copies`` says how often to read a document."""
-    picked = mix(docs, CORPUS_WEIGHTS).groupBy(F.col("doc_id").alias("picked_id")).agg(
-        F.first("domain").alias("domain"), F.max("copies").alias("copies"))
-    return docs.alias("d").join(picked, F.col("d.doc_id").eqNullSafe(F.col("picked_id"))).select("d.*", "domain", "copies")
+    """Brings text forms, languages and sources to their target weights; ``copies`` says how often to read a document.
+
+    Where ``docs`` has a ``domain`` or ``copies`` of its own, as the output of an earlier run has, the new ones replace them.
+    """
+    picked = mix(docs, CORPUS_WEIGHTS).groupBy("doc_id").agg(F.first("domain").alias("domain"), F.max("copies").alias("copies"))
+    own = docs.drop("domain", "copies")
+    return (own.alias("d").join(picked.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")))
+            .select("d.*", "p.domain", "p.copies"))
 
 
 STAGES = [
