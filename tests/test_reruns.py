@@ -7,9 +7,11 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from userlens import jobs
-from userlens.plans import stored
+from userlens.functions.time import utc_date
+from userlens.plans import ingest, profiles, stored
 from userlens.session import job_dir
 
 
@@ -49,8 +51,25 @@ def test_erased_users_are_gone_from_the_ingested_table(spark, feed):
     before = jobs.ingest_activity(spark, feed).count()
     remaining = jobs.erase_deleted_users(spark, feed).count()
     folder = job_dir(spark, "ingest_activity", feed)
-    current = stored.VersionedTable(spark, f"{folder}/activity_clean").read()
+    current = stored.released_activity(spark, folder)
     log = stored.VersionedTable(spark, f"{folder}/erasure_log").read()
     assert current.count() == remaining < before
     assert log.groupBy().sum("n_events_removed").first()[0] == before - remaining
     assert current.join(log, "user_id").count() == 0
+    jobs.ingest_activity(spark, feed)
+    renewed = stored.released_activity(spark, folder)
+    assert renewed.count() == remaining and renewed.join(log, "user_id").count() == 0
+
+
+def test_merges_find_rows_that_arrive_after_their_day_was_merged(spark, odd):
+    """The first run gets a part of three days; then a merged day gets more rows, and an earlier and a later day appear."""
+    raw = spark.read.parquet(f"{odd}/profile_changes.parquet").withColumn("day", utc_date("received_at"))
+    days = [r.day for r in raw.groupBy("day").count().orderBy("count").collect()[-5:]]
+    whole = raw.filter(F.col("day").isin(days))
+    first = whole.filter((F.col("day") > min(days)) & (F.col("day") < max(days)) & (F.col("change_id") % 2 == 0))
+    work = tempfile.mkdtemp(prefix="run-")
+    for replay, recomputed in [(stored.replay_profile_batches, profiles.current_profiles), (stored.replay_history_batches, profiles.profile_history)]:
+        for feed in (first, whole, whole):
+            feed = feed.drop("day")
+            assert _rows(replay(feed, work)) == _rows(recomputed(ingest.accepted_changes(feed)))
+    assert len(stored.VersionedTable(spark, f"{work}/profile_state").versions()) == 3 + 5

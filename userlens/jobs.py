@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userlens.plans import (accounts, activity, approx, engagement, identity, ingest, models, profile_reports,
-                            profiles, referrals, sessions, similarity, stored)
+from userlens.plans import (access, accounts, activity, approx, devices, engagement, identity, ingest, interests, models,
+                            persons, profile_reports, profiles, referrals, refunds, sessions, similarity, snapshots, stored)
 from userlens.session import job_dir
 from userlens.sources import read_accounts, read_activity, read_profile_changes
 from userlens.streaming import aggregates as stream_aggregates
@@ -497,3 +497,43 @@ def section_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 def session_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 50 most common three-step section paths in client sessions."""
     return sessions.session_paths(_clean_events(spark, base_dir, "activity_id", "kind", "path", "session_id", "ts"))
+
+
+def refund_abuse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users whose refunds exceed half of their purchases within 30 days."""
+    return refunds.refund_abuse(_clean_events(spark, base_dir, "amount", "kind", "ts", "user_id"))
+
+
+def monthly_user_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known of every account at each month's end."""
+    return snapshots.monthly_user_snapshots(
+        read_accounts(spark, base_dir),
+        _accepted(spark, base_dir, "change_id", "changed_at", "country", "op", "received_at", "user_id", dedup=False),
+        _clean_events(spark, base_dir, "amount", "kind", "received_at", "ts", "user_id"))
+
+
+def subject_access_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything held about each user, written to a table laid out by user; return it read back."""
+    records = access.user_records(accounts=read_accounts(spark, base_dir), profile_changes=read_profile_changes(spark, base_dir),
+                                  activity=read_activity(spark, base_dir))
+    return access.write_access_export(records, job_dir(spark, "subject_access_export", base_dir))
+
+
+def person_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile per person: all user ids of an identity cluster merged, with combined activity."""
+    return persons.person_profiles(identity_clusters(spark, base_dir), _normalized(spark, base_dir), user_activity_summary(spark, base_dir))
+
+
+def cluster_profile_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members of one identity cluster whose profiles disagree on country or birth date."""
+    return persons.cluster_profile_conflicts(identity_clusters(spark, base_dir), _normalized(spark, base_dir))
+
+
+def user_section_interests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's interest in site sections, recent views counting more."""
+    return interests.user_section_interests(_clean_events(spark, base_dir, "kind", "path", "ts", "user_id"))
+
+
+def simultaneous_device_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of a user's visits on two devices at the same time."""
+    return devices.simultaneous_device_use(_clean_events(spark, base_dir, "device", "session_id", "ts", "user_id", dedup=False))

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 _PREFIX = "v="
 _MARKER = "_SUCCESS"
+_NOTE = "_note"
 
 
 class VersionedTable:
@@ -83,6 +84,25 @@ class VersionedTable:
             writer.parquet(self.path(version))
         return version
 
+    def note(self, version: int, text: str) -> None:
+        """Leave a short text with a committed version; readers of the table don't see it."""
+        fs, jvm = self._fs()
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path(version)}/{_NOTE}"), True)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def notes(self) -> list[str]:
+        """The notes of all committed versions that have one, in the order of the versions."""
+        fs, jvm = self._fs()
+        found = []
+        for version in self.versions():
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.path(version)}/{_NOTE}")
+            if fs.exists(path):
+                stream = fs.open(path)
+                found.append(bytes(stream.readAllBytes()).decode())
+                stream.close()
+        return found
+
 
 class AppendLog:
     """An append-only table: one folder per batch, readers see committed batches only.

@@ -9,6 +9,9 @@ order-independent, the final table equals a recomputation over all input.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,18 +22,33 @@ from userlens.plans import ingest, profiles, sql
 from userlens.sources import schemas
 
 ARRIVAL_DATE = "arrival_date"
+# Beside the clean events: those that readers get after an erasure, and the users whose events were removed.
+RELEASED, ERASURE_LOG = "activity_released", "erasure_log"
 
 
 def write_clean_activity(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the clean event table and its quarantine; return both as read back."""
+    """Write the clean event table and its quarantine; return both as read back.
+
+    After an erasure, the events released to readers are renewed too, again without those of erased users.
+    """
     spark = raw.sparkSession
     clean = VersionedTable(spark, f"{out_dir}/activity_clean")
     quarantine = VersionedTable(spark, f"{out_dir}/activity_quarantine")
     clean.commit(ingest.clean_activity(raw))
     quarantine.commit(ingest.quarantined_activity(raw))
+    erased = VersionedTable(spark, f"{out_dir}/{ERASURE_LOG}").read()
+    if erased is not None:
+        released = clean.read().join(erased.select("user_id"), "user_id", "left_anti")
+        VersionedTable(spark, f"{out_dir}/{RELEASED}").commit(released.select(*ingest.ACTIVITY_COLUMNS))
     return clean.read(), quarantine.read()
 
 
+def released_activity(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The ingested events that reports may use: without those of erased users once there was an erasure."""
+    released = VersionedTable(spark, f"{out_dir}/{RELEASED}").read()
+    return VersionedTable(spark, f"{out_dir}/activity_clean").read() if released is None else released
+
+
 def write_clean_changes(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the clean change table and its quarantine; return both as read back."""
     spark = raw.sparkSession
@@ -46,12 +64,20 @@ def stage_arrival_batches(raw: DataFrame, folder: str) -> list:
 
     In production each day's delivery already arrives as its own folder;
     this turns a single feed file into that layout so batches can be read
-    with partition pruning.  The date list is one value per day.
+    with partition pruning.
     """
-    raw.withColumn(ARRIVAL_DATE, utc_date("received_at")).write.mode("overwrite") \
-        .partitionBy(ARRIVAL_DATE).parquet(folder)
-    dates = raw.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect()
-    return [r.d for r in dates]
+    raw.withColumn(ARRIVAL_DATE, utc_date("received_at")).write.partitionBy(ARRIVAL_DATE).parquet(folder)
+    return list(arrival_contents(raw))
+
+
+def arrival_contents(raw: DataFrame) -> dict:
+    """Per UTC arrival date, in order, its number of rows and the sum of their hashes: a change to a day's rows changes it.
+
+    That is one short text per day, however many rows there are.
+    """
+    days = raw.groupBy(utc_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*raw.columns).cast("decimal(20,0)")).alias("hashes"))
+    return {r.day: f"{r.n}:{r.hashes}" for r in days.orderBy("day").collect()}
 
 
 def read_arrival_batch(spark: SparkSession, folder: str, day) -> DataFrame:
@@ -74,20 +100,33 @@ def merge_profile_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return profiles.latest_changes(merged)
 
 
+def _merge_arrivals(raw: DataFrame, work: str, store: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
+    """Merge every arrival day that the stored table lacks, or knows with other rows; return the table.
+
+    Each version notes the day that it merged and what the day held.  Rows that
+    arrive for a day after it was merged, and days before the last one merged, are therefore found by the next run.
+    A day that was merged but not noted, because the run stopped, is merged again, which changes nothing.
+    """
+    contents = arrival_contents(raw)
+    merged = dict(note.split(" ") for note in store.notes())
+    pending = [day for day, content in contents.items() if merged.get(day.isoformat()) != content]
+    if pending:
+        staged = f"{work}/arrivals/{uuid.uuid4().hex}"
+        stage_arrival_batches(raw.filter(utc_date("received_at").isin(pending)), staged)
+    version = store.latest() or 0
+    for day in pending:
+        state = store.read(version) if version else None
+        version = store.commit(merge(state, read_arrival_batch(raw.sparkSession, staged, day)), version + 1)
+        store.note(version, f"{day.isoformat()} {contents[day]}")
+    return store.read(version) if version else None
+
+
 def replay_profile_batches(raw: DataFrame, work: str) -> DataFrame:
-    """Apply every daily arrival batch in date order; return the final stored profile table."""
-    spark = raw.sparkSession
-    staged = f"{work}/arrivals"
-    days = stage_arrival_batches(raw, staged)
-    store = VersionedTable(spark, f"{work}/profile_state", schema=schemas.PROFILE_CHANGES)
-    for version, day in enumerate(days, start=1):
-        if store.is_committed(version):
-            continue
-        state = store.read(version - 1) if version > 1 else None
-        store.commit(merge_profile_batch(state, read_arrival_batch(spark, staged, day)), version)
-    final = store.read(len(days)) if days else None
+    """Apply every daily arrival batch that is new or changed, in date order; return the final stored profile table."""
+    store = VersionedTable(raw.sparkSession, f"{work}/profile_state", schema=schemas.PROFILE_CHANGES)
+    final = _merge_arrivals(raw, work, store, merge_profile_batch)
     if final is None:
-        return spark.createDataFrame([], profiles.current_profiles(ingest.accepted_changes(raw)).schema)
+        return raw.sparkSession.createDataFrame([], profiles.current_profiles(ingest.accepted_changes(raw)).schema)
     return profiles.profiles_from_latest(final)
 
 
@@ -123,17 +162,9 @@ def merge_history_batch(history: DataFrame | None, batch: DataFrame) -> DataFram
 
 
 def replay_history_batches(raw: DataFrame, work: str) -> DataFrame:
-    """Apply every daily arrival batch to the version history; return the final table."""
-    spark = raw.sparkSession
-    staged = f"{work}/arrivals"
-    days = stage_arrival_batches(raw, staged)
-    store = VersionedTable(spark, f"{work}/profile_history", schema=HISTORY_SCHEMA)
-    for version, day in enumerate(days, start=1):
-        if store.is_committed(version):
-            continue
-        history = store.read(version - 1) if version > 1 else None
-        store.commit(merge_history_batch(history, read_arrival_batch(spark, staged, day)), version)
-    final = store.read(len(days)) if days else None
+    """Apply every daily arrival batch that is new or changed to the version history; return the final table."""
+    store = VersionedTable(raw.sparkSession, f"{work}/profile_history", schema=HISTORY_SCHEMA)
+    final = _merge_arrivals(raw, work, store, merge_history_batch)
     if final is None:
         return profiles.profile_history(ingest.accepted_changes(raw))
     return final.select(*profiles.HISTORY_COLUMNS)
@@ -166,11 +197,11 @@ def read_export(spark: SparkSession, root: str, schema) -> DataFrame | None:
 
 
 def erase_users(raw: DataFrame, deleted: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Give the clean event table a next version without deleted users' events, and log the removals.
+    """Release the clean events without those of deleted users, and log the removals.
 
-    ``out_dir`` is the folder that :func:`write_clean_activity` writes to.  The
-    raw feed is cleaned again, so the result holds whatever version was there.
-    Older versions stay on disk until the storage's own retention removes them.
+    ``out_dir`` is the folder that :func:`write_clean_activity` writes to, which from
+    then on leaves the same users out of what it releases.  Readers use :func:`released_activity`.
+    Other versions stay on disk until the storage's own retention removes them.
 
     Returns (remaining events, erasure log) as read back.  Anonymous events
     never match a deleted user and stay.
@@ -182,8 +213,8 @@ def erase_users(raw: DataFrame, deleted: DataFrame, out_dir: str) -> tuple[DataF
         F.count(F.lit(1)).alias("n_removed"))
     log = (erased.join(removed, "user_id", "left")
            .select("user_id", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_events_removed")))
-    kept_store = VersionedTable(spark, f"{out_dir}/activity_clean")
-    log_store = VersionedTable(spark, f"{out_dir}/erasure_log")
+    kept_store = VersionedTable(spark, f"{out_dir}/{RELEASED}")
+    log_store = VersionedTable(spark, f"{out_dir}/{ERASURE_LOG}")
     kept_store.commit(remaining)
     log_store.commit(log)
     return kept_store.read(), log_store.read()
