@@ -25,6 +25,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from userlens.session import work_dir
 
 RUN_WORDS = 25
 SENTENCE_WORDS = 20
+# Bits of the largest filter of repeated hashes.
+MOST_BITS = 1 << 27
 # Odd numbers, one per hash.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
@@ -41,30 +44,43 @@ _WORD = re.compile(r"\S+\s*")
 CUT_REACH = 2
 
 
-def cuts(sentence: str, most: int) -> list[int]:
-    """Where the parts of a long sentence start: places that the words around them choose, or after ``most`` words without one."""
-    order = np.array([-1] * CUT_REACH + [*map(xxhash.xxh32_intdigest, sentence.lower().split())] + [-1] * CUT_REACH, np.int64)
+def cuts(long_sentences: list[str], most: int) -> list[list[int]]:
+    """Where the parts of each long sentence start: places that the words around them choose, or after ``most`` words without one."""
+    between = [-1] * CUT_REACH
+    hashes, firsts = [*between], []
+    for sentence in long_sentences:
+        firsts.append(len(hashes))
+        hashes += map(xxhash.xxh32_intdigest, sentence.lower().split())
+        hashes += between
+    order = np.array(hashes, np.int64)
     n = len(order) - 2 * CUT_REACH
-    smallest = np.ones(n, bool)
+    smallest = np.ones(max(n, 0), bool)
     for k in range(2 * CUT_REACH + 1):
         if k != CUT_REACH:
             smallest &= order[CUT_REACH:CUT_REACH + n] < order[k:k + n]
-    starts = [0]
-    for place in (*(np.flatnonzero(smallest) + 1).tolist(), n):
-        starts += [*range(starts[-1] + most, place, most), place]
-    return starts[:-1]
+    chosen = np.flatnonzero(smallest) + CUT_REACH + 1
+    out = []
+    for first, end in zip(firsts, [*firsts[1:], len(order)]):
+        starts = [0]
+        places = chosen[slice(*np.searchsorted(chosen, (first + 1, end)))] - first
+        for place in (*places.tolist(), end - CUT_REACH - first):
+            starts += [*range(starts[-1] + most, place, most), place]
+        out.append(starts[:-1])
+    return out
 
 
 def sentences(text: str, sentence_words: int) -> tuple[list[str], list[int]]:
     """The consecutive pieces of a text, which joined give it back, and their numbers of words."""
-    pieces, sizes, at = [], [], 0
-    for end in (*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)):
-        piece, at = text[at:end], end
-        count = len(piece.split())
+    ends = [0, *(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]
+    whole = [text[a:b] for a, b in zip(ends, ends[1:])]
+    counts = [len(piece.split()) for piece in whole]
+    parts_of = iter(cuts([piece for piece, count in zip(whole, counts) if count > sentence_words], sentence_words))
+    pieces, sizes = [], []
+    for piece, count in zip(whole, counts):
         if count > sentence_words:
             words = _WORD.findall(piece)
             lead = len(piece) - sum(map(len, words))
-            starts = cuts(piece, sentence_words)
+            starts = next(parts_of)
             for i, end_of_part in zip(starts, [*starts[1:], count]):
                 part = words[i:end_of_part]
                 pieces.append((piece[:lead] if i == 0 else "") + "".join(part))
@@ -127,8 +143,32 @@ def repeated_inside(hashes: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return again
 
 
-def _run_batches(batches: Iterator[pa.RecordBatch], run_words: int, sentence_words: int) -> Iterator[pa.RecordBatch]:
-    """(id, h1, h2, first, end, again) of the runs; ``again`` marks repeats inside a text."""
+def bits_of(repeated: DataFrame) -> np.ndarray:
+    """A Bloom filter of the hashes in ``repeated``: 16 bits for each of them, of which it sets two, and 16 MB at most.
+
+    A filter of that size still rules most runs out at 100 million hashes; beyond, it rules out fewer, but never a repeated one.
+    """
+    bits = min(max(1 << (16 * repeated.count() - 1).bit_length(), 64), MOST_BITS)
+    place = F.explode(F.array(*[F.col(c).bitwiseAND(F.lit(bits - 1)) for c in ("h1", "h2")]))
+    words = (repeated.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(F.lit(63)).cast("int"))).alias("set"))).toArrow()
+    out = np.zeros(bits // 64, np.uint64)
+    out[words.column("word").to_numpy()] = words.column("set").to_numpy().view(np.uint64)
+    return out
+
+
+def maybe_in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Marks the hashes that the filter doesn't rule out."""
+    places = hashes & np.uint64(64 * len(bits) - 1)
+    return ((bits[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1)).all(axis=1)
+
+
+def _run_batches(batches: Iterator[pa.RecordBatch], run_words: int, sentence_words: int,
+                 wanted: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """(id, h1, h2, first, end, again) of the runs; ``again`` marks repeats inside a text.
+
+    With a filter, only those are returned that it lets through, and repeats inside a text.
+    """
     for batch in batches:
         rows, parts, size = [], [], 0
         for i, text in enumerate(batch.column(1)):
@@ -136,9 +176,12 @@ def _run_batches(batches: Iterator[pa.RecordBatch], run_words: int, sentence_wor
             spans = np.array(runs(sizes, run_words) if len(sizes) > 1 else [], np.int64).reshape(-1, 2)
             if len(spans):
                 hashes = run_hashes(pieces, spans)
+                again = repeated_inside(hashes, spans)
+                if wanted is not None:
+                    kept = again | maybe_in(wanted.value, hashes)
+                    hashes, spans, again = hashes[kept], spans[kept], again[kept]
                 rows.append(np.full(len(spans), i))
-                parts.append((hashes[:, 0].view(np.int64), hashes[:, 1].view(np.int64), *spans.T.astype(np.int32),
-                              repeated_inside(hashes, spans)))
+                parts.append((*(np.ascontiguousarray(h).view(np.int64) for h in hashes.T), *spans.T.astype(np.int32), again))
                 size += len(spans)
             if parts and (size > 50_000 or i == batch.num_rows - 1):
                 yield pa.RecordBatch.from_arrays(
@@ -181,7 +224,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     work_dir(docs.sparkSession)
     repeated = (found.filter("not again").groupBy("h1", "h2").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
                 .filter("n > 1 and keep_id is not null").select("h1", "h2", "keep_id").checkpoint())
-    covered = (found.join(repeated, ["h1", "h2"], "left").filter("again or id > keep_id or (id is null and keep_id is not null)")
+    # Under a tenth of all runs repeat: the others are ruled out before anything is shuffled.
+    wanted = docs.sparkSession.sparkContext.broadcast(bits_of(repeated))
+    maybe = rows.mapInArrow(partial(_run_batches, run_words=run_words, sentence_words=sentence_words, wanted=wanted), found.schema)
+    covered = (maybe.join(repeated, ["h1", "h2"], "left").filter("again or id > keep_id or (id is null and keep_id is not null)")
                .groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("repeated")))
     joined = rows.alias("d").join(covered.alias("c"), F.col("d.id").eqNullSafe(F.col("c.id")), "left").select(
         "d.id", "d.text", "c.repeated")
