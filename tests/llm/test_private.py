@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,12 @@ def test_context_holds_for_a_whole_list(spark):
 def test_odd_rows_and_empty_table(spark):
     assert find_private_data(odd_documents(spark)).filter(F.size("email") == 0).count() == 11
     assert find_private_data(no_documents(spark)).collect() == []
+
+
+def test_a_text_with_very_many_addresses_takes_time_in_proportion(spark):
+    """The addresses are made up.  Copying all earlier spans for each new one took a minute for 40,000."""
+    n = 100_000
+    started = time.monotonic()
+    row = find_private_data(documents(spark, "a@example.org " * n)).select(F.size("email").alias("n"), F.element_at("email", -1).alias("last")).first()
+    assert (row.n, row.last.start, row.last.end) == (n, 14 * (n - 1), 14 * n - 1)
+    assert time.monotonic() - started < 60

@@ -95,10 +95,12 @@ MORE_KINDS = (
          lambda m: ~m.rlike("^(000|666|9)|-00-|-0000$"), 0.3, r"\bssn\b|social security", "[0-9]-[0-9]{2}-[0-9]"),
 )
 _SPANS = "array<struct<start:int,end:int,score:double>>"
+# Matches are judged in blocks of so many: each step copies what its block has found, not all that the text has.
+_BLOCK = 256
 
 
-def _spans(kind: Kind, pieces: Column, matches: Column) -> Column:
-    """The confirmed spans of one kind, in order, from the alternating pieces and matches of a text."""
+def _spans(kind: Kind, parts: Column) -> Column:
+    """The confirmed spans of one kind, in order, from a text's alternating pieces and matches."""
     def step(so_far: Column, part: Column) -> Column:
         start = so_far["at"] + F.length(part["piece"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
@@ -110,14 +112,20 @@ def _spans(kind: Kind, pieces: Column, matches: Column) -> Column:
         good = part["match"].isNotNull() & F.when(part["match"].isNotNull(), kind.valid(part["match"])) & (
             score >= REPORTED_FROM)
         blank = F.repeat(F.lit(" "), F.least(end - start, F.lit(CONTEXT_CHARS)))
-        return F.struct(end.alias("at"), F.concat(before, blank).alias("before"), named.alias("named"),
-                        F.when(good, F.concat(so_far["found"], span)).otherwise(so_far["found"]).alias("found"))
+        return state(end, F.concat(before, blank), named, F.when(good, F.concat(so_far["found"], span)).otherwise(so_far["found"]))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("named"),
-                       F.array().cast(_SPANS).alias("found"))
-    parts = F.arrays_zip(pieces.alias("piece"), matches.alias("match"))
-    return F.when(F.size(matches) > 0, F.aggregate(parts, nothing, step, lambda done: done["found"])).otherwise(
-        F.array().cast(_SPANS))
+    def state(at: Column, before: Column, named: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), before.alias("before"), named.alias("named"), found.alias("found"))
+
+    def block(so_far: Column, number: Column) -> Column:
+        return F.aggregate(F.slice(parts, number * _BLOCK + 1, F.lit(_BLOCK)), state(so_far["at"], so_far["before"], so_far["named"], none), step,
+                           lambda done: state(done["at"], done["before"], done["named"], F.concat(so_far["found"], done["found"])))
+
+    none = F.array().cast(_SPANS)
+    blocks = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / _BLOCK).cast("int"))
+    found = F.aggregate(blocks, state(F.lit(0), F.lit(""), F.lit(False), none), block, lambda done: done["found"])
+    # A text without a match is one piece.
+    return F.when(F.size(parts) > 1, found).otherwise(none)
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -130,11 +138,10 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for itself, and an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.select("id", *[c for k in kinds for c in (
-        F.when(F.col("text").rlike(k.needs), F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0))).alias(f"m_{k.name}"),
-        F.when(F.col("text").rlike(k.needs), F.split("text", k.pattern, -1)).alias(f"p_{k.name}"))])
-    return rows.select(F.col("id").alias(id_col), *[
-        _spans(k, F.col(f"p_{k.name}"), F.col(f"m_{k.name}")).alias(k.name) for k in kinds])
+    parts = lambda k: F.arrays_zip(F.split("text", k.pattern, -1).alias("piece"),
+                                   F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0)).alias("match"))
+    rows = rows.select("id", *[F.when(F.col("text").rlike(k.needs), parts(k)).alias(f"parts_{k.name}") for k in kinds])
+    return rows.select(F.col("id").alias(id_col), *[_spans(k, F.col(f"parts_{k.name}")).alias(k.name) for k in kinds])
 
 
 def document_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
