@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import random
 
 from tests.llm.cases import documents, no_documents, odd_documents
+from userlens.llm import passages
 from userlens.llm.passages import documents_without_repeated_passages, remove_repeated_passages, runs, sentences
 
 
@@ -75,3 +77,12 @@ def test_odd_rows_and_empty_table(spark):
     assert rows[1].text is None and rows[2].text == "" and len(rows) == 10
     assert rows[6].removed_sentences == 0 and rows[7].text.strip() == "More."
     assert remove_repeated_passages(no_documents(spark)).collect() == []
+
+
+def test_filter_lets_all_repeated_hashes_through(spark):
+    draw = np.random.default_rng(6)
+    hashes = draw.integers(-2**63, 2**63, (3000, 2))
+    repeated = spark.createDataFrame(hashes[:1000].tolist(), "h1 long, h2 long")
+    maybe = passages.maybe_in(passages.bits_of(repeated), hashes.view(np.uint64))
+    assert maybe[:1000].all() and maybe[1000:].mean() < 0.05
+    assert not passages.maybe_in(passages.bits_of(repeated.limit(0)), hashes.view(np.uint64)).any()
