@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from userlens.operators.store import VersionedTable
 from userlens.plans.ingest import ACTIVITY_COLUMNS, CHANGE_COLUMNS
+from userlens.sources import schemas
 
 FOLDER = "user_folder"
 FOLDERS = 64
@@ -24,6 +26,11 @@ SOURCES = {
     "activity": ("event", "activity_id", "ts", [c for c in ACTIVITY_COLUMNS if c not in ("user_id", "activity_id", "ts")]),
 }
 KEY = ["user_id", "source", "record_id", "happened_at"]
+_TABLES = {"accounts": schemas.ACCOUNTS, "profile_changes": schemas.PROFILE_CHANGES, "activity": schemas.ACTIVITY}
+EXPORT_SCHEMA = T.StructType([
+    *[T.StructField(name, kind) for name, kind in zip(KEY, (T.LongType(), T.StringType(), T.LongType(), T.TimestampType()))],
+    *[T.StructField(own, T.StructType([_TABLES[source][c] for c in rest])) for source, (own, _, _, rest) in SOURCES.items()],
+    T.StructField(FOLDER, T.IntegerType())])
 
 
 def _folder(user_id: Column) -> Column:
@@ -50,14 +57,14 @@ def write_access_export(records: DataFrame, root: str) -> DataFrame:
     """Write the records as the next version of the export table and return it as read back."""
     laid_out = records.withColumn(FOLDER, _folder(F.col("user_id")))
     order = [FOLDER, "user_id", "source", "record_id"]
-    store = VersionedTable(records.sparkSession, root, partition_by=[FOLDER])
+    store = VersionedTable(records.sparkSession, root, schema=EXPORT_SCHEMA, partition_by=[FOLDER])
     version = store.commit(laid_out.repartitionByRange(*order).sortWithinPartitions(*order))
     return store.read(version).select(*records.columns)
 
 
 def records_of(spark: SparkSession, root: str, user_id: int) -> DataFrame:
     """What the newest export holds about one user, read from that user's folder alone."""
-    table = VersionedTable(spark, root, partition_by=[FOLDER]).read()
+    table = VersionedTable(spark, root, schema=EXPORT_SCHEMA, partition_by=[FOLDER]).read()
     return table.filter((F.col(FOLDER) == _folder(F.lit(user_id))) & (F.col("user_id") == user_id)).drop(FOLDER)
 
 
