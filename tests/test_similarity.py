@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from userlens import jobs
@@ -54,3 +56,17 @@ def test_hot_identical_sets_and_ties(spark):
     rows += [(200, ["a", "d", "e", "f"]), (201, ["d", "e", "f"]), (202, ["q", "r", "s"]), (203, ["q", "r"])]
     normalized = spark.createDataFrame(rows, "user_id long, tags array<string>")
     _check(similarity.similar_users_by_tags(normalized), rows)
+
+
+def test_sets_of_three_to_sixty_tags(spark):
+    # Made-up profiles: groups that share most tags, common tags that everybody may have, and lone large sets.
+    draw = random.Random(3)
+    tags = [f"t{i:03}" for i in range(400)]
+    rows = []
+    for group in range(30):
+        core = draw.sample(tags, draw.choice([3, 7, 8, 9, 12, 32, 60]))
+        for _ in range(draw.choice([1, 3, 9])):
+            own = set(draw.sample(core, max(3, len(core) - draw.randrange(4)))) | set(draw.sample(tags[:10], draw.randrange(3)))
+            rows.append((len(rows) * 7 % 1009, sorted(own)))
+    rows += [(2000 + i, rows[5][1]) for i in range(20)] + [(3000, ["u1", "u2", "u3"]), (3001, [f"v{i:02}" for i in range(40)])]
+    _check(similarity.similar_users_by_tags(spark.createDataFrame(rows, "user_id long, tags array<string>")), rows)
