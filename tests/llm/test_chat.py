@@ -15,21 +15,24 @@ RECORDS = [
     {"prompt": "Hi", "response": "Hello"},
     {"instruction": "Add", "input": "1 2", "output": "3"},
     {"instruction": "Add", "input": None, "output": "3"},
+    {"instruction": "Add", "output": "3", "source": {"name": "x"}},
+    {"id": 7, "messages": [{"role": "user", "content": "Hi", "name": "Ann"}, {"role": "assistant", "content": "Hello"}]},
+    {"prompt": "Hi", "completion": "Hello", "score": 3},
     {"prompt": "Hi", "score": 3},
     {"messages": []},
 ]
 WANT = [
     [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello")], [("user", "Hi"), ("assistant", "Hello")],
-    [("user", "Hi"), ("assistant", "Hello")], [("user", "Add\n\n1 2"), ("assistant", "3")], [("user", "Add"), ("assistant", "3")]]
+    [("user", "Hi"), ("assistant", "Hello")], [("user", "Add\n\n1 2"), ("assistant", "3")], [("user", "Add"), ("assistant", "3")],
+    [("user", "Add"), ("assistant", "3")], [("user", "Hi"), ("assistant", "Hello")], [("user", "Hi"), ("assistant", "Hello")], [], []]
 
 
 def test_layouts_give_the_same_turns(spark):
     rows = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(RECORDS)], "chat long, record string")
     turns = canonical_turns(rows.withColumn("record", F.parse_json("record")), "chat", "record")
-    chats = {r.chat: [tuple(t) for t in r.turns] for r in
-             format_chats(turns, "chat").select("chat", read_turns(F.col("formatted")).alias("turns")).collect()}
-    assert [chats.get(i) for i in range(len(WANT))] == WANT
-    assert {r.chat for r in turns.filter("role is null").collect()} == {5, 6}
+    chats = {r.chat: r for r in format_chats(turns, "chat").withColumn("turns", read_turns(F.col("formatted"))).collect()}
+    assert [[tuple(t) for t in chats[i].turns] for i in range(len(RECORDS))] == WANT
+    assert [i for i in chats if chats[i].n_unmapped] == [i for i in chats if not chats[i].turns]
 
 
 def test_texts_survive_control_strings(spark):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
+import pytest
 
 from tests.llm.cases import documents, no_documents, odd_documents
-from userlens.llm.contamination import aligned_share, contaminated, document_contamination
+from userlens.llm.contamination import SHORTEST, aligned_share, contaminated, document_contamination, item_masks, masked_hashes
 
 
 def words(draw: random.Random, n: int) -> list[str]:
@@ -24,7 +26,17 @@ def test_items_are_found_with_every_fifth_word_replaced(spark):
     bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in contaminated(documents(spark, *texts), bench).collect()}
     # Half of the two longest items is still more than a full window of words.
-    assert got == {(i + 1, i) for i in range(5)} | {(i + 8, i) for i in range(5)} | {(18, 3), (19, 4)}
+    assert got == {(i + 1, i) for i in range(6)} | {(i + 8, i) for i in range(6)} | {(18, 3), (19, 4)}
+
+
+@pytest.mark.parametrize("n", range(SHORTEST, 17))
+def test_masks_find_items_whichever_fifth_of_the_words_is_replaced(n):
+    item = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    known = set(zip(*(x.tolist() for x in masked_hashes(item, item_masks(n)))))
+    for places in itertools.combinations(range(n), n // 5):
+        changed = item.copy()
+        changed[list(places)] += np.uint64(1)
+        assert known & set(zip(*(x.tolist() for x in masked_hashes(changed, item_masks(n))))), places
 
 
 def test_corpus_matches_a_search_for_whole_items(spark, sf001):

@@ -52,3 +52,15 @@ def test_tags_overlaps_and_odd_rows(spark):
     rows = {r.doc_id: r for r in scan_licenses(odd_documents(spark)).collect()}
     assert rows[1].n_words == 0 and rows[1].first_word is None and rows[6].n_words == 80_000
     assert scan_licenses(no_documents(spark)).collect() == []
+
+
+def test_names_and_notices(spark):
+    want = {"Released under the MIT License.": "mit", "Text: CC BY 4.0": "cc-by", "Licensed under the GNU GPL v2": "gpl",
+            "GNU Affero General Public License": "agpl", "ISC License": "isc", "Boost Software License - Version 1.0": "boost",
+            "This work is CC BY-SA 3.0": "cc-by-sa", "BSD 3-Clause License": "bsd", "LGPLv3 or later": "lgpl",
+            "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa", "Mozilla Public License, v. 2.0": "mpl-2.0",
+            "This program is free software: you can redistribute it under the terms of the\nGNU General Public License": "gpl",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc",
+            "We commit to the public; his general license was mit.": "", "The gnu ran past a boost of rain.": ""}
+    got = {r.doc_id: r.labels for r in scan_licenses(documents(spark, *want)).collect()}
+    assert [got[i] for i in range(1, len(want) + 1)] == list(want.values())

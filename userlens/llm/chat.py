@@ -4,6 +4,8 @@ Chat data comes in many layouts: prompt and response, instruction with input
 and output, lists of messages, or one row per turn.  A record's layout is
 recognised by a fingerprint, the hash of its nested field paths, and the
 fingerprint selects a declarative mapping to canonical turns (role, text).
+A record with further fields, or without optional ones, has another fingerprint;
+it takes the first mapping whose necessary fields it has.
 
 The formatted text marks every turn.  Control strings inside texts, those of
 this template and of other common ones, get a backslash after their first
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +31,11 @@ _TURNS = "array<struct<role:string,text:string>>"
 
 @dataclass(frozen=True)
 class Layout:
-    """A record layout: an example with all its fields, and the mapping of such a record to canonical turns."""
+    """A record layout: an example with all its fields, those it can't do without, and its mapping to canonical turns."""
 
     name: str
     example: str
+    needs: tuple[str, ...]
     turns: Callable[[Column], Column]
 
 
@@ -57,12 +61,17 @@ def single_turn(role: str, text: str) -> Callable[[Column], Column]:
 
 
 LAYOUTS = (
-    Layout("turn rows", '{"role": "", "text": ""}', single_turn("$.role", "$.text")),
-    Layout("messages", '{"messages": [{"role": "", "content": ""}]}', listed_turns("$.messages", "role", "content")),
-    Layout("speakers", '{"conversations": [{"from": "", "value": ""}]}', listed_turns("$.conversations", "from", "value")),
-    Layout("prompt", '{"prompt": "", "response": ""}', fixed_turns(("user", ["$.prompt"]), ("assistant", ["$.response"]))),
-    Layout("instruction", '{"instruction": "", "input": "", "output": ""}',
+    Layout("messages", '{"messages": [{"role": "", "content": ""}]}', ("$.messages[0].role", "$.messages[0].content"),
+           listed_turns("$.messages", "role", "content")),
+    Layout("speakers", '{"conversations": [{"from": "", "value": ""}]}', ("$.conversations[0].from", "$.conversations[0].value"),
+           listed_turns("$.conversations", "from", "value")),
+    Layout("prompt", '{"prompt": "", "response": ""}', ("$.prompt", "$.response"),
+           fixed_turns(("user", ["$.prompt"]), ("assistant", ["$.response"]))),
+    Layout("completion", '{"prompt": "", "completion": ""}', ("$.prompt", "$.completion"),
+           fixed_turns(("user", ["$.prompt"]), ("assistant", ["$.completion"]))),
+    Layout("instruction", '{"instruction": "", "input": "", "output": ""}', ("$.instruction", "$.output"),
            fixed_turns(("user", ["$.instruction", "$.input"]), ("assistant", ["$.output"]))),
+    Layout("turn rows", '{"role": "", "text": ""}', ("$.role", "$.text"), single_turn("$.role", "$.text")),
 )
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -72,6 +81,10 @@ def layout_fingerprint(record: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT|ARRAY)[A-Z0-9_]+(\([0-9, ]+\))?", ""))
 
 
+def _has_fields(record: Column, layout: Layout) -> Column:
+    return reduce(Column.__and__, [F.try_variant_get(record, path, "variant").isNotNull() for path in layout.needs])
+
+
 def canonical_turns(records: DataFrame, id_col: str, record_col: str, order_col: str | None = None,
                     layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """(id_col, place, layout, role, text): the turns of variant records, one row each.
@@ -83,7 +96,8 @@ def canonical_turns(records: DataFrame, id_col: str, record_col: str, order_col:
     role and text, so that nothing is lost unseen.
     """
     print_of = layout_fingerprint(F.col("record"))
-    known = [(x, F.col("print") == layout_fingerprint(F.parse_json(F.lit(x.example)))) for x in layouts]
+    known = ([(x, _has_fields(F.col("record"), x)) for x in reversed(layouts)]
+             + [(x, F.col("print") == layout_fingerprint(F.parse_json(F.lit(x.example)))) for x in layouts])
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(_TURNS)
     for layout, fits in known:
         name = F.when(fits, F.lit(layout.name)).otherwise(name)
@@ -112,17 +126,19 @@ def format_turn(role: Column, text: Column) -> Column:
 
 
 def format_chats(turns: DataFrame, id_col: str) -> DataFrame:
-    """(id_col, formatted): one training text per chat from canonical turns.
+    """(id_col, formatted, n_unmapped): one training text per chat from canonical turns.
 
     Turns in the same place are ordered by role and text; repeated ones stay.
-    Turns without a role, which unknown layouts leave, are not formatted.
+    Turns without a role, which unknown layouts leave, are not formatted but counted in ``n_unmapped``;
+    a chat of such turns alone has an empty text.
     A chat is one text, so its turns meet in one task; the chats of an empty table are none.
     """
-    mapped = turns.filter(F.col("role").isNotNull())
-    return mapped.groupBy(F.col(id_col).alias("id")).agg(
-        F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns")).select(
+    mapped = F.col("role").isNotNull()
+    return turns.groupBy(F.col(id_col).alias("id")).agg(
+        F.array_sort(F.collect_list(F.when(mapped, F.struct("place", "role", "text")))).alias("turns"),
+        F.count_if(~mapped).alias("n_unmapped")).select(
         F.col("id").alias(id_col),
-        F.array_join(F.transform("turns", lambda t: format_turn(t["role"], t["text"])), "").alias("formatted"))
+        F.array_join(F.transform("turns", lambda t: format_turn(t["role"], t["text"])), "").alias("formatted"), "n_unmapped")
 
 
 def read_turns(formatted: Column) -> Column:

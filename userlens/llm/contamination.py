@@ -12,7 +12,7 @@ chance is dropped by the join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from userlens.llm.tables import read
 from userlens.session import work_dir
 
-MASKS = ("1110111", "1101011", "1011101")
-SPAN = max(map(len, MASKS))
+# Together they find every item of 7 words or more, whichever fifth of its words is replaced.
+MASKS = ("11111", "110111", "111011", "11001011")
+# The same for items of SHORTEST to 6 words; only used if the benchmark has such items.
+SHORT_MASKS = ("1111", "11101", "11011", "10111")
+LONG_ITEM, SHORTEST = 7, 4
 # Words compared around a hit, at most, and the share of them that must agree.
 OVERLAP_WORDS = 24
 OVERLAP_SHARE = 0.8
@@ -34,7 +37,7 @@ BIT_SET_WORDS = 18
 # Words hashed at a time, which bounds memory for very long texts.
 WORDS_AT_ONCE = 500_000
 _WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
-_FACTORS = np.array([0x9E3779B97F4A7C15 * (2 * k + 1) % 2**64 | 1 for k in range(SPAN)], np.uint64)
+_FACTORS = np.array([0x9E3779B97F4A7C15 * (2 * k + 1) % 2**64 | 1 for k in range(max(map(len, MASKS)))], np.uint64)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -42,18 +45,22 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def masked_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def masked_hashes(words: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.ndarray, np.ndarray]:
     """(hash, position) under every mask at every position."""
-    n = len(words) - SPAN + 1
-    if n <= 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    scaled = [words[k:k + n] * _FACTORS[k] for k in range(SPAN)]
-    out = []
-    for i, mask in enumerate(MASKS):
-        h = sum((scaled[k] for k, use in enumerate(mask) if use == "1"), np.full(n, i, np.uint64))
-        h ^= h >> np.uint64(29)
-        out.append(h * np.uint64(0xBF58476D1CE4E5B9))
-    return np.concatenate(out), np.tile(np.arange(n), len(MASKS))
+    hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    scaled = [words * factor for factor in _FACTORS[:max(map(len, masks))]]
+    for mask in masks:
+        n = len(words) - len(mask) + 1
+        if n > 0:
+            h = sum((scaled[k][k:k + n] for k, use in enumerate(mask) if use == "1"), np.full(n, int(mask, 2), np.uint64))
+            h ^= h >> np.uint64(29)
+            hashes.append(h * np.uint64(0xBF58476D1CE4E5B9))
+            places.append(np.arange(n))
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def item_masks(n_words: int) -> Sequence[str]:
+    return MASKS if n_words >= LONG_ITEM else SHORT_MASKS
 
 
 def _probes(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -67,8 +74,8 @@ def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for item, text in zip(batch.column(0), batch.column(1)):
             words = word_hashes(text.as_py())
-            hashes, at = masked_hashes(words)
-            if len(hashes):
+            if len(words) >= SHORTEST:
+                hashes, at = masked_hashes(words, item_masks(len(words)))
                 yield pa.RecordBatch.from_pylist(
                     [{"item": item.as_py(), "words": words.astype(np.uint32).tobytes(),
                       "hashes": hashes.view(np.int64), "places": at.astype(np.int32)}],
@@ -83,15 +90,15 @@ def _bit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["word", "bits"])
 
 
-def _region_batches(batches: Iterator[pa.RecordBatch], bit_set: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _region_batches(batches: Iterator[pa.RecordBatch], bit_set: np.ndarray, masks: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Stretches of documents around possible hits, with the words' hashes."""
     for batch in batches:
         out = []
         for doc, text in zip(batch.column(0), batch.column(1)):
             words = word_hashes(text.as_py())
             for base in range(0, len(words), WORDS_AT_ONCE):
-                hashes, at = masked_hashes(words[base:base + WORDS_AT_ONCE + SPAN - 1])
-                hit = np.ones(len(hashes), bool)
+                hashes, at = masked_hashes(words[base:base + WORDS_AT_ONCE + len(_FACTORS) - 1], masks)
+                hit = at < WORDS_AT_ONCE
                 for word, bit in _probes(hashes):
                     hit &= (bit_set[word] >> bit & np.uint64(1)).astype(bool)
                 if not hit.any():
@@ -102,7 +109,7 @@ def _region_batches(batches: Iterator[pa.RecordBatch], bit_set: np.ndarray) -> I
                 for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > 2 * OVERLAP_WORDS) + 1):
                     start = max(int(at[part[0]]) - OVERLAP_WORDS, 0)
                     out.append({"id": doc.as_py(), "start": start,
-                                "region": words[start:at[part[-1]] + SPAN + OVERLAP_WORDS].astype(np.uint32).tobytes(),
+                                "region": words[start:at[part[-1]] + len(_FACTORS) + OVERLAP_WORDS].astype(np.uint32).tobytes(),
                                 "hits": hashes[part].view(np.int64), "at": at[part]})
         yield pa.RecordBatch.from_pylist(out, pa.schema([
             ("id", batch.schema.field(0).type), ("start", pa.int64()), ("region", pa.binary()),
@@ -133,7 +140,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Compared are runs of letters, digits and non-ASCII characters, A-Z in
     lower case.  An item is held if 24 aligned consecutive words of it, or all words of a shorter one,
-    agree to at least ``share``.  Items under 7 words, null and empty ones
+    agree to at least ``share``; a share under 0.8 may miss some.  Items of up to 3 words, null and empty ones
     among them, are too short to tell and match nothing; null and empty
     documents hold nothing.  Rows that repeat an id are one document, with one row
     per item.  Other columns are ignored, and empty tables give an empty result.
@@ -151,8 +158,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     for word, bits in (seeds.select("hash").mapInArrow(_bit_batches, "word long, bits long")
                        .groupBy("word").agg(F.bit_or("bits")).toLocalIterator()):
         bit_set[word] = np.uint64(bits % 2**64)
+    has_short = not items.filter(F.length("words") < 4 * LONG_ITEM).isEmpty()
+    masks = MASKS + SHORT_MASKS if has_short else MASKS
     regions = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-               .mapInArrow(partial(_region_batches, bit_set=bit_set),
+               .mapInArrow(partial(_region_batches, bit_set=bit_set, masks=masks),
                            f"id {id_kind}, start long, region binary, hits array<long>, at array<long>").checkpoint())
     hits = regions.select("id", "start", F.explode(F.arrays_zip("hits", "at")).alias("h"))
     places = (hits.select("id", "start", F.col("h.hits").alias("hash"), F.col("h.at").alias("at")).join(seeds, "hash")

@@ -27,20 +27,38 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Further notices, which need not name the licence in full.
+# Names of licences, and notices which need not name the licence in full.
 MORE_PHRASES = {
+    "mit license": "mit", "mit licensed": "mit", "expat license": "mit", "x11 license": "mit",
     "permission is hereby granted free of charge": "mit",
-    "redistribution and use in source and binary forms": "bsd",
-    "gnu general public license": "gpl",
-    "gnu lesser general public license": "lgpl",
-    "mozilla public license": "mpl-2.0",
-    "cc by sa": "cc-by-sa",
+    "apache software license": "apache", "apache license 2": "apache-2", "apache license v2": "apache-2", "apache 2 0 license": "apache-2",
+    "bsd license": "bsd", "bsd licensed": "bsd", "bsd style license": "bsd", "bsd 2 clause license": "bsd",
+    "bsd 3 clause license": "bsd", "2 clause bsd": "bsd", "3 clause bsd": "bsd", "redistribution and use in source and binary forms": "bsd",
+    "isc license": "isc", "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "boost software license": "boost", "zlib license": "zlib", "the unlicense": "unlicense",
+    "free and unencumbered software released into the public domain": "unlicense", "dedicated to the public domain": "public-domain",
+    "python software foundation license": "psf", "postgresql license": "postgresql", "artistic license": "artistic",
+    "sil open font license": "ofl",
+    "gnu general public license": "gpl", "gnu public license": "gpl", "gnu gpl": "gpl", "gpl v2": "gpl", "gpl v3": "gpl",
+    "gplv2": "gpl", "gplv3": "gpl", "gpl version 2": "gpl", "gpl version 3": "gpl", "gpl license": "gpl", "under the gpl": "gpl",
+    "gnu lesser general public license": "lgpl", "gnu library general public license": "lgpl", "gnu lgpl": "lgpl",
+    "lgpl v2": "lgpl", "lgpl v3": "lgpl", "lgplv2": "lgpl", "lgplv3": "lgpl", "under the lgpl": "lgpl",
+    "gnu affero general public license": "agpl", "gnu agpl": "agpl", "agpl v3": "agpl", "agplv3": "agpl", "under the agpl": "agpl",
+    "gnu free documentation license": "gfdl", "server side public license": "sspl",
+    "mozilla public license": "mpl-2.0", "eclipse public license": "epl", "european union public licence": "eupl",
+    "common development and distribution license": "cddl", "business source license": "busl",
+    "creative commons zero": "cc0", "cc0 1 0 universal": "cc0",
+    "cc by sa": "cc-by-sa", "cc by nd": "cc-by-nd", "cc by nc sa": "cc-by-nc-sa", "cc by nc nd": "cc-by-nc-nd",
+    "attribution sharealike": "cc-by-sa", "attribution noderivatives": "cc-by-nd", "attribution noncommercial": "cc-by-nc",
+    "attribution non commercial": "cc-by-nc", "creative commons attribution license": "cc-by",
+    **{f"{name} {version}": "cc-by" for name in ("cc by", "creative commons attribution") for version in ("2 0", "2 5", "3 0", "4 0")},
     "all rights reserved": "proprietary",
 }
 TAG = "spdx license identifier"
 # How freely a text under the licence may be used, from 0 to 1, by the label's first part.
-PERMISSIVE = {"mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "unlicense": 1.0, "mpl": 0.6,
-              "lgpl": 0.5, "gpl": 0.3, "agpl": 0.2, "proprietary": 0.0}
+PERMISSIVE = {"mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "boost": 1.0, "bsl": 1.0, "zlib": 1.0, "psf": 1.0, "postgresql": 1.0,
+              "cc0": 1.0, "unlicense": 1.0, "public": 1.0, "artistic": 0.8, "ofl": 0.8, "mpl": 0.6, "epl": 0.6, "cddl": 0.6,
+              "lgpl": 0.5, "eupl": 0.4, "gpl": 0.3, "gfdl": 0.3, "agpl": 0.2, "sspl": 0.1, "busl": 0.1, "proprietary": 0.0}
 UNKNOWN = 0.4
 NON_COMMERCIAL = 0.1
 
