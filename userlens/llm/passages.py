@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,19 +38,20 @@ SENTENCE_WORDS = 20
 MOST_BITS = 1 << 27
 # Odd numbers, one per hash.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+INVERSES = tuple(pow(factor, -1, 1 << 64) for factor in FACTORS)
 _SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
 _WORD = re.compile(r"\S+\s*")
 # A long sentence is cut after words whose hash is smaller than those of so many words on either side.
 CUT_REACH = 2
 
 
-def cuts(long_sentences: list[str], most: int) -> list[list[int]]:
+def cuts(long_sentences: list[list[str]], most: int) -> list[list[int]]:
     """Where the parts of each long sentence start: places that the words around them choose, or after ``most`` words without one."""
     between = [-1] * CUT_REACH
     hashes, firsts = [*between], []
-    for sentence in long_sentences:
+    for words in long_sentences:
         firsts.append(len(hashes))
-        hashes += map(xxhash.xxh32_intdigest, sentence.lower().split())
+        hashes += map(xxhash.xxh32_intdigest, map(str.lower, words))
         hashes += between
     order = np.array(hashes, np.int64)
     n = len(order) - 2 * CUT_REACH
@@ -69,34 +70,39 @@ def cuts(long_sentences: list[str], most: int) -> list[list[int]]:
     return out
 
 
-def sentences(text: str, sentence_words: int) -> tuple[list[str], list[int]]:
-    """The consecutive pieces of a text, which joined give it back, and their numbers of words."""
-    ends = [0, *(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]
+def sentences(text: str, sentence_words: int, plain: bool = False) -> tuple[list[str], list[int]]:
+    """The consecutive pieces of a text, which joined give it back, and their numbers of words.
+
+    ``plain`` pieces hold their words only, a space between two.
+    """
+    ends = [0, *[m.end() for m in _SENTENCE_END.finditer(text)], len(text)]
     whole = [text[a:b] for a, b in zip(ends, ends[1:])]
-    counts = [len(piece.split()) for piece in whole]
-    parts_of = iter(cuts([piece for piece, count in zip(whole, counts) if count > sentence_words], sentence_words))
+    split = [piece.split() for piece in whole]
+    parts_of = iter(cuts([words for words in split if len(words) > sentence_words], sentence_words))
     pieces, sizes = [], []
-    for piece, count in zip(whole, counts):
-        if count > sentence_words:
-            words = _WORD.findall(piece)
-            lead = len(piece) - sum(map(len, words))
+    for piece, words in zip(whole, split):
+        if len(words) > sentence_words:
             starts = next(parts_of)
-            for i, end_of_part in zip(starts, [*starts[1:], count]):
-                part = words[i:end_of_part]
-                pieces.append((piece[:lead] if i == 0 else "") + "".join(part))
-                sizes.append(len(part))
-        elif count:
-            pieces.append(piece)
-            sizes.append(count)
-        elif piece and pieces:
-            pieces[-1] += piece
-        elif piece:
-            pieces.append(piece)
+            spans = [*zip(starts, [*starts[1:], len(words)])]
+            sizes += [b - a for a, b in spans]
+            if plain:
+                pieces += [" ".join(words[a:b]) for a, b in spans]
+            else:
+                spaced = _WORD.findall(piece)
+                spaced[0] = piece[:len(piece) - sum(map(len, spaced))] + spaced[0]
+                pieces += ["".join(spaced[a:b]) for a, b in spans]
+        elif words:
+            pieces.append(" ".join(words) if plain else piece)
+            sizes.append(len(words))
+        elif piece and not pieces:
+            pieces.append("" if plain else piece)
             sizes.append(0)
+        elif piece and not plain:
+            pieces[-1] += piece
     return pieces, sizes
 
 
-def runs(sizes: list[int], run_words: int) -> list[tuple[int, int]]:
+def runs(sizes: list[int], run_words: int) -> np.ndarray:
     """(first, end) of the shortest long enough runs from each sentence forwards and backwards."""
     total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     n = len(sizes)
@@ -105,30 +111,35 @@ def runs(sizes: list[int], run_words: int) -> list[tuple[int, int]]:
     ends = np.arange(1, n + 1)
     begin = np.minimum(np.searchsorted(total, total[1:] - run_words, side="right") - 1, ends - 2)
     forwards, backwards = end <= n, begin >= 0
-    return sorted({*zip(first[forwards].tolist(), end[forwards].tolist()),
-                   *zip(begin[backwards].tolist(), ends[backwards].tolist())})
+    both = np.concatenate([first[forwards] * (n + 1) + end[forwards], begin[backwards] * (n + 1) + ends[backwards]])
+    return np.stack(np.divmod(np.unique(both), n + 1), axis=1)
 
 
-def _powers(factor: int, n: int) -> np.ndarray:
-    """1, factor, factor^2, ... modulo 2^64."""
-    out = np.full(n + 1, factor, np.uint64)
+@lru_cache
+def _power_table(factor: int, size: int) -> np.ndarray:
+    out = np.full(size, factor, np.uint64)
     out[0] = 1
     return np.cumprod(out)
 
 
+def _powers(factor: int, n: int) -> np.ndarray:
+    """1, factor, factor^2, ..., factor^n modulo 2^64."""
+    return _power_table(factor, 1 << n.bit_length())[:n + 1]
+
+
 def run_hashes(pieces: list[str], spans: np.ndarray) -> np.ndarray:
-    """Two 64-bit hashes per run, each a polynomial over the hashes of the run's sentences.
+    """Two 64-bit hashes per run, each a polynomial over the hashes of the run's plain sentences.
 
     Sums from the start of the text give every run's polynomial by one
-    subtraction; letter case and white space do not count.
+    subtraction; letter case does not count.
     """
-    plain = [" ".join(p.split()).lower().encode("utf-8", "replace") for p in pieces]
+    plain = "\n".join(pieces).lower().encode("utf-8", "replace").split(b"\n")
     single = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, plain)), np.uint64).reshape(-1, 2)
     out = np.empty((len(spans), 2), np.uint64)
-    for lane, factor in enumerate(FACTORS):
+    for lane, (factor, inverse) in enumerate(zip(FACTORS, INVERSES)):
         sums = np.zeros(len(pieces) + 1, np.uint64)
         np.cumsum(single[:, lane] * _powers(factor, len(pieces))[:-1], out=sums[1:])
-        back = _powers(pow(factor, -1, 1 << 64), len(pieces))
+        back = _powers(inverse, len(pieces))
         out[:, lane] = (sums[spans[:, 1]] - sums[spans[:, 0]]) * back[spans[:, 0]]
     return out
 
@@ -172,8 +183,8 @@ def _run_batches(batches: Iterator[pa.RecordBatch], run_words: int, sentence_wor
     for batch in batches:
         rows, parts, size = [], [], 0
         for i, text in enumerate(batch.column(1)):
-            pieces, sizes = sentences(text.as_py() or "", sentence_words)
-            spans = np.array(runs(sizes, run_words) if len(sizes) > 1 else [], np.int64).reshape(-1, 2)
+            pieces, sizes = sentences(text.as_py() or "", sentence_words, plain=True)
+            spans = runs(sizes, run_words) if len(sizes) > 1 else np.empty((0, 2), np.int64)
             if len(spans):
                 hashes = run_hashes(pieces, spans)
                 again = repeated_inside(hashes, spans)
