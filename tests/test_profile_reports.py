@@ -1,5 +1,7 @@
 """Profile quality and change reports against their expected-result SQL."""
 
+import re
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -38,3 +40,12 @@ def test_reports_that_need_the_largest_table(spark, job, query):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert assert_matches_sql(job(spark, base), query, base) > 0
+
+
+@pytest.mark.parametrize("job,field", [(jobs.age_bands, "birth_date"), (jobs.tag_popularity, "tags"), (jobs.shared_emails, "email")],
+                         ids=["age_bands", "tag_popularity", "shared_emails"])
+def test_reports_read_only_the_field_they_need(spark, sf001, capsys, job, field):
+    job(spark, sf001).explain("formatted")
+    scans = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    assert scans and all({column.split(":")[0] for column in scan.split(",")} <= {"change_id", "user_id", "op", "changed_at", field}
+                         for scan in scans)

@@ -16,6 +16,7 @@ from userlens.plans import (access, accounts, activity, approx, devices, engagem
                             persons, profile_reports, profiles, referrals, refunds, sessions, similarity, snapshots, stored)
 from userlens.session import job_dir
 from userlens.sources import read_accounts, read_activity, read_profile_changes
+from userlens.sources.schemas import PROFILE_FIELDS
 from userlens.streaming import aggregates as stream_aggregates
 from userlens.streaming import ingest as stream_ingest
 from userlens.streaming import profiles as stream_profiles
@@ -33,12 +34,13 @@ def _accepted(spark: SparkSession, base_dir: str, *columns: str, dedup: bool = T
                                    columns=columns or ingest.CHANGE_COLUMNS)
 
 
-def _current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.current_profiles(_accepted(spark, base_dir, dedup=False))
+def _current(spark: SparkSession, base_dir: str, *fields: str) -> DataFrame:
+    """The current profiles, with the named fields only, or all."""
+    return profiles.current_profiles(_accepted(spark, base_dir, "user_id", "changed_at", *(fields or PROFILE_FIELDS), dedup=False))
 
 
-def _normalized(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.normalize_profiles(_current(spark, base_dir))
+def _normalized(spark: SparkSession, base_dir: str, *fields: str) -> DataFrame:
+    return profiles.normalize_profiles(_current(spark, base_dir, *fields))
 
 
 # --- profile state -----------------------------------------------------------
@@ -61,8 +63,7 @@ def profiles_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users added, removed and changed between 2025-04-01 and now."""
-    accepted = _accepted(spark, base_dir, dedup=False)
-    return profiles.snapshot_diff(profiles.profiles_as_of(accepted), profiles.current_profiles(accepted))
+    return profiles.snapshot_diff(_accepted(spark, base_dir, dedup=False))
 
 
 def normalize_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def normalize_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deleted_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users whose profile is currently deleted, with when and after how many upserts."""
-    return profiles.deleted_profiles(_accepted(spark, base_dir), read_accounts(spark, base_dir))
+    return profiles.deleted_profiles(_accepted(spark, base_dir, "changed_at", "op", "user_id"), read_accounts(spark, base_dir))
 
 
 def orphan_profile_users(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def orphan_profile_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def accounts_without_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts without a current profile: never had one, or deleted it."""
-    return profiles.accounts_without_profile(read_accounts(spark, base_dir), _accepted(spark, base_dir, dedup=False))
+    return profiles.accounts_without_profile(read_accounts(spark, base_dir), _accepted(spark, base_dir, "changed_at", "op", "user_id", dedup=False))
 
 
 # --- ingestion -------------------------------------------------------------------
@@ -267,22 +268,22 @@ def profile_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shared_emails(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalized e-mail addresses held by more than one profile."""
-    return profile_reports.shared_emails(_normalized(spark, base_dir))
+    return profile_reports.shared_emails(_normalized(spark, base_dir, "email"))
 
 
 def tag_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interest tags ranked by the profiles carrying them."""
-    return profile_reports.tag_popularity(_normalized(spark, base_dir))
+    return profile_reports.tag_popularity(_normalized(spark, base_dir, "tags"))
 
 
 def age_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles per age band at the end of the data period."""
-    return profile_reports.age_bands(_normalized(spark, base_dir))
+    return profile_reports.age_bands(_normalized(spark, base_dir, "birth_date"))
 
 
 def profiles_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles per normalized country, with those of active accounts."""
-    return profile_reports.profiles_by_country(_normalized(spark, base_dir), read_accounts(spark, base_dir))
+    return profile_reports.profiles_by_country(_normalized(spark, base_dir, "country"), read_accounts(spark, base_dir))
 
 
 def email_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,7 +318,7 @@ def frequent_profile_changers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pseudonymize_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analysis copy of profiles without direct personal data."""
-    return profile_reports.pseudonymize_profiles(_normalized(spark, base_dir))
+    return profile_reports.pseudonymize_profiles(_normalized(spark, base_dir, "email", "birth_date", "country", "tags"))
 
 
 # --- graphs -------------------------------------------------------------------------------
@@ -339,7 +340,7 @@ def referral_influence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clusters of user ids linked by a shared normalized e-mail or session."""
-    return identity.identity_clusters(_normalized(spark, base_dir), _clean_events(spark, base_dir, dedup=False))
+    return identity.identity_clusters(_normalized(spark, base_dir, "email"), _clean_events(spark, base_dir, dedup=False))
 
 
 # --- stored tables ---------------------------------------------------------------------------
@@ -377,7 +378,7 @@ def export_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def erase_deleted_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite the ingested clean events without users whose profile is deleted; return the remaining events."""
-    deleted = profiles.deleted_profiles(_accepted(spark, base_dir), read_accounts(spark, base_dir))
+    deleted = profiles.deleted_profiles(_accepted(spark, base_dir, "changed_at", "op", "user_id"), read_accounts(spark, base_dir))
     remaining, _ = stored.erase_users(read_activity(spark, base_dir), deleted,
                                       job_dir(spark, "ingest_activity", base_dir))
     return remaining
@@ -464,7 +465,7 @@ def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tag_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """New interest tags per user from implicit-feedback ALS."""
-    return models.tag_recommendations(_normalized(spark, base_dir))
+    return models.tag_recommendations(_normalized(spark, base_dir, "tags"))
 
 
 def activity_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -474,7 +475,7 @@ def activity_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_users_by_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most similar other profiles by interest tags (Jaccard), per profile."""
-    return similarity.similar_users_by_tags(_normalized(spark, base_dir))
+    return similarity.similar_users_by_tags(_normalized(spark, base_dir, "tags"))
 
 
 def change_source_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -526,7 +527,8 @@ def person_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_profile_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members of one identity cluster whose profiles disagree on country or birth date."""
-    return persons.cluster_profile_conflicts(identity_clusters(spark, base_dir), _normalized(spark, base_dir))
+    return persons.cluster_profile_conflicts(identity_clusters(spark, base_dir),
+                                             _normalized(spark, base_dir, "country", "birth_date"))
 
 
 def user_section_interests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,20 +38,20 @@ SNAPSHOT_AS_OF = "2025-04-01 00:00:00"
 
 
 def latest_changes(accepted: DataFrame) -> DataFrame:
-    """The latest accepted change of every user (upsert or delete), all change columns.
+    """The latest accepted change of every user (upsert or delete), with the change columns that ``accepted`` has.
 
     Redelivered copies do not change a maximum, so ``accepted`` may still
-    contain them.
+    contain them.  The columns travel together through the aggregation, so leave out those that nobody reads.
     """
     order = F.struct("changed_at", "change_id")
-    row = F.struct(*CHANGE_COLUMNS)
+    row = F.struct(*[c for c in CHANGE_COLUMNS if c in accepted.columns])
     return (accepted.groupBy("user_id").agg(F.max_by(row, order).alias("_latest"))
             .select("_latest.*"))
 
 
 def profiles_from_latest(latest: DataFrame) -> DataFrame:
     return (latest.filter(F.col("op") == "upsert")
-            .select("user_id", *PROFILE_FIELDS, F.col("changed_at").alias("updated_at"), "change_id"))
+            .select("user_id", *[f for f in PROFILE_FIELDS if f in latest.columns], F.col("changed_at").alias("updated_at"), "change_id"))
 
 
 def current_profiles(accepted: DataFrame) -> DataFrame:
@@ -82,32 +82,24 @@ def profile_history(accepted: DataFrame) -> DataFrame:
 
 
 def normalize_profiles(profiles: DataFrame) -> DataFrame:
-    """Standardize e-mail, name, country, birth date and tags of profiles."""
-    return profiles.select(
-        "user_id",
-        N.email("email").alias("email"),
-        N.display_name("display_name").alias("display_name"),
-        N.country("country").alias("country"),
-        N.birth_date("birth_date").alias("birth_date"),
-        N.tags("tags").alias("tags"),
-        "address", "updated_at")
-
-
-def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Users added, removed or changed between two profile snapshots, with changed fields."""
-    o = old.select("user_id", *[F.col(f).alias(f"old_{f}") for f in PROFILE_FIELDS], F.lit(True).alias("_in_old"))
-    n = new.select("user_id", *[F.col(f).alias(f"new_{f}") for f in PROFILE_FIELDS], F.lit(True).alias("_in_new"))
-    both = o.join(n, "user_id", "full_outer")
-    differing = F.array_sort(F.filter(
-        F.array(*[F.when(~F.col(f"old_{f}").eqNullSafe(F.col(f"new_{f}")), F.lit(f)) for f in PROFILE_FIELDS]),
-        lambda x: x.isNotNull()))
-    change_type = (F.when(F.col("_in_old").isNull(), F.lit("added"))
-                   .when(F.col("_in_new").isNull(), F.lit("removed"))
-                   .otherwise(F.lit("changed")))
-    diff = both.select(
-        "user_id", change_type.alias("change_type"),
-        F.when(F.col("_in_old").isNull() | F.col("_in_new").isNull(), F.array().cast("array<string>"))
-        .otherwise(differing).alias("changed_fields"))
+    """Standardize e-mail, name, country, birth date and tags of profiles, those of them that ``profiles`` has."""
+    rules = {"email": N.email, "display_name": N.display_name, "country": N.country, "birth_date": N.birth_date, "tags": N.tags,
+             "address": F.col}
+    return profiles.select("user_id", *[rule(f).alias(f) for f, rule in rules.items() if f in profiles.columns], "updated_at")
+
+
+def snapshot_diff(accepted: DataFrame, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Users whose profile was added, removed or changed since ``as_of`` (UTC), with the changed fields."""
+    order, row = F.struct("changed_at", "change_id"), F.struct("op", *PROFILE_FIELDS)
+    before = F.col("changed_at") <= utc_instant(as_of)
+    both = accepted.groupBy("user_id").agg(F.max_by(F.when(before, row), F.when(before, order)).alias("old"),
+                                           F.max_by(row, order).alias("new"))
+    was, stays = F.col("old.op").eqNullSafe("upsert"), F.col("new.op") == "upsert"
+    differing = F.array_sort(F.array_compact(
+        F.array(*[F.when(~F.col(f"old.{f}").eqNullSafe(F.col(f"new.{f}")), F.lit(f)) for f in PROFILE_FIELDS])))
+    diff = both.filter(was | stays).select(
+        "user_id", F.when(~was, "added").when(~stays, "removed").otherwise("changed").alias("change_type"),
+        F.when(was & stays, differing).otherwise(F.array().cast("array<string>")).alias("changed_fields"))
     return diff.filter((F.col("change_type") != "changed") | (F.size("changed_fields") > 0))
 
 
