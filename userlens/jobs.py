@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userlens.plans import (access, accounts, activity, approx, devices, engagement, identity, ingest, interests, models,
-                            persons, profile_reports, profiles, referrals, refunds, sessions, similarity, snapshots, stored)
+from userlens.plans import (access, accounts, activity, approx, attribution, devices, duplicates, engagement, identity, ingest, interests,
+                            models, persons, profile_reports, profiles, referrals, refunds, release, search, sequences, sessions,
+                            similarity, snapshots, stored, takeovers)
 from userlens.session import job_dir
 from userlens.sources import read_accounts, read_activity, read_profile_changes
 from userlens.sources.schemas import PROFILE_FIELDS
@@ -539,3 +540,35 @@ def user_section_interests(spark: SparkSession, base_dir: str) -> DataFrame:
 def simultaneous_device_use(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of a user's visits on two devices at the same time."""
     return devices.simultaneous_device_use(_clean_events(spark, base_dir, "device", "session_id", "ts", "user_id", dedup=False))
+
+
+def near_duplicate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of profiles with nearly equal names and places but no shared e-mail address."""
+    return duplicates.near_duplicate_profiles(_normalized(spark, base_dir, "address", "display_name", "email"))
+
+
+def frequent_section_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of site sections, of any length, that many sessions go through."""
+    return sequences.frequent_section_sequences(_clean_events(spark, base_dir, "kind", "path", "session_id", "ts"))
+
+
+def section_revenue_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase revenue credited to the site sections that buyers viewed in the week before."""
+    return attribution.section_revenue_attribution(_clean_events(spark, base_dir, "amount", "kind", "path", "ts", "user_id"))
+
+
+def account_takeover_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-mail changes soon followed by purchases on a device new to the user."""
+    return takeovers.account_takeover_suspects(email_change_log(spark, base_dir),
+                                               _clean_events(spark, base_dir, "amount", "device", "kind", "ts", "user_id"))
+
+
+def demographics_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country, age and spending of the users in groups of at least ten."""
+    return release.demographics_release(_normalized(spark, base_dir, "birth_date", "country"), user_activity_summary(spark, base_dir))
+
+
+def profile_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the search index over names, cities and e-mail addresses; return it read back."""
+    terms = search.profile_terms(_normalized(spark, base_dir, "address", "display_name", "email"))
+    return search.write_search_index(terms, job_dir(spark, "profile_search_index", base_dir))
