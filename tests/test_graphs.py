@@ -10,6 +10,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from userlens import jobs
+from userlens.operators import graph
 from userlens.plans import referrals
 from userlens.plans.identity import identity_clusters
 from userlens.sources.schemas import ACCOUNTS
@@ -166,3 +167,15 @@ def test_identity_clusters_on_linked_table(spark):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     test_identity_clusters_against_union_find(spark, base)
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    """A made-up chain of 5,000 accounts, each referred by the one before, with one more account beside its middle."""
+    n, written = 5_000, []
+    anchors = spark.range(n).selectExpr("id", "int(id) AS dist", "nullif(id, 0) - 1 AS parent").unionByName(
+        spark.createDataFrame([(n, n // 2, n // 2 - 1)], "id long, dist int, parent long"))
+    materialize = graph._materialize
+    monkeypatch.setattr(graph, "_materialize", lambda df: written.append(1) or materialize(df))
+    got = {r.id: r.value for r in graph.accumulate_up(anchors).collect()}
+    assert got == {i: n - i + (i < n // 2) for i in range(n)} | {n: 1}
+    assert len(written) == 25  # 13 rounds write the sums, and all but the last one the pointers

@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 from userlens.session import work_dir
 
 
-# Depth levels summed between two checkpoints in :func:`accumulate_up`.
-LEVELS_PER_CHECKPOINT = 4
-
-
 def _materialize(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -147,29 +143,22 @@ def chain_ends(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame
 def accumulate_up(anchors: DataFrame, factor: float = 1.0) -> DataFrame:
     """(id, value) with value(v) = 1 + factor * sum of value over v's children, in the cut forest.
 
-    Runs one round per depth level, deepest first; each round only touches
-    the nodes of one level and their parents.  Every few levels the carried
-    values are checkpointed, which bounds the lineage of deep trees.
+    Doubling: after k rounds a node holds what lies fewer than 2^k steps below it, and passes that on
+    to the node 2^k steps above.  A tree of depth n takes log2(n) rounds, and
+    nodes whose chain has ended send nothing more.
     """
     depth = anchors.agg(F.max("dist")).first()[0] or 0
-    values = anchors.select("id", "dist", "parent", F.lit(1.0).alias("value"))
-    carried = None
-    levels = []
-    for d in range(depth, -1, -1):
-        level = values.filter(F.col("dist") == d)
-        if carried is not None:
-            level = (level.join(carried, F.col("id") == F.col("_to"), "left")
-                     .withColumn("value", F.col("value") + F.lit(factor) * F.coalesce("_sum", F.lit(0.0)))
-                     .drop("_to", "_sum"))
-        if (depth - d) % LEVELS_PER_CHECKPOINT == LEVELS_PER_CHECKPOINT - 1:
-            level = _materialize(level)
-        levels.append(level.select("id", "value"))
-        carried = level.filter(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("_to")).agg(
-            F.sum("value").alias("_sum"))
-    out = levels[0]
-    for more in levels[1:]:
-        out = out.unionByName(more)
-    return out
+    values = anchors.select("id", F.lit(1.0).alias("value"))
+    above = anchors.filter(F.col("parent").isNotNull()).select("id", F.col("parent").alias("ptr"))
+    rounds = depth.bit_length()
+    for k in range(rounds):
+        passed = above.join(values, "id").groupBy(F.col("ptr").alias("id")).agg(F.sum("value").alias("_passed"))
+        values = _materialize(values.join(passed, "id", "left").select(
+            "id", (F.col("value") + F.lit(factor ** 2**k) * F.coalesce("_passed", F.lit(0.0))).alias("value")))
+        if k < rounds - 1:
+            a, b = above.alias("a"), above.alias("b")
+            above = _materialize(a.join(b, F.col("a.ptr") == F.col("b.id")).select("a.id", "b.ptr"))
+    return values
 
 
 def cycle_series(cycles: DataFrame, local: DataFrame, damping: float, tolerance: float = 1e-18) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userlens.functions import normalize as N
+from userlens.session import work_dir
 
 # Names may differ by this many edits, and by one edit per so many characters of the longer name.
 NAME_EDITS = 2
@@ -74,11 +75,12 @@ def near_duplicate_profiles(normalized: DataFrame) -> DataFrame:
     ``normalized`` holds normalized profiles.  Profiles without a name, city or postcode take no part.  Names and
     places are compared in lower case; an unknown e-mail address equals no other.
     """
+    work_dir(normalized.sparkSession)
     city, postcode = (N.token(N.nfc_form(f"address.{f}")) for f in ("city", "postcode"))
     profiles = (normalized.select("user_id", F.lower("display_name").alias("name"), F.coalesce("email", F.lit("")).alias("email"),
                                   city.alias("city"), postcode.alias("postcode"))
                 .filter("name is not null and city <> '' and postcode <> ''")
-                .select("user_id", "name", F.concat_ws(" ", "city", "postcode").alias("place"), "email"))
+                .select("user_id", "name", F.concat_ws(" ", "city", "postcode").alias("place"), "email")).checkpoint()
     texts = profiles.select("name", "place").distinct()
 
     searches = _name_searches(texts.join(near_places(texts.select("place").distinct()), "place"))

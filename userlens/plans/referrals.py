@@ -71,7 +71,7 @@ def referral_influence(accounts: DataFrame, damping: float = PAGERANK_DAMPING) -
     referral steps below it (around cycles, an infinite geometric series),
     and c normalizes the scores to sum to 1.  Dangling accounts and uniform
     teleport only shift c.  This replaces a hundred power-iteration rounds
-    by one round per tree level plus a few doubling rounds on cycles.
+    by doubling rounds up the trees and around the cycles.
     """
     anchors, cycles = chain_ends(_nodes(accounts), referral_edges(accounts, allow_self=False))
     masses = accumulate_up(anchors, damping)
