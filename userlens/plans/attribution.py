@@ -38,9 +38,10 @@ def section_revenue_attribution(events: DataFrame, days: int = CREDIT_DAYS) -> D
                              values={"n_views": F.when(F.col("amount").isNull(), F.lit(1).cast("long"))})
                .filter("n_views > 0"))
 
-    all_views = counted.groupBy("activity_id").agg(F.sum("n_views").alias("all_views"))
+    # A purchase has one row per section here.
+    all_views = F.sum("n_views").over(Window.partitionBy("activity_id"))
     part = F.col("amount").cast("double") * F.col("n_views") / F.col("all_views")
-    sections = (counted.join(all_views, "activity_id").groupBy(F.col("viewer.section").alias("section"))
+    sections = (counted.withColumn("all_views", all_views).groupBy(F.col("viewer.section").alias("section"))
                 .agg(F.count(F.lit(1)).alias("n_purchases"), F.sum(part).alias("credited_amount")))
     # One row per section is left here.
     return sections.withColumn("share", F.col("credited_amount") / F.sum("credited_amount").over(Window.partitionBy()))
