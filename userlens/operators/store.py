@@ -6,14 +6,18 @@ once every task has committed, so readers that pick the greatest
 committed version never see a half-written or mixed table.  Committing
 a version that already exists is a no-op, which makes replays of a
 batch (after a failure, or on purpose) idempotent.
+
+A version holds the whole table, or what one merge changed in it (``commit_each``, ``read_all``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 _PREFIX = "v="
 _MARKER = "_SUCCESS"
@@ -40,20 +44,18 @@ class VersionedTable:
         fs, jvm = self._fs()
         return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(version)}/{_MARKER}")))
 
-    def versions(self) -> list[int]:
-        """Committed versions, ascending."""
+    def _numbers(self) -> list[int]:
+        """Versions that have a folder, committed or not, ascending."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX):
-                version = int(name[len(_PREFIX):])
-                if self.is_committed(version):
-                    found.append(version)
-        return sorted(found)
+        names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+        return sorted(int(name[len(_PREFIX):]) for name in names if name.startswith(_PREFIX))
+
+    def versions(self) -> list[int]:
+        """Committed versions, ascending."""
+        return [version for version in self._numbers() if self.is_committed(version)]
 
     def latest(self) -> int | None:
         found = self.versions()
@@ -84,6 +86,30 @@ class VersionedTable:
             writer.parquet(self.path(version))
         return version
 
+    def commit_each(self, df: DataFrame, by: str, notes: Mapping[Any, str]) -> None:
+        """Write the rows of every value of ``by`` as a version of its own, all in one job, and leave its note with it.
+
+        The versions follow each other in the order of ``notes``; values without rows get an empty version.  They are
+        committed one by one after the job.  If it stops before, its folders are never read, and their numbers not used again.
+        """
+        first = max(self._numbers(), default=0) + 1
+        numbered = {value: first + i for i, value in enumerate(notes)}
+        numbers = self.spark.createDataFrame([*numbered.items()], StructType([df.schema[by], StructField("_number", IntegerType())]))
+        (df.join(F.broadcast(numbers), by).withColumn("v", F.format_string("%08d", "_number")).drop(by, "_number")
+         .hint("rebalance", "v").write.mode("append").partitionBy("v").parquet(self.root))
+        fs, jvm = self._fs()
+        for value, version in numbered.items():
+            self.note(version, notes[value])
+            fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path(version)}/{_MARKER}"), True).close()
+
+    def schema_of_all(self) -> StructType:
+        return StructType([*self.schema.fields, StructField("v", IntegerType())])
+
+    def read_all(self) -> DataFrame | None:
+        """The rows of all committed versions, each with its version ``v``."""
+        found = self.versions()
+        return self.spark.read.schema(self.schema_of_all()).parquet(self.root).filter(F.col("v").isin(found)) if found else None
+
     def note(self, version: int, text: str) -> None:
         """Leave a short text with a committed version; readers of the table don't see it."""
         fs, jvm = self._fs()

@@ -3,20 +3,20 @@
 Every job writes through :class:`userlens.operators.store.VersionedTable`,
 so reruns are idempotent and readers never see a partial result.  The
 daily merges apply arrival batches in date order to a stored table that
-starts empty; because "latest change wins" and version numbering are
+starts empty, and store what each day changes; because "latest change wins" and version numbering are
 order-independent, the final table equals a recomputation over all input.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from userlens.functions.time import utc_date
+from userlens.operators.ordered import ordered_within_key
 from userlens.operators.store import VersionedTable
 from userlens.plans import ingest, profiles, sql
 from userlens.sources import schemas
@@ -60,14 +60,10 @@ def write_clean_changes(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFr
 
 
 def stage_arrival_batches(raw: DataFrame, folder: str) -> list:
-    """Lay the raw feed out as one folder per UTC arrival date; return the dates in order.
-
-    In production each day's delivery already arrives as its own folder;
-    this turns a single feed file into that layout so batches can be read
-    with partition pruning.
-    """
-    raw.withColumn(ARRIVAL_DATE, utc_date("received_at")).write.partitionBy(ARRIVAL_DATE).parquet(folder)
-    return list(arrival_contents(raw))
+    """Lay the raw feed out as one folder per UTC arrival date, to merge it day by day; return the dates in order."""
+    dated = raw.withColumn(ARRIVAL_DATE, utc_date("received_at"))
+    dated.write.partitionBy(ARRIVAL_DATE).parquet(folder)
+    return [r[0] for r in dated.select(ARRIVAL_DATE).distinct().orderBy(ARRIVAL_DATE).collect()]
 
 
 def arrival_contents(raw: DataFrame) -> dict:
@@ -85,49 +81,62 @@ def read_arrival_batch(spark: SparkSession, folder: str, day) -> DataFrame:
     return spark.read.schema(schemas.PROFILE_CHANGES).parquet(f"{folder}/{ARRIVAL_DATE}={day.isoformat()}")
 
 
+def _merge_arrivals(raw: DataFrame, store: VersionedTable, merged: Callable[[DataFrame | None, DataFrame], DataFrame],
+                    table: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge every arrival day that the stored table lacks, or knows with other rows, in date order; return the table.
+
+    A version of the stored table holds what one day's merge changed, and notes the day and what the day held: ``merged``
+    finds the changes of all days at once, and ``table`` puts the table together from the versions.  Rows that
+    arrive for a day after it was merged, and days before the last one merged, are therefore found by the next run.
+    """
+    contents = arrival_contents(raw)
+    known = dict(note.split(" ") for note in store.notes())
+    pending = {day: f"{day.isoformat()} {content}" for day, content in contents.items() if known.get(day.isoformat()) != content}
+    if pending:
+        before = store.read_all()
+        store.commit_each(merged(before if before is None else table(before), raw.filter(utc_date("received_at").isin([*pending]))),
+                          ARRIVAL_DATE, pending)
+    rows = store.read_all()
+    return table(raw.sparkSession.createDataFrame([], store.schema_of_all()) if rows is None else rows)
+
+
 # --- latest-state merge -----------------------------------------------------------
 
+def profile_upserts(state: DataFrame | None, batches: DataFrame) -> DataFrame:
+    """The changes that each arrival day brings into the stored latest-change table, with that day.
+
+    The days are merged in date order, for all users at once: a day's latest change of a user counts if it is later than all
+    that the table and the days before it hold.
+    """
+    order = F.struct("changed_at", "change_id")
+    daily = (ingest.accepted_changes(batches, dedup=False).withColumn(ARRIVAL_DATE, utc_date("received_at"))
+             .groupBy("user_id", ARRIVAL_DATE).agg(F.max_by(F.struct(*ingest.CHANGE_COLUMNS), order).alias("_change")))
+    if state is not None:
+        daily = daily.unionByName(state.select("user_id", F.struct(*ingest.CHANGE_COLUMNS).alias("_change")), allowMissingColumns=True)
+    # One row per user and day; the stored change, without a day, comes first.
+    earlier = Window.partitionBy("user_id").orderBy(ARRIVAL_DATE).rowsBetween(Window.unboundedPreceding, -1)
+    key = F.struct("_change.changed_at", "_change.change_id")
+    return (daily.withColumn("_seen", F.max(key).over(earlier))
+            .filter(F.col(ARRIVAL_DATE).isNotNull() & (F.col("_seen").isNull() | (key > F.col("_seen"))))
+            .select(ARRIVAL_DATE, "_change.*"))
+
+
 def merge_profile_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one raw arrival batch into the stored latest-change table.
+    """Merge a raw arrival batch, of one day or several, into the stored latest-change table.
 
     ``state`` holds each user's latest accepted change, deletes included,
     so that an older upsert arriving later cannot revive a deleted profile.
     A change equal to or older than the stored one leaves the user as is,
     which makes re-applying a batch a no-op.
     """
-    incoming = ingest.accepted_changes(batch)
-    merged = incoming if state is None else state.unionByName(incoming)
-    return profiles.latest_changes(merged)
-
-
-def _merge_arrivals(raw: DataFrame, work: str, store: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
-    """Merge every arrival day that the stored table lacks, or knows with other rows; return the table.
-
-    Each version notes the day that it merged and what the day held.  Rows that
-    arrive for a day after it was merged, and days before the last one merged, are therefore found by the next run.
-    A day that was merged but not noted, because the run stopped, is merged again, which changes nothing.
-    """
-    contents = arrival_contents(raw)
-    merged = dict(note.split(" ") for note in store.notes())
-    pending = [day for day, content in contents.items() if merged.get(day.isoformat()) != content]
-    if pending:
-        staged = f"{work}/arrivals/{uuid.uuid4().hex}"
-        stage_arrival_batches(raw.filter(utc_date("received_at").isin(pending)), staged)
-    version = store.latest() or 0
-    for day in pending:
-        state = store.read(version) if version else None
-        version = store.commit(merge(state, read_arrival_batch(raw.sparkSession, staged, day)), version + 1)
-        store.note(version, f"{day.isoformat()} {contents[day]}")
-    return store.read(version) if version else None
+    upserts = profile_upserts(state, batch).drop(ARRIVAL_DATE)
+    return profiles.latest_changes(upserts if state is None else state.unionByName(upserts))
 
 
 def replay_profile_batches(raw: DataFrame, work: str) -> DataFrame:
     """Apply every daily arrival batch that is new or changed, in date order; return the final stored profile table."""
     store = VersionedTable(raw.sparkSession, f"{work}/profile_state", schema=schemas.PROFILE_CHANGES)
-    final = _merge_arrivals(raw, work, store, merge_profile_batch)
-    if final is None:
-        return raw.sparkSession.createDataFrame([], profiles.current_profiles(ingest.accepted_changes(raw)).schema)
-    return profiles.profiles_from_latest(final)
+    return profiles.profiles_from_latest(_merge_arrivals(raw, store, profile_upserts, profiles.latest_changes))
 
 
 # --- version-history merge --------------------------------------------------------
@@ -136,38 +145,91 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("change_id", T.LongType()),
     T.StructField("version", T.IntegerType()), T.StructField("op", T.StringType()),
     T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
-    T.StructField("is_current", T.BooleanType()),
     *[f for f in schemas.PROFILE_CHANGES.fields if f.name in schemas.PROFILE_FIELDS],
 ])
+# What a version keeps for good; its number and end change when a late change is put before or behind it.
+_FIXED = ["user_id", "op", "valid_from", *schemas.PROFILE_FIELDS]
+
+
+def _renumbered(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The versions that each arrival day inserts, renumbers or closes: (arrival_date, change_id, version, valid_to).
+
+    ``new`` and ``stored`` have the columns user_id, change_id and changed_at, and ``new`` the arrival date.  A day
+    touches a user's versions from its earliest change on, and the version before that.
+    """
+    day = utc_date("changed_at")
+    changes = new.withColumn("_known", F.col(ARRIVAL_DATE)).drop(ARRIVAL_DATE)
+    if stored is not None:
+        changes = changes.unionByName(stored.join(new.select("user_id").distinct(), "user_id", "left_semi")
+                                      .withColumn("_known", F.lit("0001-01-01").cast("date")))
+    changes = changes.withColumn("_day", day)
+    merges = new.groupBy("user_id", ARRIVAL_DATE).agg(F.min(day).alias("_from"))
+
+    # What the table holds of a user when a day is merged is looked up in counts by day, so no user is too large for it.
+    counts = changes.groupBy("user_id", "_day", "_known").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.struct("changed_at", "change_id")).alias("_last"))
+    older = F.col("_day") < F.col("_from")
+    touched = (merges.join(counts, "user_id").filter(F.col("_known") <= F.col(ARRIVAL_DATE)).groupBy("user_id", ARRIVAL_DATE).agg(
+        F.coalesce(F.sum(F.when(older, F.col("_n"))), F.lit(0)).alias("_n_older"), F.max(F.when(older, F.col("_last"))).alias("_previous"),
+        F.collect_set(F.when(~older, F.col("_day"))).alias("_days")))
+    later = (changes.join(touched.select("user_id", ARRIVAL_DATE, "_n_older", F.explode("_days").alias("_day")), ["user_id", "_day"])
+             .filter(F.col("_known") <= F.col(ARRIVAL_DATE))
+             .select("user_id", ARRIVAL_DATE, "_n_older", "changed_at", "change_id"))
+    previous = touched.filter("_n_older > 0").select("user_id", ARRIVAL_DATE, "_n_older", "_previous.*")
+    touched_versions = later.unionByName(previous).withColumn("_merge", F.struct("user_id", ARRIVAL_DATE)).drop("user_id", ARRIVAL_DATE)
+    placed = ordered_within_key(touched_versions, "_merge", ["changed_at", "change_id"], day, position="_place",
+                                following={"valid_to": "changed_at"})
+    version = F.greatest(F.col("_n_older") - 1, F.lit(0)) + F.col("_place")
+    return placed.select(F.col("_merge")[ARRIVAL_DATE].alias(ARRIVAL_DATE), "change_id", version.cast("int").alias("version"), "valid_to")
+
+
+def _first_arrivals(batches: DataFrame, columns: list[str]) -> DataFrame:
+    """Accepted changes, once each, with these columns and their earliest arrival date."""
+    accepted = (ingest.accepted_changes(batches, dedup=False).withColumn(ARRIVAL_DATE, utc_date("received_at"))
+                .withColumnRenamed("changed_at", "valid_from"))
+    return accepted.groupBy("change_id", *columns).agg(F.min(ARRIVAL_DATE).alias(ARRIVAL_DATE))
+
+
+def history_changes(history: DataFrame | None, batches: DataFrame) -> DataFrame:
+    """What each arrival day changes in the stored version history when the days are merged in date order, with that day.
+
+    A late change is placed by event time, closing or splitting its neighbours and renumbering what follows.  A row
+    holds either the fixed columns of a new version, or the number and end that a version, new or not, has from then on: so
+    renumbering never copies a profile.  Change ids already stored, or delivered on an earlier day, are ignored.
+    """
+    new, placed, stored = _first_arrivals(batches, _FIXED), _first_arrivals(batches, ["user_id", "valid_from"]), None
+    if history is not None:
+        known = history.select("change_id")
+        new, placed = new.join(known, "change_id", "left_anti"), placed.join(known, "change_id", "left_anti")
+        stored = history.select("user_id", "change_id", F.col("valid_from").alias("changed_at"))
+    numbers = _renumbered(placed.withColumnRenamed("valid_from", "changed_at"), stored)
+    return new.unionByName(numbers, allowMissingColumns=True)
+
+
+def history_table(rows: DataFrame) -> DataFrame:
+    """The version history after all merges in ``rows``, of which those with a greater ``v`` came later."""
+    found = rows.groupBy("change_id").agg(
+        F.max_by(F.struct("version", "valid_to"), F.when(F.col("version").isNotNull(), F.col("v"))).alias("_now"),
+        F.first(F.when(F.col("op").isNotNull(), F.struct(*_FIXED)), ignorenulls=True).alias("_fixed"))
+    return found.select("change_id", "_now.*", "_fixed.*").withColumn(
+        "is_current", F.col("valid_to").isNull() & (F.col("op") == "upsert")).select(*profiles.HISTORY_COLUMNS)
+
 
 def merge_history_batch(history: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one raw arrival batch into the stored version-history table.
+    """Merge a raw arrival batch, of one day or several, into the stored version-history table.
 
-    Only users touched by new change_ids are renumbered; a late change is
-    placed by event time, closing or splitting its neighbours.  Change ids
-    already stored are ignored, so re-applying a batch changes nothing.
+    Change ids already stored are ignored, so re-applying a batch changes nothing.
     """
-    incoming = ingest.accepted_changes(batch)
-    if history is None:
-        return profiles.profile_history(incoming)
-    new = incoming.join(history.select("change_id"), "change_id", "left_anti")
-    touched = new.select("user_id").distinct()
-    stored_changes = (history.join(touched, "user_id", "left_semi")
-                      .select("user_id", "change_id", "op", F.col("valid_from").alias("changed_at"),
-                              *schemas.PROFILE_FIELDS))
-    cols = ["user_id", "change_id", "op", "changed_at", *schemas.PROFILE_FIELDS]
-    renumbered = profiles.profile_history(stored_changes.unionByName(new.select(*cols)))
-    untouched = history.join(touched, "user_id", "left_anti")
-    return untouched.unionByName(renumbered)
+    changed = history_changes(history, batch).withColumn("v", F.unix_date(ARRIVAL_DATE)).drop(ARRIVAL_DATE)
+    if history is not None:
+        changed = changed.unionByName(history.drop("is_current").withColumn("v", F.lit(-2**31)))
+    return history_table(changed)
 
 
 def replay_history_batches(raw: DataFrame, work: str) -> DataFrame:
     """Apply every daily arrival batch that is new or changed to the version history; return the final table."""
     store = VersionedTable(raw.sparkSession, f"{work}/profile_history", schema=HISTORY_SCHEMA)
-    final = _merge_arrivals(raw, work, store, merge_history_batch)
-    if final is None:
-        return profiles.profile_history(ingest.accepted_changes(raw))
-    return final.select(*profiles.HISTORY_COLUMNS)
+    return _merge_arrivals(raw, store, history_changes, history_table)
 
 
 # --- publishing -------------------------------------------------------------------
