@@ -17,6 +17,11 @@ def _features(spark, base):
     return jobs._features(spark, base)
 
 
+def test_features_are_computed_once(spark, sf001):
+    features = _features(spark, sf001)
+    assert features.inputFiles() == [] and features.count() > 0      # models read stored rows, not the feeds again
+
+
 def test_churn_scores_every_active_account(spark, sf001):
     scores = jobs.churn_propensity(spark, sf001)
     accounts = spark.read.parquet(f"{sf001}/accounts.parquet")
