@@ -57,6 +57,10 @@ def test_segments_cover_every_user(spark, sf001):
     assert set(sizes) <= set(range(models.N_SEGMENTS)) and sum(sizes.values()) == len(seg) and min(sizes.values()) > 1
 
 
+def test_segments_are_assigned_from_stored_features(spark, sf001):
+    assert jobs.user_segments(spark, sf001).inputFiles() == []
+
+
 def test_tag_recommendations_complete_planted_groups(spark):
     # Made-up profiles: tags come in fixed groups of three; each test user holds two of a group.
     groups = [["hiking", "camping", "maps"], ["jazz", "vinyl", "piano"], ["chess", "go", "puzzles"]]
