@@ -71,6 +71,12 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == want and len({r[2:] for r in want}) == 6
 
 
+def test_near_duplicate_candidates_carry_no_texts(spark):
+    texts = spark.createDataFrame([(1, "ann archer", "ely 1", "ely 2")], "id long, name string, place string, other_place string")
+    for rows in (duplicates._name_searches(texts), duplicates._name_pieces(texts)):
+        assert rows.dtypes == [("id", "bigint"), ("_key", "bigint")] and rows.count() > 1
+
+
 def test_near_duplicates_in_the_tables(spark, odd):
     found = jobs.near_duplicate_profiles(spark, odd)
     assert found.columns == ["user_id", "other_user_id", "name_distance", "place_distance"]

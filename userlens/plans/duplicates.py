@@ -30,8 +30,8 @@ def _piece(length: Column, edits: Column, i: Column) -> tuple[Column, Column]:
     return start, end - start
 
 
-def _key(length: str, start: Column) -> Column:
-    return F.xxhash64(F.col(length), "_edits", "_i", F.substring(F.col("name"), start + 1, F.col("_size"))).alias("_key")
+def _key(place: str, length: str, start: Column) -> Column:
+    return F.xxhash64(F.col(place), F.col(length), "_edits", "_i", F.substring(F.col("name"), start + 1, F.col("_size"))).alias("_key")
 
 
 def near_places(places: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _name_pieces(texts: DataFrame) -> DataFrame:
            .filter((F.col("_edits") >= _edits_allowed(length)) & (F.col("_edits") <= _edits_allowed(length + F.col("_edits"))))
            .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_edits")))))
     start, size = _piece(F.col("_length"), F.col("_edits"), F.col("_i"))
-    return cut.withColumn("_size", size).select("name", "place", _key("_length", start))
+    return cut.withColumn("_size", size).select("id", _key("place", "_length", start))
 
 
 def _name_searches(texts: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _name_searches(texts: DataFrame) -> DataFrame:
     first = F.greatest(start - i, moved - (edits - i), F.lit(0))
     last = F.least(start + i, moved + (edits - i), own - size)
     return (wanted.withColumn("_size", size).withColumn("_first", first).withColumn("_last", last).filter("_first <= _last")
-            .withColumn("_at", F.explode(F.sequence("_first", "_last"))).select(*texts.columns, _key("_shorter", F.col("_at"))))
+            .withColumn("_at", F.explode(F.sequence("_first", "_last"))).select("id", _key("other_place", "_shorter", F.col("_at"))))
 
 
 def near_duplicate_profiles(normalized: DataFrame) -> DataFrame:
@@ -81,16 +81,20 @@ def near_duplicate_profiles(normalized: DataFrame) -> DataFrame:
                                   city.alias("city"), postcode.alias("postcode"))
                 .filter("name is not null and city <> '' and postcode <> ''")
                 .select("user_id", "name", F.concat_ws(" ", "city", "postcode").alias("place"), "email")).checkpoint()
-    texts = profiles.select("name", "place").distinct()
+    texts = profiles.groupBy("name", "place").agg(F.min("user_id").alias("id"))
 
+    # Candidates are pairs of short ids; their texts are compared once each pair is known.
     searches = _name_searches(texts.join(near_places(texts.select("place").distinct()), "place"))
-    a, b = searches.alias("a"), _name_pieces(texts).alias("b")
-    found = a.join(b, (F.col("a.other_place") == F.col("b.place")) & (F.col("a._key") == F.col("b._key")))
-    near = found.withColumn("name_distance", F.levenshtein(F.col("a.name"), F.col("b.name"), NAME_EDITS)).filter(
-        F.col("name_distance").between(0, _edits_allowed(F.length("a.name"))))
+    found = (searches.withColumnRenamed("id", "a_id").join(_name_pieces(texts).withColumnRenamed("id", "b_id"), "_key")
+             .select("a_id", "b_id").distinct())
+    for s in ("a", "b"):
+        found = found.join(texts.select(F.col("id").alias(f"{s}_id"), F.struct("name", "place").alias(s)), f"{s}_id")
+    longer = F.greatest(F.length("a.name"), F.length("b.name"))
+    near = (found.withColumn("name_distance", F.levenshtein(F.col("a.name"), F.col("b.name"), NAME_EDITS))
+            .withColumn("place_distance", F.levenshtein(F.col("a.place"), F.col("b.place"), PLACE_EDITS))
+            .filter(F.col("name_distance").between(0, _edits_allowed(longer)) & (F.col("place_distance") >= 0)))
     # Names of one length find each other twice, so the two sides are put in order.
-    side = lambda s: F.struct(f"{s}.name", f"{s}.place")
-    pairs = near.select(F.least(side("a"), side("b")).alias("one"), F.greatest(side("a"), side("b")).alias("two"),
+    pairs = near.select(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("two"),
                         "name_distance", "place_distance").distinct()
 
     # Addresses are compared before the users behind them are listed, so users who share one are never paired.
