@@ -70,3 +70,7 @@ def test_sets_of_three_to_sixty_tags(spark):
             rows.append((len(rows) * 7 % 1009, sorted(own)))
     rows += [(2000 + i, rows[5][1]) for i in range(20)] + [(3000, ["u1", "u2", "u3"]), (3001, [f"v{i:02}" for i in range(40)])]
     _check(similarity.similar_users_by_tags(spark.createDataFrame(rows, "user_id long, tags array<string>")), rows)
+
+
+def test_profiles_are_put_together_once(spark, sf001):
+    assert jobs.similar_users_by_tags(spark, sf001).inputFiles() == []      # they are read from a stored copy, not from the feed

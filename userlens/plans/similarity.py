@@ -29,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from userlens.session import work_dir
+
 MIN_TAGS = 3
 NEIGHBOURS = 5
 # Users that can lie strictly above the cut (the profile itself included), plus the cut's share.
@@ -71,7 +73,7 @@ def _shortlist(found: DataFrame, keep: int) -> DataFrame:
 
 def _small_neighbours(profiles: DataFrame, reps: DataFrame, neighbours: int) -> DataFrame:
     """(a_set, user_id, sim): the most similar users of each set, itself included, by the subsets of all sets."""
-    sets = (profiles.groupBy("tset").agg(F.count(F.lit(1)).alias("n_users"))
+    sets = (profiles.groupBy("tset").agg(F.count(F.lit(1)).alias("n_users"), F.min("user_id").alias("a_id"))
             .withColumn("size", F.size("tset")))
 
     # Subset index: users per (subset, set size), and the smallest user ids per key.
@@ -81,35 +83,36 @@ def _small_neighbours(profiles: DataFrame, reps: DataFrame, neighbours: int) ->
         reps.select(F.size("tset").alias("size"), "user_id", F.explode(_subsets("tset")).alias("subset")),
         ["subset", "size"], "user_id", KEEP_PER_KEY)
 
-    # Probe: each set's subsets against the index.
-    probe = sets.select(F.col("tset").alias("a_set"), F.col("size").alias("a"),
+    # Probe: each set's subsets against the index.  A set goes by its smallest user id, which is shorter than its tags.
+    probe = sets.select("a_id", F.col("size").alias("a"),
                         F.explode(_subsets("tset")).alias("subset"))
     probe = probe.withColumn("j", F.size("subset"))
     hits = probe.join(index, "subset")
-    power_sums = hits.groupBy("a_set", "a", "size", "j").agg(F.sum("f").alias("fj"))
+    power_sums = hits.groupBy("a_id", "a", "size", "j").agg(F.sum("f").alias("fj"))
 
     # Binomial inversion: users at intersection size i = sum_j (-1)^(j-i) C(j, i) F_j.
     choose = F.factorial("j") / (F.factorial("i") * F.factorial(F.col("j") - F.col("i")))
     sign = F.when(F.pmod(F.col("j") - F.col("i"), F.lit(2)) == 0, 1).otherwise(-1)
     classes = (power_sums.withColumn("i", F.explode(F.sequence(F.lit(1), F.col("j"))))
-               .groupBy("a_set", "a", "size", "i")
+               .groupBy("a_id", "a", "size", "i")
                .agg(F.sum(sign * choose.cast("long") * F.col("fj")).alias("n"))
                .filter(F.col("n") > 0)
                .withColumn("sim", _jaccard(F.col("i"), F.col("a"), F.col("size"))))
 
     # Cut: the similarity of the (neighbours + 1)-th user, the profile itself included.
-    per_value = classes.groupBy("a_set", "sim").agg(F.sum("n").alias("n"))
-    running = Window.partitionBy("a_set").orderBy(F.col("sim").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    per_value = classes.groupBy("a_id", "sim").agg(F.sum("n").alias("n"))
+    running = Window.partitionBy("a_id").orderBy(F.col("sim").desc()).rowsBetween(Window.unboundedPreceding, 0)
     cut = (per_value.withColumn("cum", F.sum("n").over(running))
-           .groupBy("a_set").agg(F.coalesce(F.max(F.when(F.col("cum") >= neighbours + 1, F.col("sim"))),
+           .groupBy("a_id").agg(F.coalesce(F.max(F.when(F.col("cum") >= neighbours + 1, F.col("sim"))),
                                             F.min("sim")).alias("cut")))
 
     # Candidates: users listed under the keys whose class reaches the cut.
-    keys = (probe.join(cut, "a_set").join(index.select("subset", "size"), "subset")
+    keys = (probe.join(cut, "a_id").join(index.select("subset", "size"), "subset")
             .filter(_jaccard(F.col("j"), F.col("a"), F.col("size")) >= F.col("cut"))
-            .select("a_set", "subset", "size"))
-    found = keys.join(key_users, ["subset", "size"]).select("a_set", "user_id").distinct()
+            .select("a_id", "subset", "size"))
+    found = keys.join(key_users, ["subset", "size"]).select("a_id", "user_id").distinct()
     scored = (found.join(profiles.withColumnRenamed("tset", "b_set"), "user_id")
+              .join(sets.select("a_id", F.col("tset").alias("a_set")), "a_id")
               .withColumn("sim", _similarity("a_set", "b_set")))
     return _shortlist(scored.select("a_set", "user_id", "sim"), neighbours + 1).drop("_r")
 
@@ -155,8 +158,9 @@ def _large_neighbours(reps: DataFrame, small: DataFrame, neighbours: int) -> Dat
 
 
 def similar_users_by_tags(normalized: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    profiles = (normalized.filter(F.size("tags") >= MIN_TAGS)
-                .select("user_id", F.col("tags").alias("tset")))
+    work_dir(normalized.sparkSession)
+    # Read many times below, so the profiles are put together only once.
+    profiles = normalized.filter(F.size("tags") >= MIN_TAGS).select("user_id", F.col("tags").alias("tset")).checkpoint()
     reps = smallest_per_key(profiles, ["tset"], "user_id", KEEP_PER_KEY)
     is_small = F.size("tset") <= SMALL_SET
     small = _small_neighbours(profiles.filter(is_small), reps.filter(is_small), neighbours)
