@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from userlens import jobs
 from userlens.plans import models
+from userlens.sources import schemas
 
 
 def _features(spark, base):
@@ -22,6 +23,19 @@ def test_features_are_computed_once(spark, sf001):
     assert features.inputFiles() == [] and features.count() > 0      # models read stored rows, not the feeds again
 
 
+def test_features_count_copies_of_an_event_once(spark):
+    # Made-up events: one visit over midnight with a purchase delivered three times, and two events without a session.
+    night, cents = dt.datetime(2025, 6, 1, 23, 59), 10.25
+    events = spark.createDataFrame(
+        [(1, 7, "a", "purchase", night, cents)] * 3 + [(2, 7, "a", "error", night + dt.timedelta(minutes=2), None)]
+        + [(3, 7, None, "page_view", night, None), (4, 7, None, "page_view", night, None), (5, None, "b", "purchase", night, cents)],
+        "activity_id long, user_id long, session_id string, kind string, ts timestamp, amount double")
+    accounts = spark.createDataFrame([], schemas.ACCOUNTS)
+    normalized = spark.createDataFrame([], "user_id long, tags array<string>")
+    row = models.user_features(accounts, events, normalized).collect()
+    assert [(r.user_id, r.n_events, r.n_sessions, r.n_active_days, r.n_purchases, r.net_amount, r.n_errors) for r in row] == [(7, 4, 1, 2, 1, cents, 1)]
+
+
 def test_churn_scores_every_active_account(spark, sf001):
     scores = jobs.churn_propensity(spark, sf001)
     accounts = spark.read.parquet(f"{sf001}/accounts.parquet")
